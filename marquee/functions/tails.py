@@ -8,15 +8,20 @@ per feature; the statistics themselves are computed by Spark aggregations.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXACT_KS_MAX_N = 10_000
 
+# Ship these helpers with each task so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _erfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: math.erfc(v) if v is not None and not pd.isna(v) else np.nan)
@@ -95,6 +100,40 @@ def _ks_p(d: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
     return pd.Series([ks_two_sided_p(a, b, c) for a, b, c in zip(d, n, m)], dtype="float64")
 
 
+def chi2_sf(x: float, dof: int) -> float:
+    """P(X > x) for a chi-square variable with an integer number of degrees of freedom."""
+    if x is None or dof is None or pd.isna(x) or pd.isna(dof) or dof < 1:
+        return np.nan
+    dof = int(dof)
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    if dof % 2 == 0:
+        term, total = 1.0, 1.0
+        for i in range(1, dof // 2):
+            term *= half / i
+            total += term
+        return float(min(1.0, math.exp(-half) * total))
+    root = math.sqrt(x)
+    total = math.erfc(root / math.sqrt(2.0))
+    term = root * math.sqrt(2.0 / math.pi) * math.exp(-half)
+    for j in range(1, (dof - 1) // 2 + 1):
+        total += term
+        term *= x / (2 * j + 1)
+    return float(min(1.0, max(0.0, total)))
+
+
+@F.pandas_udf(T.DoubleType())
+def _chi2_sf(x: pd.Series, dof: pd.Series) -> pd.Series:
+    return pd.Series([chi2_sf(a, b) for a, b in zip(x, dof)], dtype="float64")
+
+
+def chi2_sf_col(x, dof) -> Column:
+    """Column form of :func:`chi2_sf`."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in (x, dof)]
+    return _chi2_sf(cols[0].cast("double"), cols[1].cast("long"))
+
+
 def normal_two_sided_p(z) -> Column:
     """2 * P(Z > |z|) for a standard normal Z."""
     return _normal_two_sided(F.col(z) if isinstance(z, str) else z)
