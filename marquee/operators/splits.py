@@ -141,10 +141,9 @@ def walk_forward_folds(
     per_year = df.groupBy(year).agg(F.count("*").alias("_n"), F.sum(label).alias("_pos"))
     span = per_year.agg(F.min(year).alias("_y0"), F.max(year).alias("_y1"))
     y0 = F.lit(start_year) if start_year is not None else F.col("_y0")
-    folds = span.select(
-        F.explode(F.sequence(F.lit(0), F.greatest(F.lit(-1), F.floor((F.col("_y1") - y0 - train_window - val_window + 1) / step).cast("int")))).alias("fold"),
-        y0.alias("_start"),
-    ).where(F.col("fold") >= 0)
+    last = F.floor((F.col("_y1") - y0 - train_window - val_window + 1) / step).cast("int")
+    fold_ids = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    folds = span.select(F.explode(fold_ids).alias("fold"), y0.alias("_start"))
     folds = folds.select(
         "fold",
         (F.col("_start") + F.col("fold") * step).alias("train_start"),
