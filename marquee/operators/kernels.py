@@ -47,31 +47,40 @@ def ordered_positions(
     return joined.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long")).drop("_bucket", "_rn", "_off")
 
 
+def magnitude_bucket(x: Column, mantissa_bits: int = 6) -> Column:
+    """An order-preserving integer bucket of a double, computed without a data pass.
+
+    Positive values map to (binary exponent, top mantissa bits), so every
+    bucket spans a relative width of 2^-mantissa_bits; negatives mirror
+    positives below zero and zero is its own bucket. Repeated values were
+    already reduced to one row, so only many distinct values inside one
+    narrow band can make a bucket large.
+    """
+    a = F.abs(x)
+    e = F.floor(F.log2(a))
+    m = F.floor(a / F.pow(F.lit(2.0), e - mantissa_bits))
+    pos = (e + 1100) * (2 ** (mantissa_bits + 1)) + m
+    return F.when(x > 0, pos).when(x < 0, -pos).otherwise(F.lit(0)).cast("long")
+
+
 def prefix_sums(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
-    n_buckets: int = 64,
     descending: bool = False,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ``order_col`` order within each group.
 
     Expects one row per distinct ``(group, order value)`` (reduce first, for
-    example to value counts). Rows are cut into about ``n_buckets`` ranges per
-    group at approximate quantiles; the running sum is the broadcast total of
-    earlier buckets plus a window inside the bucket. Adds ``cum_<col>``.
+    example to value counts). Rows are cut into magnitude buckets; the running
+    sum is the total of earlier buckets (a window over the small per-bucket
+    table) plus a window inside the bucket. Adds ``cum_<col>``.
     """
     groups = list(group_cols)
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_ord", F.col(order_col).cast("double") * F.lit(sign))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = keyed.groupBy(*groups).agg(F.percentile_approx("_ord", probs, 1000).alias("_cuts"))
-    if groups:
-        with_cuts = keyed.join(cuts, groups, "left")
-    else:
-        with_cuts = keyed.withColumn("_cuts", cuts.select("_cuts").scalar())
-    tagged = with_cuts.withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("_ord")))).drop("_cuts")
+    tagged = keyed.withColumn("_bucket", magnitude_bucket(F.col("_ord")))
     totals = tagged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
