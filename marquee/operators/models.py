@@ -106,14 +106,12 @@ def logistic_estimator(train: DataFrame, features: Sequence[str], c: float = 0.1
     state = fit_preprocessing(train, features, impute, scale)
     sum_w = train.select(F.sum(weight)).first()[0] if weight in train.columns else train.count()
     lr = LogisticRegression(
-        featuresCol="_features", labelCol="_label", weightCol=weight if weight in train.columns else None,
+        featuresCol="_features", labelCol=LABEL, weightCol=weight if weight in train.columns else None,
         regParam=1.0 / (c * float(sum_w)), elasticNetParam=0.0, standardization=False, fitIntercept=True,
         maxIter=500, tol=1e-10, probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
     )
     return Pipeline(stages=[
         preprocessing_stage(state),
-        SQLTransformer(statement=f"SELECT *, CAST({quoted(LABEL)} AS DOUBLE) AS _label FROM __THIS__")
-        if LABEL in train.columns else SQLTransformer(statement="SELECT * FROM __THIS__"),
         VectorAssembler(inputCols=[prepared_name(f) for f in features], outputCol="_features", handleInvalid="keep"),
         lr,
     ])
@@ -123,7 +121,7 @@ def tree_estimator(kind: str, train: DataFrame, features: Sequence[str], params:
                    weight: str = WEIGHT, seed: int = 42, validation_col: str | None = None) -> Pipeline:
     """Random forest ('forest') or gradient-boosted trees ('boosted') over imputed raw features."""
     state = fit_preprocessing(train, features, impute, scale=False)
-    common = dict(featuresCol="_features", labelCol="_label", weightCol=weight if weight in train.columns else None,
+    common = dict(featuresCol="_features", labelCol=LABEL, weightCol=weight if weight in train.columns else None,
                   seed=seed, predictionCol="_pred")
     if kind == "forest":
         est = RandomForestClassifier(featureSubsetStrategy="sqrt", **common, **params)
@@ -133,7 +131,6 @@ def tree_estimator(kind: str, train: DataFrame, features: Sequence[str], params:
     est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     return Pipeline(stages=[
         preprocessing_stage(state),
-        SQLTransformer(statement=f"SELECT *, CAST({quoted(LABEL)} AS DOUBLE) AS _label FROM __THIS__"),
         VectorAssembler(inputCols=[prepared_name(f) for f in features], outputCol="_features", handleInvalid="keep"),
         est,
     ])
@@ -142,7 +139,7 @@ def tree_estimator(kind: str, train: DataFrame, features: Sequence[str], params:
 def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
     """Adds the positive-class probability and drops the model's working columns."""
     scored = model.transform(df).withColumn(out, vector_to_array("_prob")[1])
-    drop = [c for c in scored.columns if c.startswith("_") and c not in df.columns] + [c for c in scored.columns if c.endswith("__x")]
+    drop = [c for c in scored.columns if (c.startswith("_") and c not in df.columns and c != out) or c.endswith("__x")]
     return scored.drop(*drop)
 
 
