@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from marquee.operators.clean import distinct_by_key
 
 LIST_FIELDS = ["genres", "production_companies", "production_countries", "lead_actors", "keywords"]
-EMPTY_LIST = F.array().cast("array<string>")
+
+
+def empty_list() -> Column:
+    return F.array().cast("array<string>")
+
+
 MAX_RUNTIME = 600.0
 # Defaults of absent request fields.
 REQUEST_DEFAULTS = {"title": "", "release_date": "2010-01-01", "belongs_to_collection": False}
@@ -35,7 +40,7 @@ def validate_requests(requests: DataFrame, key: str = "request_id") -> DataFrame
             "budget": F.coalesce(F.col("budget"), F.lit(0.0)),
             "runtime": F.coalesce(F.col("runtime"), F.lit(0.0)),
             **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in REQUEST_DEFAULTS.items()},
-            **{c: F.coalesce(F.col(c), EMPTY_LIST) for c in LIST_FIELDS},
+            **{c: F.coalesce(F.col(c), empty_list()) for c in LIST_FIELDS},
         }
     )
     reasons = F.array_compact(
@@ -73,7 +78,7 @@ def arrival_report(requests: DataFrame, late_after_hours: float = 1.0) -> DataFr
 def clean_names(arr) -> Column:
     """Trimmed, lower-cased, non-empty names of a list."""
     a = F.col(arr) if isinstance(arr, str) else arr
-    return F.filter(F.transform(F.coalesce(a, EMPTY_LIST), lambda n: F.lower(F.trim(n))), lambda n: n != "")
+    return F.filter(F.transform(F.coalesce(a, empty_list()), lambda n: F.lower(F.trim(n))), lambda n: n != "")
 
 
 def mean_snapshot_value(requests: DataFrame, key: str, names: Column, snapshot: DataFrame, out: str) -> DataFrame:
