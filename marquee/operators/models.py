@@ -32,6 +32,7 @@ BOOSTED_PRESETS = {
     "final_a": {"maxIter": 999, "stepSize": 0.02979, "maxDepth": 3},
     "final_b": {"maxIter": 605, "stepSize": 0.0218, "maxDepth": 3},
     "quick": {"maxIter": 20, "stepSize": 0.1, "maxDepth": 3},
+    "search": {"maxIter": 10, "stepSize": 0.2, "maxDepth": 3},
 }
 FOREST_PRESETS = {
     "baseline": {"numTrees": 300, "maxDepth": 10, "minInstancesPerNode": 10},

@@ -186,3 +186,277 @@ def ensemble_importance(spark: SparkSession, root: str, top_n: int = 12) -> Data
     avg = df.groupBy("feature").agg(F.avg("importance").alias("importance"))
     ranked = avg.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))
     return ranked.where(F.col("rank") <= top_n)
+
+
+# ---- candidates, cross-validation and search --------------------------------
+
+def candidate(name: str, train: DataFrame, params: dict | None = None, feats=MODEL_FEATURES):
+    """Estimator of a named candidate model fitted on ``train``'s preprocessing state."""
+    params = dict(params or {})
+    if name == "logistic":
+        return models.logistic_estimator(train, feats, params.get("C", 0.1), impute=["runtime"])
+    if name == "forest":
+        return models.tree_estimator("forest", train, feats, {**models.FOREST_PRESETS["quick"], **params}, impute=["runtime"])
+    return models.tree_estimator("boosted", train, feats, {**models.BOOSTED_PRESETS["search"], **params}, impute=["runtime"])
+
+
+CANDIDATES = ["logistic", "forest", "boosted"]
+
+
+def fold_scores(frame: DataFrame, fold_col: str, k: int, names, params_of=lambda name: None, feats=MODEL_FEATURES) -> DataFrame:
+    """Scores of every (model, fold) fit on its own train part and its held-out part, as one table."""
+    builders = {}
+    for name in names:
+        for f in range(k):
+            def build(name=name, f=f):
+                rows = frame.where(F.col(fold_col) != f)
+                return candidate(name, rows, params_of(name), feats), rows
+            builders[(name, f)] = build
+    fitted = models.fit_many(builders)
+    parts = []
+    for (name, f), model in fitted.items():
+        part = F.when(F.col(fold_col) == f, "val").otherwise("train")
+        parts.append(models.score(model, frame).select("id", "hit", "score", F.lit(name).alias("model"),
+                                                       F.lit(f).alias("fold"), part.alias("part")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def cv_summary(scores: DataFrame) -> DataFrame:
+    """Mean and population deviation over folds of each metric, per model and part."""
+    per_fold = metrics.binary_metrics(scores, groups=["model", "fold", "part"])
+    long = per_fold.unpivot(["model", "fold", "part"], ["f2", "avg_precision", "roc_auc", "precision", "recall"], "metric", "value")
+    return long.groupBy("model", "part", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+
+
+def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Five-fold CV metrics per candidate, a fit gate, and the validation-year metrics of a refit on all training films.
+
+    A model is 'overfit' when mean train F2 exceeds mean validation F2 by
+    more than 0.20, else 'underfit' below 0.50, else 'ok'; the best 'ok'
+    model by validation F2 is marked.
+    """
+    frame = model_frame(spark, root)
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    summary = cv_summary(fold_scores(train, "fold", k, CANDIDATES))
+    f2 = summary.where(F.col("metric") == "f2").groupBy("model").agg(
+        F.max(F.when(F.col("part") == "train", F.col("mean"))).alias("_tr"), F.max(F.when(F.col("part") == "val", F.col("mean"))).alias("_va"))
+    gate = f2.select("model", F.when(F.col("_tr") - F.col("_va") > 0.20, "overfit").when(F.col("_va") < 0.50, "underfit").otherwise("ok").alias("gate"), "_va")
+    best = gate.where(F.col("gate") == "ok").select(F.max_by("model", "_va")).scalar()
+    refits = models.fit_many({m: (lambda m=m: (candidate(m, train), train)) for m in CANDIDATES})
+    holdout = None
+    for m, model in refits.items():
+        part = models.score(model, frame.where(F.col("split") == "val")).withColumn("model", F.lit(m))
+        holdout = part if holdout is None else holdout.unionByName(part)
+    hold = metrics.binary_metrics(holdout, groups=["model"]).unpivot(["model"], ["f2", "avg_precision", "roc_auc", "precision", "recall"], "metric", "mean")
+    hold = hold.select("model", F.lit("refit_val_years").alias("part"), "metric", "mean", F.lit(None).cast("double").alias("std"))
+    out = summary.unionByName(hold).join(gate.drop("_va"), "model", "left")
+    return out.withColumn("selected", F.coalesce(F.col("model") == best, F.lit(False)))
+
+
+SEARCH_SPACE = {
+    "logistic": lambda r: {"C": 10 ** r.uniform(-3, 1)},
+    "forest": lambda r: {"numTrees": r.choice([20, 40, 60]), "maxDepth": r.randint(3, 10), "minInstancesPerNode": r.choice([5, 10, 20])},
+    "boosted": lambda r: {"maxDepth": r.randint(2, 4), "stepSize": 10 ** r.uniform(-1.5, -0.5), "maxIter": 10},
+}
+
+
+def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, max_gap: float = 0.10, seed: int = 42) -> DataFrame:
+    """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
+
+    Returns every trial with its objective; per model the best trial is
+    marked, models whose best trial still overfits (gap > 0.20) are flagged,
+    and the overall winner among the others is marked.
+    """
+    frame = model_frame(spark, root)
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    rng = __import__("random").Random(seed)
+    trials = [(m, t, SEARCH_SPACE[m](rng)) for m in CANDIDATES for t in range(n_trials)]
+    rows = []
+    for m, t, params in trials:
+        s = cv_summary(fold_scores(train, "fold", k, [m], lambda _n, p=params: p)).where(F.col("metric") == "f2")
+        r = {x["part"]: x["mean"] for x in s.collect()}
+        gap = r["train"] - r["val"]
+        rows.append((m, t, json_dumps(params), float(r["train"]), float(r["val"]), float(gap),
+                     float(r["val"] - 4 * max(0.0, abs(gap) - max_gap))))
+    df = spark.createDataFrame(rows, "model string, trial int, params string, cv_train_f2 double, cv_val_f2 double, gap double, objective double")
+    from pyspark.sql import Window
+    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("objective"), "trial")))
+    ranked = ranked.withColumn("best_for_model", F.col("_r") == 1).withColumn("overfit", F.abs("gap") > 0.20).drop("_r")
+    winner = ranked.where("best_for_model AND NOT overfit").select(F.max_by("model", "objective")).scalar()
+    return ranked.withColumn("winner", F.col("best_for_model") & (F.col("model") == winner))
+
+
+def json_dumps(obj) -> str:
+    import json
+
+    return json.dumps(obj, sort_keys=True)
+
+
+# ---- walk-forward validation -----------------------------------------------
+
+def walk_forward_cv(spark: SparkSession, root: str, pivot_year: int = 2010) -> DataFrame:
+    """Per eligible walk-forward fold: train and validation F2 of a logistic fit and their gap, plus a diagnosis.
+
+    Drift when the mean gap of folds validating after ``pivot_year`` exceeds
+    that of earlier folds by 0.05; else a steady overfit when the gap's
+    sample deviation is below 0.05; else noisy.
+    """
+    frame = model_frame(spark, root).withColumn("year", F.col("release_year"))
+    folds = splits.walk_forward_folds(frame).collect()
+    if not folds:
+        return spark.createDataFrame([], "train_period string, val_period string, val_end int, n_train long, n_val long, "
+                                         "hit_rate_val double, f2_train double, f2_val double, gap double, verdict string")
+    builders = {}
+    for fo in folds:
+        def build(fo=fo):
+            rows = frame.where(F.col("year").between(fo["train_start"], fo["train_end"]))
+            return candidate("logistic", rows), rows
+        builders[fo["fold"]] = build
+    fitted = models.fit_many(builders)
+    parts = None
+    for fo in folds:
+        rows = frame.where(F.col("year").between(fo["train_start"], fo["val_end"]))
+        part = F.when(F.col("year") <= fo["train_end"], "train").otherwise("val")
+        s = models.score(fitted[fo["fold"]], rows).select("hit", "score", part.alias("part"), F.lit(fo["fold"]).alias("fold"))
+        parts = s if parts is None else parts.unionByName(s)
+    m = metrics.binary_metrics(parts, groups=["fold", "part"]).groupBy("fold").agg(
+        F.max(F.when(F.col("part") == "train", F.col("f2"))).alias("f2_train"), F.max(F.when(F.col("part") == "val", F.col("f2"))).alias("f2_val"))
+    info = spark.createDataFrame([(fo["fold"], fo["train_period"], fo["val_period"], fo["val_end"], fo["n_train"], fo["n_val"], fo["hit_rate_val"]) for fo in folds],
+                                 "fold int, train_period string, val_period string, val_end int, n_train long, n_val long, hit_rate_val double")
+    per = info.join(m, "fold").withColumn("gap", F.col("f2_train") - F.col("f2_val"))
+    diag = per.agg(
+        F.avg(F.when(F.col("val_end") > pivot_year, F.col("gap"))).alias("_late"),
+        F.avg(F.when(F.col("val_end") <= pivot_year, F.col("gap"))).alias("_early"),
+        F.stddev_samp("gap").alias("_sd"),
+    )
+    verdict = diag.select(
+        F.when(F.col("_late") > F.col("_early") + 0.05, "drift").when(F.coalesce(F.col("_sd"), F.lit(0.0)) < 0.05, "steady_overfit").otherwise("noisy")
+    ).scalar()
+    return per.drop("fold").withColumn("verdict", verdict)
+
+
+# ---- ensembles and comparisons ----------------------------------------------
+
+def _fit_bases(frame: DataFrame, mask):
+    rows = frame.where(mask)
+    return models.fit_many({m: (lambda m=m: (candidate(m, rows), rows)) for m in CANDIDATES})
+
+
+def _scores_by_model(fitted: dict, df: DataFrame) -> DataFrame:
+    """(id, hit, split, score_<model>...) for every fitted base model."""
+    out = df.select("id", "hit", "split")
+    for m, model in fitted.items():
+        out = out.join(models.score(model, df).select("id", F.col("score").alias(f"score_{m}")), "id")
+    return out
+
+
+def _meta_fit(table: DataFrame, cols):
+    assembler = VectorAssembler(inputCols=list(cols), outputCol="_mf")
+    data = assembler.transform(table).withColumn("_y", F.col("hit").cast("double"))
+    n = data.count()
+    lr = LogisticRegression(featuresCol="_mf", labelCol="_y", regParam=1.0 / max(n, 1), probabilityCol="_mp", rawPredictionCol="_mr",
+                            predictionCol="_mpred", maxIter=200)
+    return Pipeline(stages=[assembler, lr]).fit(table.withColumn("_y", F.col("hit").cast("double")))
+
+
+def _meta_score(model, table: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    return model.transform(table).withColumn("score", vector_to_array("_mp")[1]).select("id", "hit", "split", "score")
+
+
+def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> DataFrame:
+    """Test metrics of each base model, a validation-F2-weighted soft vote of the top two, stacking and blending."""
+    frame = model_frame(spark, root)
+    bases = _fit_bases(frame, F.col("split") == "train")
+    table = _scores_by_model(bases, frame).persist()
+    val_f2 = {r["model"]: r["f2"] for r in metrics.binary_metrics(
+        table.where("split = 'val'").unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score")
+        .withColumn("model", F.regexp_replace("model", "^score_", "")), groups=["model"]).collect()}
+    chosen = sorted(val_f2, key=lambda m: (-val_f2[m], m))[:top]
+    weights = {m: val_f2[m] for m in chosen}
+    total = sum(weights.values()) or 1.0
+    vote = table.select("id", "hit", "split", (sum(F.col(f"score_{m}") * w for m, w in weights.items()) / total).alias("score"))
+    # stacking: out-of-fold scores of the bases train the meta-model; the bases refit on all rows score the rest
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    oof = fold_scores(train, "fold", k, CANDIDATES).where("part = 'val'").groupBy("id", "hit").pivot("model", CANDIDATES).agg(F.first("score"))
+    oof = oof.select("id", "hit", F.lit("train").alias("split"), *[F.col(m).alias(f"score_{m}") for m in CANDIDATES])
+    meta = _meta_fit(oof, [f"score_{m}" for m in CANDIDATES])
+    stacked = _meta_score(meta, table)
+    # blending: bases on a stratified 80 %, meta-model on their scores of the other 20 %
+    parts = splits.stratified_split(frame.where(F.col("split") == "train").select("id", "hit"), test=0.2, val=0.0).select(
+        "id", F.col("split").alias("_blend"))
+    tagged = frame.join(parts, "id", "left")
+    blend_bases = _fit_bases(tagged, F.col("_blend") == "train")
+    blend_table = _scores_by_model(blend_bases, tagged.drop("_blend")).join(parts, "id", "left")
+    blend_meta = _meta_fit(blend_table.where(F.col("_blend") == "test"), [f"score_{m}" for m in CANDIDATES])
+    blended = _meta_score(blend_meta, blend_table)
+    singles = [table.select("id", "hit", "split", F.col(f"score_{m}").alias("score")).withColumn("ensemble", F.lit(m)) for m in CANDIDATES]
+    combos = [vote.withColumn("ensemble", F.lit("soft_vote")), stacked.withColumn("ensemble", F.lit("stacking")),
+              blended.withColumn("ensemble", F.lit("blending"))]
+    allrows = singles[0]
+    for p in singles[1:] + combos:
+        allrows = allrows.unionByName(p)
+    test = allrows.where(F.col("split") == "test")
+    out = metrics.binary_metrics(test, groups=["ensemble"]).select("ensemble", "f2", "avg_precision", "roc_auc", "precision", "recall")
+    return out.withColumn("vote_members", F.lit(",".join(chosen)))
+
+
+def error_jaccard(spark: SparkSession, root: str, threshold: float = 0.60) -> DataFrame:
+    """Overlap (intersection over union) of misclassified test films between the best model and each other model."""
+    frame = model_frame(spark, root)
+    bases = _fit_bases(frame, F.col("split") == "train")
+    table = _scores_by_model(bases, frame)
+    long = table.unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score").withColumn(
+        "model", F.regexp_replace("model", "^score_", ""))
+    val = metrics.binary_metrics(long.where("split = 'val'"), groups=["model"])
+    best = val.select(F.max_by("model", F.struct("f2", F.col("model")))).scalar()
+    wrong = long.where("split = 'test'").withColumn("wrong", ((F.col("score") >= 0.5).cast("int") != F.col("hit")))
+    b = wrong.where(F.col("model") == best).select("id", F.col("wrong").alias("_bw"))
+    pairs = wrong.join(b, "id").groupBy("model").agg(
+        F.count_if(F.col("wrong") & F.col("_bw")).alias("both"), F.count_if(F.col("wrong") | F.col("_bw")).alias("either"))
+    jac = F.when(F.col("either") == 0, F.lit(0.0)).otherwise(F.col("both") / F.col("either"))
+    return pairs.where(F.col("model") != best).select(
+        best.alias("best_model"), "model", F.col("both").cast("long"), F.col("either").cast("long"), jac.alias("jaccard"),
+        (jac < threshold).alias("ensemble_candidate"))
+
+
+def feature_experiments(spark: SparkSession, root: str, min_change: float = SIGNIFICANT_CHANGE) -> DataFrame:
+    """Logistic refits without the actor history, with recency weights and under a 2x-return label.
+
+    Each variant tunes its own best-F1 threshold on validation films; the
+    change in test F2 against the base fit is 'better', 'worse' or 'noise'
+    (below ``min_change`` in absolute value).
+    """
+    frame = model_frame(spark, root).withColumn("year", F.col("release_year"))
+    films = analysis_jobs._usable(spark, root).select("id", (F.col("revenue") >= 2 * F.col("budget")).cast("int").alias("hit_roi_2x"))
+    frame = frame.join(films, "id", "left")
+    train = frame.where(F.col("split") == "train")
+    lo, hi = train.select(F.min("year")).scalar(), train.select(F.max("year")).scalar()
+    t = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("year") - lo) / (hi - lo))
+    mean_lin = train.select(F.avg(t + 0.1)).scalar()
+    mean_exp = train.select(F.avg(F.exp(3 * t))).scalar()
+    variants = {
+        "base": (MODEL_FEATURES, frame),
+        "drop_actor_hist_roi": ([f for f in MODEL_FEATURES if f != "actor_hist_roi"], frame),
+        "recency_linear": (MODEL_FEATURES, frame.withColumn(models.WEIGHT, F.col(models.WEIGHT) * (t + 0.1) / mean_lin)),
+        "recency_exp": (MODEL_FEATURES, frame.withColumn(models.WEIGHT, F.col(models.WEIGHT) * F.exp(3 * t) / mean_exp)),
+        "label_roi_2x": (MODEL_FEATURES, frame.withColumn("hit", F.coalesce("hit_roi_2x", F.lit(0)))),
+    }
+    fitted = models.fit_many({
+        name: (lambda f=f, d=d: (models.logistic_estimator(d.where("split = 'train'"), f, 0.1, impute=["runtime"]), d.where("split = 'train'")))
+        for name, (f, d) in variants.items()
+    })
+    rows = []
+    for name, (f, d) in variants.items():
+        scored = models.score(fitted[name], d)
+        thr = float(metrics.best_threshold(scored.where("split = 'val'")).first()["threshold"])
+        m = metrics.binary_metrics(scored.where("split = 'test'"), threshold=thr).first()
+        rows.append((name, thr, float(m["f2"]), float(m["avg_precision"] or 0.0), float(m["roc_auc"] or 0.0)))
+    df = spark.createDataFrame(rows, "variant string, threshold double, test_f2 double, test_avg_precision double, test_roc_auc double")
+    base_f2 = [r[2] for r in rows if r[0] == "base"][0]
+    delta = F.col("test_f2") - F.lit(base_f2)
+    return df.withColumn("delta_f2", delta).withColumn(
+        "verdict", F.when(F.abs(delta) < min_change, "noise").when(delta > 0, "better").otherwise("worse"))
