@@ -90,3 +90,52 @@ def run_retention(runs: DataFrame) -> DataFrame:
         .otherwise("remove")
     )
     return j.select("run_id", reason.alias("reason"))
+
+
+def champion_run(runs: DataFrame) -> DataFrame:
+    """The newest finished run holding the ``champion`` alias (ties by run_id), as one row.
+
+    Several runs may claim the alias; the latest claim wins.
+    """
+    claims = runs.where((F.col("alias") == "champion") & (F.col("status") == "FINISHED"))
+    best = claims.agg(F.max_by(F.struct("run_id", "feature_version", "model_type"), F.struct("start_time", "run_id")).alias("_c"))
+    return best.where(F.col("_c").isNotNull()).select(
+        F.col("_c.run_id").alias("champion_run_id"), F.col("_c.feature_version").alias("champion_version"),
+        F.col("_c.model_type").alias("champion_model"))
+
+
+def feature_set_audit(champion: DataFrame, feature_sets: DataFrame, current_version: str, current: DataFrame,
+                      denied: DataFrame, importance: DataFrame) -> DataFrame:
+    """Features added and removed against the champion's feature version, and post-release features in the model.
+
+    ``champion`` is :func:`champion_run`; ``feature_sets`` lists (version,
+    feature) of every recorded feature version; ``current`` and ``denied``
+    list the model's features and the post-release deny list (one column
+    ``feature``); ``importance`` gives each model feature's attribution
+    ``rank``, ``mean_abs``, ``mean_hit`` and ``mean_non_hit``. One row per
+    feature in the model, in the champion's version or on the deny list.
+    ``change`` is 'added', 'removed' or 'kept', or 'unrecorded' when the
+    champion's version has no recorded feature list; ``leak`` marks
+    post-release features that are in the model.
+    """
+    claim = champion.first()
+    run_id, version = (claim["champion_run_id"], claim["champion_version"]) if claim else (None, None)
+    recorded = feature_sets.where(F.col("version") == F.lit(version))
+    champion_recorded = version is not None and recorded.limit(1).count() > 0
+    was = recorded.select("feature", F.lit(True).alias("in_champion"))
+    now = current.select("feature", F.lit(True).alias("in_model"))
+    deny = denied.select("feature", F.lit(True).alias("post_release"))
+    names = now.select("feature").unionByName(was.select("feature")).unionByName(deny.select("feature")).distinct()
+    rows = names.join(now, "feature", "left").join(was, "feature", "left").join(deny, "feature", "left").join(importance, "feature", "left")
+    in_model = F.coalesce("in_model", F.lit(False))
+    in_champion = F.coalesce("in_champion", F.lit(False))
+    change = (F.when(F.lit(not champion_recorded), F.when(in_model, "unrecorded"))
+              .when(in_model & ~in_champion, "added").when(~in_model & in_champion, "removed")
+              .when(in_model & in_champion, "kept"))
+    post = F.coalesce("post_release", F.lit(False))
+    return rows.select(
+        "feature", in_model.alias("in_model"), in_champion.alias("in_champion"), change.alias("change"),
+        post.alias("post_release"), (in_model & post).alias("leak"), "rank", "mean_abs", "mean_hit", "mean_non_hit",
+        F.lit(run_id).cast("string").alias("champion_run_id"), F.lit(version).cast("string").alias("champion_version"),
+        F.lit(current_version).alias("current_version"),
+    )

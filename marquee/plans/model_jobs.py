@@ -11,9 +11,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import metrics, models, splits, stats
+from marquee.operators import attribution, metrics, models, runlog, splits, stats
 from marquee.plans import analysis_jobs, features
 from marquee.session import output_path
+from marquee.sources.tables import read_table
 
 GENRE_FLAGS = analysis_jobs.GENRE_FLAGS
 LOGISTIC_FEATURES = ["budget_adjusted", "runtime", "num_companies", "num_genres", "is_major_studio", "is_us_production",
@@ -149,6 +150,16 @@ def train_forest(spark: SparkSession, root: str, preset: str = "baseline") -> Da
     return _split_metrics(model, frame, "forest")
 
 
+def fit_boosted(spark: SparkSession, root: str, preset: str = "quick"):
+    """The model frame and boosted trees fitted on its training split, positives weighted by negatives / positives."""
+    frame = model_frame(spark, root)
+    train = frame.where(F.col("split") == "train")
+    weighted = models.with_positive_weight(frame.drop(models.WEIGHT), train).persist()
+    fit_rows = weighted.where(F.col("split") == "train")
+    est = models.tree_estimator("boosted", fit_rows, MODEL_FEATURES, models.BOOSTED_PRESETS[preset], impute=["runtime"])
+    return frame, est.fit(fit_rows)
+
+
 def train_boosted(spark: SparkSession, root: str, preset: str = "quick") -> DataFrame:
     """Class-weighted boosted trees: metrics per split; the pipeline is saved.
 
@@ -157,12 +168,7 @@ def train_boosted(spark: SparkSession, root: str, preset: str = "quick") -> Data
     pair of the final ensemble (999 and 605 trees); the default 'quick'
     preset keeps one run to a few dozen boosting rounds.
     """
-    frame = model_frame(spark, root)
-    train = frame.where(F.col("split") == "train")
-    weighted = models.with_positive_weight(frame.drop(models.WEIGHT), train).persist()
-    fit_rows = weighted.where(F.col("split") == "train")
-    est = models.tree_estimator("boosted", fit_rows, MODEL_FEATURES, models.BOOSTED_PRESETS[preset], impute=["runtime"])
-    model = est.fit(fit_rows)
+    frame, model = fit_boosted(spark, root, preset)
     models.save_model(model, output_path(spark, "boosted_model"), features.FEATURE_VERSION, MODEL_FEATURES)
     return _split_metrics(model, frame, "boosted").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
 
@@ -460,3 +466,58 @@ def feature_experiments(spark: SparkSession, root: str, min_change: float = SIGN
     delta = F.col("test_f2") - F.lit(base_f2)
     return df.withColumn("delta_f2", delta).withColumn(
         "verdict", F.when(F.abs(delta) < min_change, "noise").when(delta > 0, "better").otherwise("worse"))
+
+
+# ---- tree attributions and the feature-set audit ---------------------------
+
+# Features that only exist after a film is released and watched: audience
+# activity, post-credit scenes, and viewer-assigned content keywords. A model
+# that uses any of them leaks the outcome it predicts.
+POST_RELEASE_FEATURES = [
+    "popularity", "vote_average", "vote_count",
+    "has_postcredit", "kw_aftercreditsstinger", "kw_duringcreditsstinger",
+    "kw_murder", "kw_dystopia", "kw_rape", "kw_nudity", "kw_violence", "kw_torture", "kw_suicide",
+]
+# Feature lists of the versions this library has shipped, by version name.
+FEATURE_SETS = {features.FEATURE_VERSION: MODEL_FEATURES}
+
+
+def tree_attribution(spark: SparkSession, root: str, preset: str = "quick") -> DataFrame:
+    """Per film and feature: the exact Shapley attribution (log-odds) of the boosted trees, for every usable film.
+
+    The booster is fitted on the training years as in ``train_boosted``;
+    every film of the feature table, in every split, is explained. Each
+    row also carries the model's base value and the film's log-odds, which
+    equal the base value plus the film's attributions.
+    """
+    frame, model = fit_boosted(spark, root, preset)
+    return attribution.attribution_table(spark, model, frame, ["id", "split", "hit"], MODEL_FEATURES)
+
+
+def tree_attribution_summary(table: DataFrame) -> DataFrame:
+    """Per feature over the test films: mean absolute and signed attribution, rank, and mean by true class."""
+    from pyspark.sql import Window
+    test = table.where(F.col("split") == "test")
+    s = test.groupBy("feature").agg(
+        F.avg(F.abs("attribution")).alias("mean_abs"), F.avg("attribution").alias("mean_signed"),
+        F.avg(F.when(F.col("hit") == 1, F.col("attribution"))).alias("mean_hit"),
+        F.avg(F.when(F.col("hit") == 0, F.col("attribution"))).alias("mean_non_hit"))
+    return s.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs"), "feature")).cast("int"))
+
+
+def feature_set_audit(spark: SparkSession, root: str, feature_sets: dict | None = None) -> DataFrame:
+    """Changes of the model's features against the champion run's feature version, and post-release leaks.
+
+    The champion is the newest finished run claiming the alias in the run
+    log. ``feature_sets`` maps version names to feature lists (default: the
+    versions this library shipped); a champion version without a list is
+    reported as 'unrecorded'. Attribution ranks and class means come from
+    the boosted trees' Shapley values over the test films.
+    """
+    registry = FEATURE_SETS if feature_sets is None else feature_sets
+    sets = spark.createDataFrame([(v, f) for v, fs in registry.items() for f in fs], "version string, feature string")
+    champion = runlog.champion_run(read_table(spark, root, "runs"))
+    current = spark.createDataFrame([(f,) for f in MODEL_FEATURES], "feature string")
+    denied = spark.createDataFrame([(f,) for f in POST_RELEASE_FEATURES], "feature string")
+    importance = tree_attribution_summary(tree_attribution(spark, root)).drop("mean_signed")
+    return runlog.feature_set_audit(champion, sets, features.FEATURE_VERSION, current, denied, importance)

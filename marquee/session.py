@@ -14,12 +14,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and side tables.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is; on a cluster it
-    must be storage every executor sees. Only a local-mode session without the
-    setting gets a fresh private folder, which is then recorded in the session
-    so later calls agree.
+    The folder named by ``spark.checkpoint.dir`` (or already set as the
+    context's checkpoint folder) is used as is; on a cluster it must be
+    storage every executor sees. Only a local-mode session without either
+    gets a fresh private folder, set as its checkpoint folder so later calls
+    agree.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
@@ -28,9 +29,8 @@ def work_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; name a shared folder for side outputs"
         )
     folder = tempfile.mkdtemp(prefix="marquee-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_path(spark: SparkSession, name: str) -> str:
