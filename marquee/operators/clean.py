@@ -120,3 +120,21 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object], casts: Mapping[
     for col, typ in (casts or {}).items():
         out = out.withColumn(col, F.col(col).try_cast(typ))
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def composite_key_match(left: DataFrame, right: DataFrame, keys: list[str], take: list[str], order: str) -> DataFrame:
+    """Left rows with ``take`` columns of the first right row whose ``keys`` all match, null matching null.
+
+    "First" is the smallest ``order`` value among the matches. The right side
+    is first reduced to one row per distinct key (with the number of
+    matches), so the join never multiplies left rows and a popular key costs
+    one reduced row; the null-safe equality stays an equi-join.
+    """
+    first = F.min_by(F.struct(*[F.col(c) for c in [order, *take]]), F.col(order))
+    reduced = right.groupBy(*keys).agg(first.alias("_first"), F.count("*").alias("matches"))
+    reduced = reduced.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first", "matches")
+    cond = [left[k].eqNullSafe(reduced[f"_k_{k}"]) for k in keys]
+    joined = left.join(reduced, cond, "left")
+    return joined.select(*[left[c] for c in left.columns],
+                         *[F.col("_first")[c].alias(c if c not in left.columns else f"matched_{c}") for c in [order, *take]],
+                         F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"))

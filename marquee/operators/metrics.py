@@ -245,3 +245,60 @@ def bootstrap_ci(scored: DataFrame, key: str = "id", label: str = "hit", score:
         *g, "metric", "point", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"),
         (F.col("_ci")[1] - F.col("_ci")[0]).alias("ci_width"),
     )
+
+
+def classification_report(scored: DataFrame, label: str = "hit", score: str = "score", threshold: float = 0.5,
+                          groups: Sequence[str] = ()) -> DataFrame:
+    """Per group: one row per class (0, 1) with its confusion-matrix row, precision, recall, F1 and support,
+    then accuracy, macro-average and support-weighted-average rows.
+
+    ``pred_0`` and ``pred_1`` count the class's rows predicted 0 and 1; the
+    accuracy row carries accuracy in ``f1`` and the row count in
+    ``support``. Zero denominators give 0. One aggregation per group; the
+    rows are laid out from its single result row.
+    """
+    g = list(groups)
+    conf = confusion(scored, label, score, threshold, g)
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
+    n0, n1 = tn + fp, tp + fn
+    total = n0 + n1
+    p0, r0, f0 = div_or_zero(tn, tn + fn), div_or_zero(tn, n0), div_or_zero(2 * tn, 2 * tn + fn + fp)
+    p1, r1, f1 = div_or_zero(tp, tp + fp), div_or_zero(tp, n1), div_or_zero(2 * tp, 2 * tp + fn + fp)
+
+    def row(name, pred0, pred1, precision, recall, f, support):
+        return F.struct(F.lit(name).alias("class"), pred0.cast("long").alias("pred_0"), pred1.cast("long").alias("pred_1"),
+                        precision.cast("double").alias("precision"), recall.cast("double").alias("recall"),
+                        f.cast("double").alias("f1"), support.cast("long").alias("support"))
+
+    none = F.lit(None)
+    rows = F.array(
+        row("0", tn, fp, p0, r0, f0, n0),
+        row("1", fn, tp, p1, r1, f1, n1),
+        row("accuracy", none, none, none, none, div_or_zero(tp + tn, total), total),
+        row("macro avg", none, none, (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        row("weighted avg", none, none, div_or_zero(p0 * n0 + p1 * n1, total), div_or_zero(r0 * n0 + r1 * n1, total),
+            div_or_zero(f0 * n0 + f1 * n1, total), total),
+    )
+    return conf.select(*g, F.inline(rows))
+
+
+SIDE_BY_SIDE_METRICS = ["precision", "recall", "f1", "f2", "avg_precision", "roc_auc"]
+
+
+def split_comparison(scored: DataFrame, label: str = "hit", score: str = "score", threshold: float = 0.5,
+                     split: str = "split", parts: Sequence[str] = ("train", "val", "test")) -> DataFrame:
+    """Each metric per split side by side, with validation minus train and test minus validation.
+
+    All splits are evaluated by one grouped job; the result has one row per
+    metric and one column per split.
+    """
+    per = binary_metrics(scored, label, score, threshold, [split])
+    long = per.unpivot([split], SIDE_BY_SIDE_METRICS, "metric", "value")
+    wide = long.groupBy("metric").agg(*[F.max(F.when(F.col(split) == p, F.col("value"))).alias(p) for p in parts])
+    order = F.array_position(F.array(*[F.lit(m) for m in SIDE_BY_SIDE_METRICS]), F.col("metric")).cast("int")
+    out = wide.withColumn("position", order)
+    if "train" in parts and "val" in parts:
+        out = out.withColumn("val_minus_train", F.col("val") - F.col("train"))
+    if "val" in parts and "test" in parts:
+        out = out.withColumn("test_minus_val", F.col("test") - F.col("val"))
+    return out

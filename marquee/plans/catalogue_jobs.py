@@ -146,3 +146,17 @@ def budget_bins(spark: SparkSession, root: str) -> DataFrame:
     films = base.adjusted_films(spark, root)
     ordinal, label = money.budget_band("budget_adjusted")
     return films.select("id", label.alias("band"), ordinal.alias("band_ordinal"))
+
+
+def composite_key_match(spark: SparkSession, root: str) -> DataFrame:
+    """Recover each usable film's revenue from the catalogue without its key.
+
+    Usable films are matched to catalogue films on (budget, release year,
+    release month, runtime), a missing value matching a missing value; the
+    first match (smallest id) gives the revenue, and ``matches`` counts the
+    candidates, so ambiguous keys are visible rather than silently resolved.
+    """
+    keys = ["budget", "year", "month", "runtime"]
+    all_films = base.with_calendar(base.catalogue(spark, root)).select("id", *keys, "revenue")
+    usable = base.with_calendar(clean.usable_films(base.catalogue(spark, root))).select("id", *keys)
+    return clean.composite_key_match(usable, all_films, keys, ["revenue"], "id")

@@ -119,3 +119,13 @@ def isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
         F.lit("calibrated").alias("scores"), "precision", "recall", "f1", "f2")
     before.unionByName(after).write.mode("overwrite").parquet(output_path(spark, "isotonic_test_change"))
     return cal_val.groupBy("score").agg(F.first("calibrated").alias("calibrated"))
+
+
+def classification_report(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Confusion matrix rows, per-class precision, recall, F1 and support, accuracy and averages on test films."""
+    return metrics.classification_report(_test(spark, root), threshold=threshold)
+
+
+def split_comparison(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Threshold metrics and areas of the score on train, validation and test films side by side, with gaps."""
+    return metrics.split_comparison(scored_films(spark, root), threshold=threshold)
