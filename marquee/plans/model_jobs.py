@@ -33,7 +33,7 @@ def logistic_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_logistic(spark: SparkSession, root: str, c: float = 0.1):
-    films = logistic_frame(spark, root).persist()
+    films = logistic_frame(spark, root).checkpoint()
     train = films.where(F.col("split") == "train")
     model = models.logistic_estimator(train, LOGISTIC_FEATURES, c, impute=["runtime"]).fit(train)
     return films, model
@@ -125,10 +125,10 @@ def spearman_importance(spark: SparkSession, root: str) -> DataFrame:
 # ---- tree models over the 26 model features ---------------------------------
 
 def model_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table with split and balanced weights, persisted for repeated fits."""
+    """The feature table with split and balanced weights, checkpointed: repeated fits and scorings start from a short plan."""
     ft = features.feature_table(spark, root).withColumn("split", splits.temporal_split_column("release_year"))
     train = ft.where(F.col("split") == "train")
-    return models.with_balanced_weights(ft, train).persist()
+    return models.with_balanced_weights(ft, train).checkpoint()
 
 
 def _fit_tree(kind: str, frame: DataFrame, preset: dict, train_mask=None):
@@ -154,7 +154,7 @@ def fit_boosted(spark: SparkSession, root: str, preset: str = "quick"):
     """The model frame and boosted trees fitted on its training split, positives weighted by negatives / positives."""
     frame = model_frame(spark, root)
     train = frame.where(F.col("split") == "train")
-    weighted = models.with_positive_weight(frame.drop(models.WEIGHT), train).persist()
+    weighted = models.with_positive_weight(frame.drop(models.WEIGHT), train).checkpoint()
     fit_rows = weighted.where(F.col("split") == "train")
     est = models.tree_estimator("boosted", fit_rows, MODEL_FEATURES, models.BOOSTED_PRESETS[preset], impute=["runtime"])
     return frame, est.fit(fit_rows)
@@ -245,7 +245,7 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     model by validation F2 is marked.
     """
     frame = model_frame(spark, root)
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
     summary = cv_summary(fold_scores(train, "fold", k, CANDIDATES))
     f2 = summary.where(F.col("metric") == "f2").groupBy("model").agg(
         F.max(F.when(F.col("part") == "train", F.col("mean"))).alias("_tr"), F.max(F.when(F.col("part") == "val", F.col("mean"))).alias("_va"))
@@ -277,7 +277,7 @@ def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, m
     and the overall winner among the others is marked.
     """
     frame = model_frame(spark, root)
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
     rng = __import__("random").Random(seed)
     trials = [(m, t, SEARCH_SPACE[m](rng)) for m in CANDIDATES for t in range(n_trials)]
     rows = []
@@ -377,7 +377,7 @@ def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) ->
     """Test metrics of each base model, a validation-F2-weighted soft vote of the top two, stacking and blending."""
     frame = model_frame(spark, root)
     bases = _fit_bases(frame, F.col("split") == "train")
-    table = _scores_by_model(bases, frame).persist()
+    table = _scores_by_model(bases, frame).checkpoint()
     val_f2 = {r["model"]: r["f2"] for r in metrics.binary_metrics(
         table.where("split = 'val'").unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score")
         .withColumn("model", F.regexp_replace("model", "^score_", "")), groups=["model"]).collect()}
@@ -386,7 +386,7 @@ def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) ->
     total = sum(weights.values()) or 1.0
     vote = table.select("id", "hit", "split", (sum(F.col(f"score_{m}") * w for m, w in weights.items()) / total).alias("score"))
     # stacking: out-of-fold scores of the bases train the meta-model; the bases refit on all rows score the rest
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).persist()
+    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
     oof = fold_scores(train, "fold", k, CANDIDATES).where("part = 'val'").groupBy("id", "hit").pivot("model", CANDIDATES).agg(F.first("score"))
     oof = oof.select("id", "hit", F.lit("train").alias("split"), *[F.col(m).alias(f"score_{m}") for m in CANDIDATES])
     meta = _meta_fit(oof, [f"score_{m}" for m in CANDIDATES])

@@ -120,7 +120,7 @@ def request_features(spark: SparkSession, root: str) -> DataFrame:
 def train_served_model(spark: SparkSession, root: str, path: str | None = None) -> str:
     """Fits the served logistic pipeline on the training split of the feature table and saves it."""
     frame = features.feature_table(spark, root).where(F.col("release_year") <= 2013)
-    weighted = models.with_balanced_weights(frame, frame).persist()
+    weighted = models.with_balanced_weights(frame, frame).checkpoint()
     model = models.logistic_estimator(weighted, MODEL_FEATURES, 0.1, impute=["runtime"]).fit(weighted)
     target = path or output_path(spark, "served_model")
     models.save_model(model, target, features.FEATURE_VERSION, MODEL_FEATURES, 0.5, MODEL_VERSION)
