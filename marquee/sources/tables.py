@@ -79,6 +79,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# The CSV parser reports an unquoted empty cell as this marker, which then
+# reads as null, while a quoted empty cell ("") stays an empty string.
+UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, key_aliases: dict | None = None) -> DataFrame:
     """Read a header CSV whose quoted cells may hold JSON text.
 
@@ -97,7 +102,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, key_aliases: dict
     ])
     df = (
         spark.read.schema(read_schema)
-        .options(header=True, multiLine=True, escape='"', quote='"', mode="PERMISSIVE")
+        .options(header=True, multiLine=True, escape='"', quote='"', mode="PERMISSIVE", nullValue=UNQUOTED_EMPTY,
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
     for old, new in zip(header, renamed):
@@ -109,10 +115,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str, key_aliases: dict
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV that ``read_csv_table`` reads back.
 
-    Empty strings are written as ``""`` so they do not come back as nulls.
+    Surrounding spaces are kept and empty strings are written as ``""``,
+    so padded text, blank strings and truncated JSON cells come back
+    exactly; nulls are written as nothing and read back as nulls.
     """
     (
         df.write.mode("overwrite")
-        .options(header=True, escape='"', quote='"', emptyValue='""')
+        .options(header=True, escape='"', quote='"', emptyValue='""',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
