@@ -8,7 +8,6 @@ the smoothing prior are all-time statistics, as in the original recipe).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +70,9 @@ def lead_appearances(spark: SparkSession, root: str, films: DataFrame) -> DataFr
 
 
 def lead_prior(leads: DataFrame) -> Column:
-    """Mean capped ROI over lead appearances (4.7 if none), as a scalar subquery."""
-    return F.coalesce(leads.select(F.avg("roi_capped")).scalar(), F.lit(history.EMPTY_PRIOR))
+    """Mean capped ROI over lead appearances (4.7 if none), computed once and used as a literal."""
+    value = leads.select(F.avg("roi_capped")).first()[0]
+    return F.lit(float(value) if value is not None else history.EMPTY_PRIOR)
 
 
 def actor_hist_roi(films: DataFrame, leads: DataFrame, prior: Column, k: int = history.SMOOTH_K) -> DataFrame:
@@ -165,11 +165,14 @@ def history_features(events: DataFrame, prior: Column, k: int = history.SMOOTH_K
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Raw catalogue, credits and price index -> 26 features, hit, release year and month.
 
-    The usable-film base is persisted once because five branches read it
-    (history events, the two scalar statistics and the final projection).
+    The usable-film base is checkpointed once into the shared work folder
+    because five branches read it (history events, the two scalar statistics
+    and the final projection): the catalogue's JSON cells are parsed once,
+    every branch plans against a short scan, and a lost executor's share is
+    read back rather than recomputed from the raw tables.
     """
-    films = structural_columns(history_frame(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    leads = lead_appearances(spark, root, films)
+    films = structural_columns(history_frame(spark, root)).checkpoint()
+    leads = lead_appearances(spark, root, films).checkpoint()
     prior = lead_prior(leads)
     roles = base.film_roles(spark, root, films.select("id", "release_date"))
     hist = history_features(history_events(films, leads, roles), prior)
