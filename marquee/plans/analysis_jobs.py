@@ -167,8 +167,9 @@ def entity_appearances(spark: SparkSession, root: str, films: DataFrame) -> Data
 
 def entity_snapshot_table(spark: SparkSession, root: str) -> tuple[DataFrame, object]:
     """(snapshot, prior): all-time smoothed ROI per (kind, lower-cased name) and the film-mean prior."""
-    films = _history_base(spark, root)
-    prior = F.coalesce(films.select(F.avg("roi_capped")).scalar(), F.lit(history.EMPTY_PRIOR))
+    films = _history_base(spark, root).checkpoint()
+    mean = films.select(F.avg("roi_capped")).first()[0]
+    prior = F.lit(float(mean) if mean is not None else history.EMPTY_PRIOR)
     apps = entity_appearances(spark, root, films)
     snap = apps.groupBy("kind", "name").agg(F.count("*").alias("n"), F.sum("roi_capped").alias("_s"))
     k = float(history.SMOOTH_K)

@@ -64,9 +64,11 @@ def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame) -
 
     History features come from all-time catalogue snapshots (smoothed capped
     ROI per lower-cased name), career counts by exact director name, the
-    yearly price index and monthly franchise shares.
+    yearly price index and monthly franchise shares. The snapshot and the
+    requests' base columns are checkpointed, since four lookups read each.
     """
     snapshot, prior = analysis_jobs.entity_snapshot_table(spark, root)
+    snapshot = snapshot.checkpoint()
     careers = analysis_jobs.career_counts(spark, root)
     ym, month = serving_jobs.density_tables(spark, root)
     dated = accepted.withColumn("_date", parse_request_date("release_date")).withColumns(
@@ -88,7 +90,7 @@ def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame) -
         *[flag(F.array_contains("genres", g)).alias(f"genre_{g}") for g in MODEL_GENRES],
         flag(F.array_contains(keywords, "independent film")).alias("kw_independent_film"),
         flag(F.array_contains(keywords, "sequel")).alias("kw_sequel"),
-    )
+    ).checkpoint()
     actors = requests.mean_snapshot_value(
         base_cols.select("request_id", requests.clean_names("lead_actors").alias("_a")), "request_id", F.col("_a"),
         snapshot.where(F.col("kind") == "actor"), "actor_hist_roi")
