@@ -373,8 +373,9 @@ def _meta_score(model, table: DataFrame) -> DataFrame:
     return model.transform(table).withColumn("score", vector_to_array("_mp")[1]).select("id", "hit", "split", "score")
 
 
-def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> DataFrame:
-    """Test metrics of each base model, a validation-F2-weighted soft vote of the top two, stacking and blending."""
+def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> tuple[DataFrame, list]:
+    """Scores of every film by each base model, a validation-F2-weighted soft vote of the top ``top``, stacking
+    and blending, as one long table ``(id, hit, split, score, ensemble)``; also the vote's members."""
     frame = model_frame(spark, root)
     bases = _fit_bases(frame, F.col("split") == "train")
     table = _scores_by_model(bases, frame).checkpoint()
@@ -405,11 +406,38 @@ def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) ->
     allrows = singles[0]
     for p in singles[1:] + combos:
         allrows = allrows.unionByName(p)
+    return allrows, chosen
+
+
+def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> DataFrame:
+    """Test metrics of each base model, a validation-F2-weighted soft vote of the top two, stacking and blending."""
+    allrows, chosen = ensemble_scores(spark, root, k, top)
     test = allrows.where(F.col("split") == "test")
     out = metrics.binary_metrics(test, groups=["ensemble"]).select("ensemble", "f2", "avg_precision", "roc_auc", "precision", "recall")
     return out.withColumn("vote_members", F.lit(",".join(chosen)))
 
 
+def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int = 42) -> DataFrame:
+    """Test F2 with a class-stratified percentile bootstrap interval for every single model and ensemble.
+
+    Sorted by point F2 (then name). ``differs_from_best`` marks models whose
+    interval lies wholly below the best model's interval; overlapping
+    intervals mean the data cannot tell the two apart.
+    """
+    from pyspark.sql import Window
+    allrows, _ = ensemble_scores(spark, root)
+    test = allrows.where(F.col("split") == "test").checkpoint()
+    ci = metrics.bootstrap_ci(test, n_boot=n_boot, seed=seed, groups=["ensemble"]).where(F.col("metric") == "f2")
+    ranked = ci.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("point"), "ensemble")).cast("int"))
+    ranked = ranked.checkpoint()
+    best = ranked.where(F.col("rank") == 1).select("ensemble", "ci_low").first()
+    return ranked.select(
+        "rank", "ensemble", F.col("point").alias("f2"), "ci_low", "ci_high", "ci_width",
+        F.lit(best["ensemble"] if best else None).cast("string").alias("best"),
+        (F.col("ci_high") < F.lit(best["ci_low"] if best else None).cast("double")).alias("differs_from_best"),
+    ).orderBy("rank")
+
+
 def error_jaccard(spark: SparkSession, root: str, threshold: float = 0.60) -> DataFrame:
     """Overlap (intersection over union) of misclassified test films between the best model and each other model."""
     frame = model_frame(spark, root)
