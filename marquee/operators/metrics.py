@@ -302,3 +302,48 @@ def split_comparison(scored: DataFrame, label: str = "hit", score: str = "score"
     if "val" in parts and "test" in parts:
         out = out.withColumn("test_minus_val", F.col("test") - F.col("val"))
     return out
+
+
+def multiclass_metrics(scored: DataFrame, label: str, classes: Sequence, prob_cols: Sequence[str],
+                       groups: Sequence[str] = ()) -> DataFrame:
+    """Macro precision, recall and F1 of the arg-max prediction, accuracy, and support-weighted one-vs-rest ROC-AUC.
+
+    ``prob_cols[i]`` holds the probability of ``classes[i]``; ties go to the
+    earlier class. Per-class counts come from one aggregation; each class's
+    one-vs-rest area from the shared curve kernel over a long
+    ``(class, is_class, probability)`` table, so no class needs its own scan.
+    A class absent from a group has no area and no weight.
+    """
+    df, g = _grouped(scored, groups)
+    top = F.greatest(*[F.col(c) for c in prob_cols])
+    pred = F.lit(None)
+    for cls, col in reversed(list(zip(classes, prob_cols))):
+        pred = F.when(F.col(col) == top, F.lit(cls)).otherwise(pred)
+    df = df.withColumn("_pred", pred)
+    counts = []
+    for i, cls in enumerate(classes):
+        y, p = F.col(label) == F.lit(cls), F.col("_pred") == F.lit(cls)
+        counts += [F.count_if(y & p).cast("double").alias(f"tp{i}"), F.count_if(~y & p).cast("double").alias(f"fp{i}"),
+                   F.count_if(y & ~p).cast("double").alias(f"fn{i}")]
+    per = df.groupBy(*g).agg(F.count("*").cast("double").alias("n"), *counts)
+    k = len(classes)
+    prec = [div_or_zero(F.col(f"tp{i}"), F.col(f"tp{i}") + F.col(f"fp{i}")) for i in range(k)]
+    rec = [div_or_zero(F.col(f"tp{i}"), F.col(f"tp{i}") + F.col(f"fn{i}")) for i in range(k)]
+    f1 = [div_or_zero(2 * F.col(f"tp{i}"), 2 * F.col(f"tp{i}") + F.col(f"fp{i}") + F.col(f"fn{i}")) for i in range(k)]
+    summary = per.select(
+        *g, F.col("n").cast("long").alias("n"),
+        (sum(prec) / k).alias("macro_precision"), (sum(rec) / k).alias("macro_recall"), (sum(f1) / k).alias("macro_f1"),
+        div_or_zero(sum(F.col(f"tp{i}") for i in range(k)), F.col("n")).alias("accuracy"),
+    )
+    long = df.select(*g, F.explode(F.array(*[
+        F.struct(F.lit(str(cls)).alias("_class"), (F.col(label) == F.lit(cls)).cast("int").alias("_is"), F.col(col).alias("_p"))
+        for cls, col in zip(classes, prob_cols)
+    ])).alias("_x")).select(*g, "_x.*")
+    keys = [*g, "_class"]
+    area = areas(curve_points(score_counts(long, "_is", "_p", keys), "_p", keys), keys)
+    support = long.groupBy(*keys).agg(F.sum("_is").cast("double").alias("_support"))
+    weighted = area.join(support, keys).groupBy(*g).agg(
+        (F.sum(F.when(F.col("roc_auc").isNotNull(), F.col("roc_auc") * F.col("_support")))
+         / F.sum(F.when(F.col("roc_auc").isNotNull(), F.col("_support")))).alias("weighted_roc_auc"))
+    out = summary.join(weighted, g, "left")
+    return out if groups else out.drop(ALL)

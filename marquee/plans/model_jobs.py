@@ -549,3 +549,39 @@ def feature_set_audit(spark: SparkSession, root: str, feature_sets: dict | None
     denied = spark.createDataFrame([(f,) for f in POST_RELEASE_FEATURES], "feature string")
     importance = tree_attribution_summary(tree_attribution(spark, root)).drop("mean_signed")
     return runlog.feature_set_audit(champion, sets, features.FEATURE_VERSION, current, denied, importance)
+
+
+# ---- a multi-class model: revenue tiers -------------------------------------
+
+# Revenue tiers in 2010 money: under 25 million, 25 to 100 million, and at
+# least 100 million (the hit threshold).
+REVENUE_TIERS = ["low", "mid", "high"]
+TIER_EDGES = [25_000_000, 100_000_000]
+
+
+def multiclass_metrics(spark: SparkSession, root: str, c: float = 0.1) -> DataFrame:
+    """Macro precision, recall, F1, accuracy and weighted one-vs-rest ROC-AUC of a revenue-tier model, per split.
+
+    A multinomial L2 logistic regression over the 26 standardised features
+    is fitted on the training years and evaluated on every split.
+    """
+    from pyspark.ml.functions import vector_to_array
+    revenue = analysis_jobs._usable(spark, root).select("id", "revenue_adjusted")
+    tier = (F.when(F.col("revenue_adjusted") < TIER_EDGES[0], 0).when(F.col("revenue_adjusted") < TIER_EDGES[1], 1)
+            .otherwise(2).cast("double"))
+    frame = model_frame(spark, root).join(revenue, "id", "left").withColumn("_tier", tier).checkpoint()
+    train = frame.where(F.col("split") == "train")
+    state = models.fit_preprocessing(train, MODEL_FEATURES, ["runtime"])
+    n = train.count()
+    lr = LogisticRegression(featuresCol="_features", labelCol="_tier", family="multinomial", regParam=1.0 / (c * max(n, 1)),
+                            standardization=False, maxIter=300, probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
+    pipe = Pipeline(stages=[
+        models.preprocessing_stage(state),
+        VectorAssembler(inputCols=[models.prepared_name(f) for f in MODEL_FEATURES], outputCol="_features", handleInvalid="keep"),
+        lr,
+    ]).fit(train)
+    probs = vector_to_array("_prob")
+    scored = pipe.transform(frame).select(
+        "split", F.element_at(F.array(*[F.lit(t) for t in REVENUE_TIERS]), F.col("_tier").cast("int") + 1).alias("tier"),
+        *[F.coalesce(F.try_element_at(probs, F.lit(i + 1)), F.lit(0.0)).alias(f"p_{t}") for i, t in enumerate(REVENUE_TIERS)])
+    return metrics.multiclass_metrics(scored, "tier", REVENUE_TIERS, [f"p_{t}" for t in REVENUE_TIERS], ["split"])
