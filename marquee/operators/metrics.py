@@ -8,6 +8,7 @@ through one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -214,16 +215,47 @@ def regression_metrics(df: DataFrame, y: str, yhat: str, bins: int = 40) -> Data
 BOOT_METRICS = ["f2", "avg_precision", "roc_auc", "precision", "recall"]
 
 
+# Largest number of resampling draws (rows times replicates) for which "auto"
+# keeps exact class-stratified resampling; beyond it, Poisson weights.
+EXACT_DRAW_LIMIT = 50_000_000
+# P(X <= k) for X ~ Poisson(1), k = 0..12; the chance of a weight above 12 is below 1e-10.
+POISSON_ONE_CDF = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(13)]
+
+
+def poisson_weight(u: Column) -> Column:
+    """A Poisson(1) draw from a uniform ``u`` in [0, 1) by the inverse distribution function."""
+    return sum((u >= F.lit(c)).cast("int") for c in POISSON_ONE_CDF)
+
+
 def bootstrap_ci(scored: DataFrame, key: str = "id", label: str = "hit", score: str = "score", threshold: float = 0.5,
-                 n_boot: int = 1000, alpha: float = 0.05, seed: int = 42, groups: Sequence[str] = ()) -> DataFrame:
+                 n_boot: int = 1000, alpha: float = 0.05, seed: int = 42, groups: Sequence[str] = (),
+                 method: str = "auto") -> DataFrame:
     """Percentile intervals of F2, average precision, ROC-AUC, precision and recall.
 
-    Each replicate redraws every class with replacement at its own size: draw
-    j of class c in replicate b picks position ``md5(seed:b:c:j) mod n_c``.
-    Draws are counted per (replicate, row) and the metrics of all replicates
-    come from one grouped evaluation with those counts as weights.
+    ``method="exact"``: each replicate redraws every class with replacement
+    at its own size: draw j of class c in replicate b picks position
+    ``md5(seed:b:c:j) mod n_c``. Draws are counted per (replicate, row),
+    which shuffles one row per draw.
+
+    ``method="poisson"``: each row enters replicate b with weight
+    Poisson(1) drawn from ``md5(seed:poisson:b:key)``; the weights are made
+    where the rows lie and only per-(replicate, score) counts are shuffled,
+    so the cost no longer grows with a shuffle of rows times replicates.
+    Class sizes then vary between replicates.
+
+    ``method="auto"`` is exact up to ``EXACT_DRAW_LIMIT`` draws, else
+    Poisson. Either way the metrics of all replicates come from one grouped
+    evaluation with the weights.
     """
     g = list(groups)
+    if method == "auto":
+        largest = scored.groupBy(*g).count().select(F.max("count")).first()[0] or 0
+        method = "exact" if largest * n_boot <= EXACT_DRAW_LIMIT else "poisson"
+    if method == "poisson":
+        u = seeded_hash(seed, F.lit("poisson"), "rep", key).cast("double") / float(1 << 32)
+        reps = scored.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("rep"))
+        rows = reps.withColumn("_w", poisson_weight(u)).where(F.col("_w") > 0)
+        return _bootstrap_intervals(scored, rows, label, score, threshold, alpha, g)
     strata = [*g, label]
     pos = class_positions(scored, strata, key, seed)
     sizes = scored.groupBy(*strata).agg(F.count("*").alias("_n"))
@@ -232,6 +264,12 @@ def bootstrap_ci(scored: DataFrame, key: str = "id", label: str = "hit", score:
     picked = draws.select(*strata, "rep", (seeded_hash(seed, "rep", label, "_j") % F.col("_n")).alias("_pos"))
     weights = picked.groupBy(*strata, "rep", "_pos").agg(F.count("*").alias("_w"))
     rows = weights.join(pos.drop("_size"), [*strata, "_pos"])
+    return _bootstrap_intervals(scored, rows, label, score, threshold, alpha, g)
+
+
+def _bootstrap_intervals(scored: DataFrame, rows: DataFrame, label: str, score: str, threshold: float, alpha: float,
+                         g: list) -> DataFrame:
+    """Percentile intervals from weighted replicate rows ``(*g, rep, label, score, _w)`` and the point metrics."""
     keys = [*g, "rep"]
     conf = threshold_metrics(confusion(rows, label, score, threshold, keys, weight="_w"))
     area = areas(curve_points(score_counts(rows, label, score, keys, weight="_w"), score, keys), keys)
