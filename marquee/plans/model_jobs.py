@@ -269,30 +269,69 @@ SEARCH_SPACE = {
 }
 
 
+# Narrower, more regularised spaces for re-tuning models whose best trial overfits.
+RECOVERY_SPACE = {
+    "logistic": lambda r: {"C": 10 ** r.uniform(-3, -1)},
+    "forest": lambda r: {"numTrees": r.choice([20, 40]), "maxDepth": r.randint(2, 5), "minInstancesPerNode": r.choice([20, 40])},
+    "boosted": lambda r: {"maxDepth": 2, "stepSize": 10 ** r.uniform(-2, -1), "maxIter": 10},
+}
+OVERFIT_GAP = 0.20
+
+
+def after_recovery(best: tuple, recovery: list, limit: float = OVERFIT_GAP) -> tuple:
+    """The model's best trial after re-tuning: the best recovery trial (by objective, then earliest) replaces
+    it only if its gap is within ``limit`` and its objective is higher. Trials are
+    ``(model, stage, trial, params, cv_train_f2, cv_val_f2, gap, objective)``."""
+    if not recovery:
+        return best
+    top = max(recovery, key=lambda x: (x[7], -x[2]))
+    return top if abs(top[6]) <= limit and top[7] > best[7] else best
+
+
 def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, max_gap: float = 0.10, seed: int = 42) -> DataFrame:
     """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
 
-    Returns every trial with its objective; per model the best trial is
-    marked, models whose best trial still overfits (gap > 0.20) are flagged,
-    and the overall winner among the others is marked.
+    Returns every trial with its objective and ``stage`` ('search' or
+    'recovery'). A model whose best search trial overfits (gap above 0.20)
+    is re-tuned in a narrower space; the best recovery trial replaces the
+    model's best only if its gap is within 0.20 and its objective is higher.
+    Per model the best trial is marked, overfitting trials are flagged, and
+    the overall winner among the non-overfitting bests is marked.
     """
     frame = model_frame(spark, root)
     train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
-    rng = __import__("random").Random(seed)
-    trials = [(m, t, SEARCH_SPACE[m](rng)) for m in CANDIDATES for t in range(n_trials)]
-    rows = []
-    for m, t, params in trials:
-        s = cv_summary(fold_scores(train, "fold", k, [m], lambda _n, p=params: p)).where(F.col("metric") == "f2")
-        r = {x["part"]: x["mean"] for x in s.collect()}
-        gap = r["train"] - r["val"]
-        rows.append((m, t, json_dumps(params), float(r["train"]), float(r["val"]), float(gap),
-                     float(r["val"] - 4 * max(0.0, abs(gap) - max_gap))))
-    df = spark.createDataFrame(rows, "model string, trial int, params string, cv_train_f2 double, cv_val_f2 double, gap double, objective double")
-    from pyspark.sql import Window
-    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy("model").orderBy(F.desc("objective"), "trial")))
-    ranked = ranked.withColumn("best_for_model", F.col("_r") == 1).withColumn("overfit", F.abs("gap") > 0.20).drop("_r")
-    winner = ranked.where("best_for_model AND NOT overfit").select(F.max_by("model", "objective")).scalar()
-    return ranked.withColumn("winner", F.col("best_for_model") & (F.col("model") == winner))
+    rng = random.Random(seed)
+
+    def run(stage, trials):
+        out = []
+        for m, t, params in trials:
+            s = cv_summary(fold_scores(train, "fold", k, [m], lambda _n, p=params: p)).where(F.col("metric") == "f2")
+            r = {x["part"]: x["mean"] for x in s.collect()}
+            gap = r["train"] - r["val"]
+            out.append((m, stage, t, json_dumps(params), float(r["train"]), float(r["val"]), float(gap),
+                        float(r["val"] - 4 * max(0.0, abs(gap) - max_gap))))
+        return out
+
+    rows = run("search", [(m, t, SEARCH_SPACE[m](rng)) for m in CANDIDATES for t in range(n_trials)])
+
+    def best_of(trials):
+        return max(trials, key=lambda x: (x[7], -x[2])) if trials else None
+
+    best = {m: best_of([x for x in rows if x[0] == m]) for m in CANDIDATES}
+    overfit = [m for m in CANDIDATES if best[m] is not None and abs(best[m][6]) > OVERFIT_GAP]
+    recovery = run("recovery", [(m, t, RECOVERY_SPACE[m](rng)) for m in overfit for t in range(n_trials)])
+    rows += recovery
+    for m in overfit:
+        best[m] = after_recovery(best[m], [x for x in recovery if x[0] == m])
+    chosen = {(x[0], x[1], x[2]) for x in best.values() if x is not None}
+    df = spark.createDataFrame(
+        [(*x, (x[0], x[1], x[2]) in chosen) for x in rows],
+        "model string, stage string, trial int, params string, cv_train_f2 double, cv_val_f2 double, gap double, "
+        "objective double, best_for_model boolean")
+    ranked = df.withColumn("overfit", F.abs("gap") > OVERFIT_GAP)
+    healthy = [x for x in best.values() if x is not None and abs(x[6]) <= OVERFIT_GAP]
+    winner = max(healthy, key=lambda x: (x[7], x[0]))[0] if healthy else None
+    return ranked.withColumn("winner", F.col("best_for_model") & (F.col("model") == F.lit(winner)))
 
 
 def json_dumps(obj) -> str:
