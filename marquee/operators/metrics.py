@@ -385,3 +385,24 @@ def multiclass_metrics(scored: DataFrame, label: str, classes: Sequence, prob_co
          / F.sum(F.when(F.col("roc_auc").isNotNull(), F.col("_support")))).alias("weighted_roc_auc"))
     out = summary.join(weighted, g, "left")
     return out if groups else out.drop(ALL)
+
+
+def multilabel_metrics(df: DataFrame, truth: str, predicted: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Per-row precision, recall and F1 of a predicted label set against the true set, averaged over rows.
+
+    Sets ignore repeats; a missing list counts as empty. Empty denominators
+    give 0 (so two empty sets score 0), and ``exact_match`` is the share of
+    rows whose sets are equal. One aggregation per group.
+    """
+    empty = F.array().cast("array<string>")
+    t = F.array_distinct(F.coalesce(F.col(truth), empty))
+    p = F.array_distinct(F.coalesce(F.col(predicted), empty))
+    both = F.size(F.array_intersect(t, p)).cast("double")
+    nt, np_ = F.size(t).cast("double"), F.size(p).cast("double")
+    return df.groupBy(*groups).agg(
+        F.count("*").alias("n"),
+        F.avg(div_or_zero(both, np_)).alias("precision"),
+        F.avg(div_or_zero(both, nt)).alias("recall"),
+        F.avg(div_or_zero(2 * both, nt + np_)).alias("f1"),
+        F.avg(((both == nt) & (both == np_)).cast("double")).alias("exact_match"),
+    )

@@ -144,3 +144,4 @@ def champion_history(spark: SparkSession, root: str) -> DataFrame:
 def run_retention(spark: SparkSession, root: str) -> DataFrame:
     return runlog.run_retention(read_table(spark, root, "runs"))
 
+
