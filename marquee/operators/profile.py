@@ -207,7 +207,7 @@ def group_histogram(df: DataFrame, group: str, x: str, bins: int = 40) -> DataFr
         F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.median(x).alias("median")
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
-    joined = df.where(F.col(x).isNotNull()).join(F.broadcast(stats), group)
+    joined = df.where(F.col(x).isNotNull()).join(stats, group)
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col(x) - F.col("_lo")) / width), F.lit(bins - 1))
     ).cast("int")

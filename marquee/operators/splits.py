@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import seeded_hash
-from marquee.operators.kernels import hash_bucket, ordered_positions
+from marquee.operators.kernels import hash_bucket, magnitude_bucket, ordered_positions
 
 TRAIN_END_YEAR = 2013
 VAL_END_YEAR = 2015
@@ -35,9 +35,21 @@ def split_report(df: DataFrame, split: str = "split", label: str = "hit", year:
     )
 
 
+# Mantissa bits of the key band inside one release date: each band spans a
+# relative key width of 2^-10.
+RELEASE_KEY_BITS = 10
+
+
 def release_positions(df: DataFrame, date: str = "release_date", key: str = "id") -> DataFrame:
-    """0-based position of each row in (date, key) order, numbered per release date."""
-    return ordered_positions(df, [], F.col(date), [date, key])
+    """0-based position of each row in (date, key) order.
+
+    Rows are numbered per (date, key magnitude band): the band is an
+    order-preserving bucket of the key, so a date holding a large share of
+    all rows is still numbered by many tasks, and only populated bands
+    reach the offsets table.
+    """
+    band = F.struct(F.col(date).alias("d"), magnitude_bucket(F.col(key).cast("double"), RELEASE_KEY_BITS).alias("k"))
+    return ordered_positions(df, [], band, [date, key])
 
 
 def positional_split(df: DataFrame, date: str = "release_date", key: str = "id", train: float = 0.70, val: float = 0.85) -> DataFrame:
