@@ -115,10 +115,12 @@ def substring_matches(names: DataFrame, keys: DataFrame) -> DataFrame:
     """For each distinct name, the first key (ascending) that contains it or that it contains.
 
     Both directions become equi-joins on exploded substrings, so no pair of
-    unrelated strings is ever compared.
+    unrelated strings is ever compared. Key substrings are first reduced to
+    their smallest key, so a short name contained in many keys joins one
+    row rather than all of them.
     """
     key_subs = keys.select("key", F.explode(all_substrings(F.col("key"))).alias("name"))
-    inside_key = names.join(key_subs, "name")
+    inside_key = names.join(key_subs.groupBy("name").agg(F.min("key").alias("key")), "name")
     name_subs = names.select("name", F.explode(all_substrings(F.col("name"))).alias("key"))
     key_inside = name_subs.join(keys.select("key"), "key")
     both = inside_key.select("name", "key").unionByName(key_inside.select("name", "key"))
