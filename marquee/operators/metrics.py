@@ -69,9 +69,12 @@ def curve_points(counts: DataFrame, score: str = "score", groups: Sequence[str]
 
 
 def _attach_totals(run: DataFrame, totals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Class totals beside each curve point: joined per group, or as two literals read once when ungrouped."""
     if groups:
         return run.join(totals, list(groups))
-    return run.join(F.broadcast(totals.withColumn("_all", F.lit(0))), F.lit(0) == F.col("_all")).drop("_all")
+    row = totals.first()
+    p, n = (row["P"], row["N"]) if row else (None, None)
+    return run.withColumns({"P": F.lit(p).cast("double"), "N": F.lit(n).cast("double")})
 
 
 ALL = "_all"
