@@ -59,22 +59,38 @@ def clean_catalogue(spark: SparkSession, root: str, top_k: int = 20) -> DataFram
     return spark.createDataFrame(counts + sizes, "item string, n long")
 
 
-def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame) -> DataFrame:
+def serving_lookups(spark: SparkSession, root: str) -> dict:
+    """The catalogue-side tables every request lookup reads, built once and checkpointed.
+
+    Entity snapshot and its prior, director career counts, franchise shares
+    by (year, month) and by month, and the yearly price index. A stream
+    prepares them before it starts, so micro-batches only join against them.
+    """
+    snapshot, prior = analysis_jobs.entity_snapshot_table(spark, root)
+    ym, month = serving_jobs.density_tables(spark, root)
+    return {
+        "snapshot": snapshot.checkpoint(), "prior": prior,
+        "careers": analysis_jobs.career_counts(spark, root).checkpoint(),
+        "year_month": ym.checkpoint(), "month": month.checkpoint(),
+        "index": base.yearly_index(spark, root).checkpoint(),
+    }
+
+
+def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, lookups: dict | None = None) -> DataFrame:
     """Validated requests -> the 26 model features, in the training table's scale.
 
     History features come from all-time catalogue snapshots (smoothed capped
     ROI per lower-cased name), career counts by exact director name, the
-    yearly price index and monthly franchise shares. The snapshot and the
-    requests' base columns are checkpointed, since four lookups read each.
+    yearly price index and monthly franchise shares (``lookups``, from
+    :func:`serving_lookups` when not given). The requests' base columns are
+    checkpointed, since four lookups read them.
     """
-    snapshot, prior = analysis_jobs.entity_snapshot_table(spark, root)
-    snapshot = snapshot.checkpoint()
-    careers = analysis_jobs.career_counts(spark, root)
-    ym, month = serving_jobs.density_tables(spark, root)
+    lk = lookups if lookups is not None else serving_lookups(spark, root)
+    snapshot, prior, careers, ym, month = lk["snapshot"], lk["prior"], lk["careers"], lk["year_month"], lk["month"]
     dated = accepted.withColumn("_date", parse_request_date("release_date")).withColumns(
         {"year": F.year("_date"), "month": F.month("_date")}
     )
-    adj = money.adjust_to_base(dated, base.yearly_index(spark, root), "year", ["budget"])
+    adj = money.adjust_to_base(dated, lk["index"], "year", ["budget"])
     keywords = F.transform("keywords", lambda k: F.lower(k))
     countries = F.transform("production_countries", lambda c: F.upper(c))
     base_cols = adj.select(

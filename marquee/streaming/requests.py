@@ -85,11 +85,12 @@ def stream_score(spark: SparkSession, root: str) -> DataFrame:
     the stream starts; each micro-batch is scored by the batch functions.
     """
     model_path = pipelines.train_served_model(spark, root)
+    lookups = pipelines.serving_lookups(spark, root)
     out = output_path(spark, "stream_score")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted = requests.validate_requests(batch).where("accepted")
-        feats = pipelines.request_feature_table(spark, root, accepted)
+        feats = pipelines.request_feature_table(spark, root, accepted, lookups)
         pipelines.score_records(spark, feats, model_path).write.mode("overwrite").parquet(f"{out}/scores/batch_id={batch_id}")
 
     _run(request_stream(spark, table_glob(root, "score_requests")), handle, f"{out}/_checkpoint")
