@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_duplicates, mixing, near_duplicates, quality, shards, tokens
+from marquee.llm import exact_duplicates, languages, mixing, near_duplicates, personal_data, quality, shards, tokens, web_archive
+from marquee.session import output_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,38 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; one fifth of the documents, by hash of the id, is never learned from."""
+    docs = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    tagger = languages.fit(languages.passages(docs.filter(~held_out)))
+    return languages.identify(docs, tagger).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it reads back from the web archives that all pages were written to."""
+    archive = output_path(spark, "web_archive")
+    files = web_archive.write_archives(table(spark, folder, "pages"), archive)
+    records = web_archive.read_archives(spark, files, archive)
+    page = lambda name: F.regexp_extract(name, r"^<urn:x-page:(-?\d+)>$", 1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
+    )
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many spans of each kind of personal data every document has, and where."""
+    found = personal_data.personal_data(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
