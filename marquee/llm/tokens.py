@@ -34,6 +34,7 @@ SETTLED = "\u0530"
 BLOCK_CHARS = 1 << 25
 WORD_SHARES = 256
 KNOWN_WORDS = 1 << 21
+DECODED_ROWS = 512
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -226,16 +227,16 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     by_id = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer_file))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            found = pa.LargeListArray.from_arrays(
-                pc.cast(ids.offsets, pa.int64()), by_id.value.cast(pa.large_binary()).take(ids.values)
-            )
-            texts = pc.binary_join(found, pa.scalar(b"", pa.large_binary()))
-            try:
-                texts = texts.cast(pa.string())
-            except pa.ArrowInvalid:
-                texts = pa.array([t.as_py().decode(errors="replace") for t in texts], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+        large = by_id.value.cast(pa.large_binary())
+        for whole in batches:
+            for batch in (whole.slice(i, DECODED_ROWS) for i in range(0, len(whole), DECODED_ROWS)):
+                ids = batch["ids"]
+                starts = pc.subtract(pc.cast(ids.offsets, pa.int64()), ids.offsets[0].as_py())
+                texts = pc.binary_join(pa.LargeListArray.from_arrays(starts, large.take(ids.flatten())), pa.scalar(b"", pa.large_binary()))
+                try:
+                    texts = texts.cast(pa.string())
+                except pa.ArrowInvalid:
+                    texts = pa.array([t.as_py().decode(errors="replace") for t in texts], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(joined, StructType([*encoded.schema.fields, StructField("text", StringType())]))
