@@ -35,6 +35,7 @@ BLOCK_CHARS = 1 << 25
 WORD_SHARES = 256
 KNOWN_WORDS = 1 << 21
 DECODED_ROWS = 512
+SHARES_AT_ONCE = 32
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -140,13 +141,13 @@ def _encoded_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
         bpe, known = Tokenizer.from_str(tokenizer), {}
         bpe.no_truncation()
         bpe.no_padding()
-        for batch in batches:
-            rows = []
-            for words in batch["words"].to_pylist():
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                fresh = [w for w in words if w not in known]
-                known.update(zip(fresh, (e.ids for e in bpe.encode_batch(fresh, add_special_tokens=False))))
+        for batch in (b.slice(i, SHARES_AT_ONCE) for b in batches for i in range(0, len(b), SHARES_AT_ONCE)):
+            rows, shares = [], batch["words"].to_pylist()
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            fresh = list({w for words in shares for w in words if w not in known})
+            known.update(zip(fresh, (e.ids for e in bpe.encode_batch_fast(fresh, add_special_tokens=False))))
+            for words in shares:
                 ids = [known[w] for w in words]
                 lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
                 flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
