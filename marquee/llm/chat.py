@@ -64,7 +64,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     for jump in reversed(rounds[:-1]):
         higher = chosen.join(jump, ["tree_id", "message_id"]).filter("above is not null")
-        chosen = chosen.unionByName(higher.select("tree_id", "branch", F.col("above").alias("message_id")))
+        chosen = written(chosen.unionByName(higher.select("tree_id", "branch", F.col("above").alias("message_id"))), "branches")
     return chosen.join(paths.select("tree_id", "message_id", (F.col("steps") - 1).alias("depth")), ["tree_id", "message_id"])
 
 
