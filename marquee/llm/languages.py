@@ -168,11 +168,13 @@ def fit(passages: list[tuple[str, str]], seed: int = 7) -> Tagger:
 def passages(labelled: DataFrame) -> list[tuple[str, str]]:
     """A bounded, seeded choice of passages of each language from ``doc_id, text, lang``."""
     usable = labelled.filter("text is not null and lang is not null")
-    counts = usable.groupBy("lang").agg(F.count("*").alias("docs"))
+    shares = [F.lit(x) for lang, n in usable.groupBy("lang").count().collect() for x in (lang, PASSAGES / n)]
+    if not shares:
+        return []
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     words = F.split("text", r"\s+")
     first = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size("words") - PASSAGE_WORDS)) + 1
-    chosen = usable.join(counts, "lang").filter(draw < PASSAGES / F.col("docs")).select("doc_id", "lang", words.alias("words"))
+    chosen = usable.filter(draw < F.create_map(*shares)[F.col("lang")]).select("doc_id", "lang", words.alias("words"))
     return [tuple(r) for r in chosen.select("lang", F.array_join(F.slice("words", first.cast("int"), PASSAGE_WORDS), " ")).collect()]
 
 
