@@ -49,12 +49,12 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             "tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
             F.col("total").alias("more"), F.col("steps").alias("more_steps"),
         )
-        joined = last.join(further, ["tree_id", "above"], "left").select(
+        joined = last.filter("above is not null").join(further, ["tree_id", "above"], "left").select(
             "tree_id", "message_id", F.col("next").alias("above"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
         )
-        rounds.append(written(joined, "reply_paths"))
+        rounds.append(written(joined.unionByName(last.filter("above is null")), "reply_paths"))
     paths = rounds[-1].filter("above is null")
     parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "message_id")
@@ -63,7 +63,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .filter(F.col("rank") <= per_tree).select("tree_id", F.col("message_id").alias("branch"), "message_id")
     )
     for jump in reversed(rounds[:-1]):
-        higher = chosen.join(jump, ["tree_id", "message_id"]).filter("above is not null")
+        higher = chosen.join(jump.filter("above is not null"), ["tree_id", "message_id"])
         chosen = written(chosen.unionByName(higher.select("tree_id", "branch", F.col("above").alias("message_id"))), "branches")
     return chosen.join(paths.select("tree_id", "message_id", (F.col("steps") - 1).alias("depth")), ["tree_id", "message_id"])
 
