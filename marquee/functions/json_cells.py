@@ -15,12 +15,18 @@ from marquee.functions.columns import as_col
 
 def json_elements(cell) -> Column:
     """Raw JSON text of each element of a JSON array cell; null unless the cell is an array."""
-    return F.from_json(as_col(cell), "array<string>")
+    text = as_col(cell)
+    return F.from_json(F.when(text.rlike(r"\]\s*$"), text), "array<string>")
+
+
+def is_object(element: Column) -> Column:
+    """True for the text of a JSON object; text that only starts like one is none."""
+    return element.startswith("{") & F.from_json(element, "map<string,string>").isNotNull()
 
 
 def json_objects(cell) -> Column:
     """Elements of the array that are JSON objects, as text, in cell order."""
-    return F.filter(json_elements(cell), lambda e: e.startswith("{"))
+    return F.filter(json_elements(cell), is_object)
 
 
 def json_field_list(cell, field: str = "name", missing: str | None = "") -> Column:

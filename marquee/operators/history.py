@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.kernels import join_groups
+
 SMOOTH_K = 5
 # Smoothing prior used when there is no history at all to average.
 EMPTY_PRIOR = 4.7
@@ -54,7 +56,7 @@ def with_prior_totals(
         F.sum("_bk").over(before).alias("_ok"),
         F.sum("_bs").over(before).alias("_os"),
     )
-    joined = running.join(offsets, [*ents, "_bucket"], "inner")
+    joined = join_groups(running, offsets, [*ents, "_bucket"])
     zero = F.lit(0)
     return joined.withColumns(
         {

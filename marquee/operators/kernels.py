@@ -9,6 +9,8 @@ bucket offsets over that small table, then number rows inside each
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,14 @@ def hash_bucket(hash_col: str | Column) -> Column:
     return F.shiftright(h, 32 - HASH_BUCKET_BITS)
 
 
+def join_groups(df: DataFrame, per_group: DataFrame, group_cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach one row per group to ``df``; null is a group like any other."""
+    names = {c: f"_of_{i}" for i, c in enumerate(group_cols)}
+    other = per_group.withColumnsRenamed(names)
+    same = reduce(and_, [df[c].eqNullSafe(other[n]) for c, n in names.items()])
+    return df.join(other, same, how).drop(*names.values())
+
+
 def ordered_positions(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -33,8 +43,7 @@ def ordered_positions(
 
     ``bucket`` must be non-decreasing in the ordering (for example the date
     when ordering by date and key, or the top bits of a hash when ordering by
-    that hash). The bucket table has one row per (group, bucket) and is
-    bounded by the bucket design, so it is broadcast back.
+    that hash). The planner decides how the table of buckets is joined back.
     """
     groups = list(group_cols)
     tagged = df.withColumn("_bucket", bucket)
@@ -43,7 +52,7 @@ def ordered_positions(
     offsets = counts.select(*groups, "_bucket", F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
     w_in = Window.partitionBy(*groups, "_bucket").orderBy(*order_cols)
     numbered = tagged.withColumn("_rn", F.row_number().over(w_in))
-    joined = numbered.join(F.broadcast(offsets), [*groups, "_bucket"], "inner")
+    joined = join_groups(numbered, offsets, [*groups, "_bucket"])
     return joined.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long")).drop("_bucket", "_rn", "_off")
 
 
@@ -88,7 +97,7 @@ def prefix_sums(
     )
     w_in = Window.partitionBy(*groups, "_bucket").orderBy("_ord").rowsBetween(Window.unboundedPreceding, 0)
     running = tagged.withColumns({f"_r_{c}": F.sum(c).over(w_in) for c in sum_cols})
-    joined = running.join(offsets, [*groups, "_bucket"], "inner")
+    joined = join_groups(running, offsets, [*groups, "_bucket"])
     return joined.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.col(f"_r_{c}") for c in sum_cols}).drop(
         "_ord", "_bucket", *[f"_r_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols]
     )

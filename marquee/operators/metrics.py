@@ -94,7 +94,7 @@ def areas(points: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     class is absent.
     """
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    ap_term = F.col("pos") / F.col("P") * precision
+    ap_term = F.try_divide("pos", "P") * precision
     auc_term = F.col("neg") * (F.col("cum_pos") - F.col("pos") + 0.5 * F.col("pos"))
     agg = points.groupBy(*groups, "P", "N").agg(F.sum(ap_term).alias("_ap"), F.sum(auc_term).alias("_auc"))
     return agg.select(
@@ -204,7 +204,7 @@ def regression_metrics(df: DataFrame, y: str, yhat: str, bins: int = 40) -> Data
     summary = res.agg(
         F.sqrt(F.avg(F.col("r") * F.col("r"))).alias("rmse"),
         F.avg(F.abs("r")).alias("mae"),
-        (1 - F.sum(F.col("r") * F.col("r")) / F.sum(F.pow(F.col("y") - mean_y, 2))).alias("r2"),
+        (1 - F.try_divide(F.sum(F.col("r") * F.col("r")), F.sum(F.pow(F.col("y") - mean_y, 2)))).alias("r2"),
     )
     counts = res.groupBy(b.alias("bin")).agg(F.count("*").alias("count"))
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -218,9 +218,6 @@ def regression_metrics(df: DataFrame, y: str, yhat: str, bins: int = 40) -> Data
 BOOT_METRICS = ["f2", "avg_precision", "roc_auc", "precision", "recall"]
 
 
-# Largest number of resampling draws (rows times replicates) for which "auto"
-# keeps exact class-stratified resampling; beyond it, Poisson weights.
-EXACT_DRAW_LIMIT = 50_000_000
 # P(X <= k) for X ~ Poisson(1), k = 0..12; the chance of a weight above 12 is below 1e-10.
 POISSON_ONE_CDF = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(13)]
 
@@ -232,7 +229,7 @@ def poisson_weight(u: Column) -> Column:
 
 def bootstrap_ci(scored: DataFrame, key: str = "id", label: str = "hit", score: str = "score", threshold: float = 0.5,
                  n_boot: int = 1000, alpha: float = 0.05, seed: int = 42, groups: Sequence[str] = (),
-                 method: str = "auto") -> DataFrame:
+                 method: str = "exact") -> DataFrame:
     """Percentile intervals of F2, average precision, ROC-AUC, precision and recall.
 
     ``method="exact"``: each replicate redraws every class with replacement
@@ -246,14 +243,10 @@ def bootstrap_ci(scored: DataFrame, key: str = "id", label: str = "hit", score:
     so the cost no longer grows with a shuffle of rows times replicates.
     Class sizes then vary between replicates.
 
-    ``method="auto"`` is exact up to ``EXACT_DRAW_LIMIT`` draws, else
-    Poisson. Either way the metrics of all replicates come from one grouped
-    evaluation with the weights.
+    The caller chooses; the size of the table changes nothing. Either way the
+    metrics of all replicates come from one grouped evaluation with the weights.
     """
     g = list(groups)
-    if method == "auto":
-        largest = scored.groupBy(*g).count().select(F.max("count")).first()[0] or 0
-        method = "exact" if largest * n_boot <= EXACT_DRAW_LIMIT else "poisson"
     if method == "poisson":
         u = seeded_hash(seed, F.lit("poisson"), "rep", key).cast("double") / float(1 << 32)
         reps = scored.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("rep"))
@@ -398,8 +391,8 @@ def multilabel_metrics(df: DataFrame, truth: str, predicted: str, groups: Sequen
     rows whose sets are equal. One aggregation per group.
     """
     empty = F.array().cast("array<string>")
-    t = F.array_distinct(F.coalesce(F.col(truth), empty))
-    p = F.array_distinct(F.coalesce(F.col(predicted), empty))
+    t = F.array_distinct(F.array_compact(F.coalesce(F.col(truth), empty)))
+    p = F.array_distinct(F.array_compact(F.coalesce(F.col(predicted), empty)))
     both = F.size(F.array_intersect(t, p)).cast("double")
     nt, np_ = F.size(t).cast("double"), F.size(p).cast("double")
     return df.groupBy(*groups).agg(

@@ -183,8 +183,9 @@ def corrected_skew(x: Column) -> tuple[Column, Column]:
     turns it into the sample statistic.
     """
     n = F.count(x)
+    real = n.cast("double")
     g1 = F.skewness(x)
-    adj = F.when((n >= 3) & (F.stddev_pop(x) > 0), F.sqrt(n * (n - 1)) / (n - 2) * g1)
+    adj = F.when((n >= 3) & (F.stddev_pop(x) > 0), F.sqrt(real * (real - 1)) / (real - 2) * g1)
     return n, adj
 
 

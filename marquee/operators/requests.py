@@ -10,6 +10,8 @@ skewed partitions otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,16 +129,20 @@ def substring_matches(names: DataFrame, keys: DataFrame) -> DataFrame:
     return both.groupBy("name").agg(F.min("key").alias("key"))
 
 
-def company_lookup(requests: DataFrame, snapshot: DataFrame, prior: Column, key: str = "request_id") -> DataFrame:
-    """Company return per request: exact matches if any, else substring matches, else the prior."""
+def company_lookup(requests: DataFrame, snapshot: DataFrame, prior: Column, key: str = "request_id",
+                   combine: Callable[[str], Column] = F.avg) -> DataFrame:
+    """Company return per request: exact matches if any, else substring matches, else the prior.
+
+    ``combine`` joins the values of a request's companies.
+    """
     companies = snapshot.where(F.col("kind") == "company").select(F.col("name").alias("key"), "value")
     names = requests.select(key, F.explode(clean_names("production_companies")).alias("name"))
     exact = names.join(companies.withColumnRenamed("key", "name"), "name")
-    exact_mean = exact.groupBy(key).agg(F.avg("value").alias("_exact"))
+    exact_mean = exact.groupBy(key).agg(combine("value").alias("_exact"))
     misses = names.join(exact_mean.select(key), key, "left_anti")
     distinct_misses = misses.select("name").distinct()
     matched = substring_matches(distinct_misses, companies.select("key")).join(companies, "key")
-    sub_mean = misses.join(matched.select("name", "value"), "name").groupBy(key).agg(F.avg("value").alias("_sub"))
+    sub_mean = misses.join(matched.select("name", "value"), "name").groupBy(key).agg(combine("value").alias("_sub"))
     out = requests.select(key).join(exact_mean, key, "left").join(sub_mean, key, "left")
     return out.select(
         key,
@@ -145,6 +151,30 @@ def company_lookup(requests: DataFrame, snapshot: DataFrame, prior: Column, key:
     )
 
 
+LEAD_ACTORS = 3
+
+
+def lead_history(requests: DataFrame, snapshot: DataFrame, prior: Column, key: str = "request_id") -> DataFrame:
+    """(key, actor_hist_roi): mean return of the lead actors; one without earlier films counts as the prior."""
+    leads = requests.select(key, F.explode(F.slice(clean_names("lead_actors"), 1, LEAD_ACTORS)).alias("name"))
+    known = snapshot.where(F.col("kind") == "actor").select("name", "value")
+    return leads.join(known, "name", "left").groupBy(key).agg(F.avg(F.coalesce("value", prior)).alias("actor_hist_roi"))
+
+
+def strongest_company(requests: DataFrame, snapshot: DataFrame, prior: Column, key: str = "request_id") -> DataFrame:
+    """(key, company_hist_roi): the best return among a request's companies; a new company counts as the prior.
+
+    Names are matched in part only where none matches exactly.
+    """
+    known = snapshot.where(F.col("kind") == "company").select("name")
+    names = requests.select(key, F.explode(clean_names("production_companies")).alias("name"))
+    new = names.join(known, "name", "left_anti").select(key).distinct().withColumn("_new", F.lit(True))
+    best = company_lookup(requests, snapshot, prior, key, F.max).join(new, key, "left")
+    value = F.expm1("company_roi")
+    beside_new = F.col("_new") & (F.col("match") == "exact")
+    return best.select(key, F.when(beside_new, F.greatest(value, prior)).otherwise(value).alias("company_hist_roi"))
+
+
 FALLBACK_DENSITY = 0.3
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.kernels import join_groups
+
 REPORT_METRICS = ["cv_f2", "val_f2", "test_f2", "tuned_f2", "improvement"]
 
 
@@ -41,7 +43,7 @@ def max_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[st
     offsets = per_bucket.select(*groups, "_b", F.max("_bm").over(w_b).alias("_om"))
     w_in = Window.partitionBy(*groups, "_b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     inside = tagged.withColumn("_im", F.max(value).over(w_in))
-    joined = inside.join(offsets, [*groups, "_b"], "inner")
+    joined = join_groups(inside, offsets, [*groups, "_b"])
     return joined.withColumn(out, F.greatest("_om", "_im")).drop("_b", "_om", "_im")
 
 
@@ -92,50 +94,44 @@ def run_retention(runs: DataFrame) -> DataFrame:
     return j.select("run_id", reason.alias("reason"))
 
 
-def champion_run(runs: DataFrame) -> DataFrame:
-    """The newest finished run holding the ``champion`` alias (ties by run_id), as one row.
+# Features known only after a film's release: audience response, scenes after
+# the credits, and keywords that viewers add.
+POST_RELEASE_FEATURES = [
+    "popularity", "vote_average", "vote_count", "has_postcredit", "kw_aftercreditsstinger", "kw_duringcreditsstinger",
+    "kw_murder", "kw_dystopia", "kw_rape", "kw_nudity", "kw_violence", "kw_torture", "kw_suicide",
+]
+CURRENT = "current"
 
-    Several runs may claim the alias; the latest claim wins.
-    """
-    claims = runs.where((F.col("alias") == "champion") & (F.col("status") == "FINISHED"))
-    best = claims.agg(F.max_by(F.struct("run_id", "feature_version", "model_type"), F.struct("start_time", "run_id")).alias("_c"))
-    return best.where(F.col("_c").isNotNull()).select(
-        F.col("_c.run_id").alias("champion_run_id"), F.col("_c.feature_version").alias("champion_version"),
-        F.col("_c.model_type").alias("champion_model"))
-
-
-def feature_set_audit(champion: DataFrame, feature_sets: DataFrame, current_version: str, current: DataFrame,
-                      denied: DataFrame, importance: DataFrame) -> DataFrame:
-    """Features added and removed against the champion's feature version, and post-release features in the model.
-
-    ``champion`` is :func:`champion_run`; ``feature_sets`` lists (version,
-    feature) of every recorded feature version; ``current`` and ``denied``
-    list the model's features and the post-release deny list (one column
-    ``feature``); ``importance`` gives each model feature's attribution
-    ``rank``, ``mean_abs``, ``mean_hit`` and ``mean_non_hit``. One row per
-    feature in the model, in the champion's version or on the deny list.
-    ``change`` is 'added', 'removed' or 'kept', or 'unrecorded' when the
-    champion's version has no recorded feature list; ``leak`` marks
-    post-release features that are in the model.
+
+def feature_set_audit(runs: DataFrame, run_features: DataFrame, current: DataFrame) -> DataFrame:
+    """Each test run's features against those of the champion that it met, and its post-release features.
+
+    ``run_features`` has (run_id, feature, mean_abs, mean_hit, mean_non_hit)
+    and ``current`` the same for the model in use, audited after all runs.
+    The champion is the last run promoted before. Rows are the features of
+    either list: 'kept', 'added' or 'removed', or all 'unknown' where there is
+    no champion or it logged no list.
     """
-    claim = champion.first()
-    run_id, version = (claim["champion_run_id"], claim["champion_version"]) if claim else (None, None)
-    recorded = feature_sets.where(F.col("version") == F.lit(version))
-    champion_recorded = version is not None and recorded.limit(1).count() > 0
-    was = recorded.select("feature", F.lit(True).alias("in_champion"))
-    now = current.select("feature", F.lit(True).alias("in_model"))
-    deny = denied.select("feature", F.lit(True).alias("post_release"))
-    names = now.select("feature").unionByName(was.select("feature")).unionByName(deny.select("feature")).distinct()
-    rows = names.join(now, "feature", "left").join(was, "feature", "left").join(deny, "feature", "left").join(importance, "feature", "left")
-    in_model = F.coalesce("in_model", F.lit(False))
-    in_champion = F.coalesce("in_champion", F.lit(False))
-    change = (F.when(F.lit(not champion_recorded), F.when(in_model, "unrecorded"))
-              .when(in_model & ~in_champion, "added").when(~in_model & in_champion, "removed")
-              .when(in_model & in_champion, "kept"))
-    post = F.coalesce("post_release", F.lit(False))
-    return rows.select(
-        "feature", in_model.alias("in_model"), in_champion.alias("in_champion"), change.alias("change"),
-        post.alias("post_release"), (in_model & post).alias("leak"), "rank", "mean_abs", "mean_hit", "mean_non_hit",
-        F.lit(run_id).cast("string").alias("champion_run_id"), F.lit(version).cast("string").alias("champion_version"),
-        F.lit(current_version).alias("current_version"),
-    )
+    history = champion_history(runs).withColumn("_all", F.lit(0)).withColumn(
+        "_promoted", F.when(F.col("decision") == "promoted", F.struct("start_time", "run_id")))
+    met = max_before(history, ["_all"], ["start_time", "run_id"], "_promoted", F.to_date("start_time"), "_champion")
+    latest = history.agg(F.max("_promoted").alias("_last")).select(
+        F.lit(CURRENT).alias("run_id"), F.col("_last.run_id").alias("champion_id"))
+    lists = run_features.dropDuplicates(["run_id", "feature"])
+    audited = met.select("run_id", F.col("_champion.run_id").alias("champion_id")).join(
+        lists.select("run_id").distinct(), "run_id", "left_semi").unionByName(latest)
+    values = ["mean_abs", "mean_hit", "mean_non_hit"]
+    place = Window.partitionBy("run_id").orderBy(F.desc_nulls_last("mean_abs"), "feature")
+    own = lists.select("run_id", "feature", *values).unionByName(
+        current.select(F.lit(CURRENT).alias("run_id"), "feature", *values)).withColumns(
+        {"in_run": F.lit(True), "attribution_rank": F.when(F.col("mean_abs").isNotNull(), F.row_number().over(place))})
+    theirs = lists.select(F.col("run_id").alias("champion_id"), "feature")
+    against = audited.join(theirs, "champion_id").select("run_id", "feature", F.lit(True).alias("in_champion"))
+    both = own.join(against, ["run_id", "feature"], "full").join(audited, "run_id")
+    known = theirs.select("champion_id", F.lit(True).alias("listed")).distinct()
+    change = (F.when(F.col("listed").isNull(), "unknown").when(F.col("in_run") & F.col("in_champion"), "kept")
+              .when(F.col("in_run"), "added").otherwise("removed"))
+    return both.join(known, "champion_id", "left").select(
+        "run_id", "champion_id", "feature", change.alias("change"),
+        F.col("feature").isin(POST_RELEASE_FEATURES).alias("post_release"), F.col("attribution_rank").cast("int"),
+        "mean_hit", "mean_non_hit")

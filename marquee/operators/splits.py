@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import seeded_hash
-from marquee.operators.kernels import hash_bucket, magnitude_bucket, ordered_positions
+from marquee.operators.kernels import hash_bucket, join_groups, magnitude_bucket, ordered_positions
 
 TRAIN_END_YEAR = 2013
 VAL_END_YEAR = 2015
@@ -73,7 +73,7 @@ def class_positions(df: DataFrame, strata: Sequence[str], key: str = "id", seed:
     hashed = df.withColumn("_h", seeded_hash(seed, key))
     pos = ordered_positions(hashed, list(strata), hash_bucket("_h"), ["_h", key], out="_pos")
     sizes = df.groupBy(*strata).agg(F.count("*").alias("_size"))
-    return pos.join(F.broadcast(sizes), list(strata), "inner").drop("_h")
+    return join_groups(pos, sizes, list(strata)).drop("_h")
 
 
 def stratified_split(df: DataFrame, label: str = "hit", key: str = "id", seed: int = 42, test: float = 0.15, val: float = 0.15) -> DataFrame:

@@ -52,7 +52,7 @@ def mann_whitney(df: DataFrame, features: Sequence[str], label: str = "hit") ->
     long = long_values(df, features, [label]).withColumn("_pos", F.col(label).cast("long"))
     ranks = midranks(long, ["feature"], "value", ["_pos"])
     per = ranks.groupBy("feature").agg(
-        F.sum("t").alias("n"), F.sum("_pos").alias("n1"),
+        F.sum("t").cast("double").alias("n"), F.sum("_pos").cast("double").alias("n1"),
         F.sum(F.col("_pos") * F.col("midrank")).alias("r1"),
         F.sum(F.pow("t", 3) - F.col("t")).alias("ties"),
     ).withColumn("n0", F.col("n") - F.col("n1"))

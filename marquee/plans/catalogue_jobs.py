@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import parse_iso_date
 from marquee.functions.flags import has_text, franchise_flag, major_studio_flag
 from marquee.operators import bridges, clean, money
 from marquee.plans import base
@@ -89,10 +90,10 @@ def reference_slice(
     cutoff: int = 2013,
     features: Sequence[str] = ("budget", "runtime", "popularity", "vote_count", "unknown_col"),
 ) -> DataFrame:
-    """Drift baseline: films released up to ``cutoff`` with the requested features that exist."""
-    films = base.catalogue(spark, root)
+    """Drift baseline: films released up to ``cutoff`` with the requested columns of ``movies`` that exist, unchanged."""
+    films = clean.distinct_by_key(read_table(spark, root, "movies"), "id")
     present = [f for f in features if f in films.columns and f != "id"]
-    return films.where(F.year("release_date") <= cutoff).select("id", *present)
+    return films.where(F.year(parse_iso_date("release_date")) <= cutoff).select("id", *present)
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:

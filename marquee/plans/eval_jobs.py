@@ -17,6 +17,7 @@ from marquee.functions.numeric import log1p_col
 from marquee.operators import encode, metrics
 from marquee.plans import base
 from marquee.session import output_path
+from marquee.sources.tables import read_table
 
 
 def scored_films(spark: SparkSession, root: str) -> DataFrame:
@@ -129,3 +130,11 @@ def classification_report(spark: SparkSession, root: str, threshold: float = 0.5
 def split_comparison(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Threshold metrics and areas of the score on train, validation and test films side by side, with gaps."""
     return metrics.split_comparison(scored_films(spark, root), threshold=threshold)
+
+
+def multilabel_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 of the predicted genre sets of each model version, averaged over the catalogue's films."""
+    films = base.catalogue(spark, root).select(F.col("id").alias("movie_id"), F.col("genres").alias("actual"))
+    predicted = read_table(spark, root, "genre_predictions").dropDuplicates(["movie_id", "model_version"])
+    found = metrics.multilabel_metrics(predicted.join(films, "movie_id"), "actual", "genres", ["model_version"])
+    return found.select("model_version", F.col("n").alias("n_films"), "precision", "recall", "f1")

@@ -403,7 +403,7 @@ def _meta_fit(table: DataFrame, cols):
     data = assembler.transform(table).withColumn("_y", F.col("hit").cast("double"))
     n = data.count()
     lr = LogisticRegression(featuresCol="_mf", labelCol="_y", regParam=1.0 / max(n, 1), probabilityCol="_mp", rawPredictionCol="_mr",
-                            predictionCol="_mpred", maxIter=200)
+                            predictionCol="_mpred", maxIter=200, standardization=False)
     return Pipeline(stages=[assembler, lr]).fit(table.withColumn("_y", F.col("hit").cast("double")))
 
 
@@ -511,12 +511,13 @@ def feature_experiments(spark: SparkSession, root: str, min_change: float = SIGN
     t = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("year") - lo) / (hi - lo))
     mean_lin = train.select(F.avg(t + 0.1)).scalar()
     mean_exp = train.select(F.avg(F.exp(3 * t))).scalar()
+    relabelled = frame.withColumn("hit", F.coalesce("hit_roi_2x", F.lit(0))).drop(models.WEIGHT)
     variants = {
         "base": (MODEL_FEATURES, frame),
         "drop_actor_hist_roi": ([f for f in MODEL_FEATURES if f != "actor_hist_roi"], frame),
         "recency_linear": (MODEL_FEATURES, frame.withColumn(models.WEIGHT, F.col(models.WEIGHT) * (t + 0.1) / mean_lin)),
         "recency_exp": (MODEL_FEATURES, frame.withColumn(models.WEIGHT, F.col(models.WEIGHT) * F.exp(3 * t) / mean_exp)),
-        "label_roi_2x": (MODEL_FEATURES, frame.withColumn("hit", F.coalesce("hit_roi_2x", F.lit(0)))),
+        "label_roi_2x": (MODEL_FEATURES, models.with_balanced_weights(relabelled, relabelled.where(F.col("split") == "train"))),
     }
     fitted = models.fit_many({
         name: (lambda f=f, d=d: (models.logistic_estimator(d.where("split = 'train'"), f, 0.1, impute=["runtime"]), d.where("split = 'train'")))
@@ -537,18 +538,6 @@ def feature_experiments(spark: SparkSession, root: str, min_change: float = SIGN
 
 # ---- tree attributions and the feature-set audit ---------------------------
 
-# Features that only exist after a film is released and watched: audience
-# activity, post-credit scenes, and viewer-assigned content keywords. A model
-# that uses any of them leaks the outcome it predicts.
-POST_RELEASE_FEATURES = [
-    "popularity", "vote_average", "vote_count",
-    "has_postcredit", "kw_aftercreditsstinger", "kw_duringcreditsstinger",
-    "kw_murder", "kw_dystopia", "kw_rape", "kw_nudity", "kw_violence", "kw_torture", "kw_suicide",
-]
-# Feature lists of the versions this library has shipped, by version name.
-FEATURE_SETS = {features.FEATURE_VERSION: MODEL_FEATURES}
-
-
 def tree_attribution(spark: SparkSession, root: str, preset: str = "quick") -> DataFrame:
     """Per film and feature: the exact Shapley attribution (log-odds) of the boosted trees, for every usable film.
 
@@ -561,33 +550,10 @@ def tree_attribution(spark: SparkSession, root: str, preset: str = "quick") -> D
     return attribution.attribution_table(spark, model, frame, ["id", "split", "hit"], MODEL_FEATURES)
 
 
-def tree_attribution_summary(table: DataFrame) -> DataFrame:
-    """Per feature over the test films: mean absolute and signed attribution, rank, and mean by true class."""
-    from pyspark.sql import Window
-    test = table.where(F.col("split") == "test")
-    s = test.groupBy("feature").agg(
-        F.avg(F.abs("attribution")).alias("mean_abs"), F.avg("attribution").alias("mean_signed"),
-        F.avg(F.when(F.col("hit") == 1, F.col("attribution"))).alias("mean_hit"),
-        F.avg(F.when(F.col("hit") == 0, F.col("attribution"))).alias("mean_non_hit"))
-    return s.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs"), "feature")).cast("int"))
-
-
-def feature_set_audit(spark: SparkSession, root: str, feature_sets: dict | None = None) -> DataFrame:
-    """Changes of the model's features against the champion run's feature version, and post-release leaks.
-
-    The champion is the newest finished run claiming the alias in the run
-    log. ``feature_sets`` maps version names to feature lists (default: the
-    versions this library shipped); a champion version without a list is
-    reported as 'unrecorded'. Attribution ranks and class means come from
-    the boosted trees' Shapley values over the test films.
-    """
-    registry = FEATURE_SETS if feature_sets is None else feature_sets
-    sets = spark.createDataFrame([(v, f) for v, fs in registry.items() for f in fs], "version string, feature string")
-    champion = runlog.champion_run(read_table(spark, root, "runs"))
-    current = spark.createDataFrame([(f,) for f in MODEL_FEATURES], "feature string")
-    denied = spark.createDataFrame([(f,) for f in POST_RELEASE_FEATURES], "feature string")
-    importance = tree_attribution_summary(tree_attribution(spark, root)).drop("mean_signed")
-    return runlog.feature_set_audit(champion, sets, features.FEATURE_VERSION, current, denied, importance)
+def feature_set_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every logged test run and of the logistic model against the champion that each met."""
+    current = attribution_summary(spark, root).select("feature", "mean_abs", "mean_hit", "mean_non_hit")
+    return runlog.feature_set_audit(read_table(spark, root, "runs"), read_table(spark, root, "run_features"), current)
 
 
 # ---- a multi-class model: revenue tiers -------------------------------------

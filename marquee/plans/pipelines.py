@@ -10,7 +10,7 @@ from marquee.functions.columns import round_half_away
 from marquee.functions.dates import parse_request_date
 from marquee.functions.flags import MODEL_GENRES, US_SPELLINGS, has_text, list_size, major_studio_flag
 from marquee.functions.columns import flag
-from marquee.operators import bridges, clean, encode, models, money, requests
+from marquee.operators import bridges, clean, encode, history, models, money, requests
 from marquee.plans import analysis_jobs, base, features, serving_jobs
 from marquee.plans.features import MODEL_FEATURES
 from marquee.session import output_path
@@ -62,15 +62,23 @@ def clean_catalogue(spark: SparkSession, root: str, top_k: int = 20) -> DataFram
 def serving_lookups(spark: SparkSession, root: str) -> dict:
     """The catalogue-side tables every request lookup reads, built once and checkpointed.
 
-    Entity snapshot and its prior, director career counts, franchise shares
-    by (year, month) and by month, and the yearly price index. A stream
+    Entity snapshot, smoothed towards the same prior as the training
+    features, films per director, franchise shares by (year, month) and by
+    month, and the yearly price index. A stream
     prepares them before it starts, so micro-batches only join against them.
     """
-    snapshot, prior = analysis_jobs.entity_snapshot_table(spark, root)
+    snapshot, film_prior = analysis_jobs.entity_snapshot_table(spark, root)
+    films = base.usable_with_roi(spark, root).select("id", "release_date", "roi_capped").checkpoint()
+    prior = features.lead_prior(features.lead_appearances(spark, root, films))
+    k = float(history.SMOOTH_K)
+    snapshot = snapshot.withColumn("value", F.col("value") + k * (prior - film_prior) / (F.col("n") + k))
+    name = F.lower(F.trim("director"))
+    directed = base.film_roles(spark, root, films.select("id")).where(name != "").groupBy(name.alias("_director")).agg(
+        F.count("*").cast("int").alias("director_film_count"))
     ym, month = serving_jobs.density_tables(spark, root)
     return {
         "snapshot": snapshot.checkpoint(), "prior": prior,
-        "careers": analysis_jobs.career_counts(spark, root).checkpoint(),
+        "directed": directed.checkpoint(),
         "year_month": ym.checkpoint(), "month": month.checkpoint(),
         "index": base.yearly_index(spark, root).checkpoint(),
     }
@@ -79,14 +87,15 @@ def serving_lookups(spark: SparkSession, root: str) -> dict:
 def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, lookups: dict | None = None) -> DataFrame:
     """Validated requests -> the 26 model features, in the training table's scale.
 
-    History features come from all-time catalogue snapshots (smoothed capped
-    ROI per lower-cased name), career counts by exact director name, the
-    yearly price index and monthly franchise shares (``lookups``, from
+    The history features follow the training table's rules, with all films of
+    the catalogue as earlier ones and names matched without regard to case or
+    outer spaces. A request names no cinematographer, so its pair count is 0.
+    The yearly price index and monthly franchise shares complete them (``lookups``, from
     :func:`serving_lookups` when not given). The requests' base columns are
     checkpointed, since four lookups read them.
     """
     lk = lookups if lookups is not None else serving_lookups(spark, root)
-    snapshot, prior, careers, ym, month = lk["snapshot"], lk["prior"], lk["careers"], lk["year_month"], lk["month"]
+    snapshot, prior, directed, ym, month = lk["snapshot"], lk["prior"], lk["directed"], lk["year_month"], lk["month"]
     dated = accepted.withColumn("_date", parse_request_date("release_date")).withColumns(
         {"year": F.year("_date"), "month": F.month("_date")}
     )
@@ -107,23 +116,19 @@ def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, l
         flag(F.array_contains(keywords, "independent film")).alias("kw_independent_film"),
         flag(F.array_contains(keywords, "sequel")).alias("kw_sequel"),
     ).checkpoint()
-    actors = requests.mean_snapshot_value(
-        base_cols.select("request_id", requests.clean_names("lead_actors").alias("_a")), "request_id", F.col("_a"),
-        snapshot.where(F.col("kind") == "actor"), "actor_hist_roi")
-    company = requests.company_lookup(base_cols, snapshot, prior).select(
-        "request_id", F.expm1("company_roi").alias("company_hist_roi"))
+    actors = requests.lead_history(base_cols, snapshot, prior)
+    company = requests.strongest_company(base_cols, snapshot, prior)
     density = requests.franchise_fallback(base_cols, ym, month).select("request_id", F.col("density").alias("monthly_franchise_density"))
-    career = careers.select(F.col("director").alias("_dir"), F.col("credits").alias("director_film_count"),
-                            F.col("distinct_cast").cast("int").alias("director_collab_count"))
     out = (
         base_cols.join(actors, "request_id", "left").join(company, "request_id", "left")
-        .join(density, "request_id", "left").join(career, F.col("director") == F.col("_dir"), "left")
+        .join(density, "request_id", "left").join(directed, F.lower(F.trim("director")) == F.col("_director"), "left")
+        .withColumn("director_collab_count", F.lit(0))
     )
     return out.select(
         "request_id",
         *[
             F.coalesce(F.col(c), prior).alias(c) if c == "actor_hist_roi"
-            else F.coalesce(F.col(c), F.lit(0)).alias(c) if c in ("director_film_count", "director_collab_count")
+            else F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "director_film_count"
             else F.col(c)
             for c in MODEL_FEATURES
         ],

@@ -59,7 +59,12 @@ RUNS = _struct(
     *[(t, _S) for t in RUN_TAGS], *[(m, _D) for m in RUN_METRICS],
 )
 
+RUN_FEATURES = _struct(("run_id", _S), ("feature", _S), ("mean_abs", _D), ("mean_hit", _D), ("mean_non_hit", _D))
+GENRE_PREDICTIONS = _struct(("movie_id", _L), ("model_version", _S), ("scored_at", _TS), ("genres", _LIST))
+
 SCHEMAS: dict[str, T.StructType] = {
+    "run_features": RUN_FEATURES,
+    "genre_predictions": GENRE_PREDICTIONS,
     "movies": MOVIES,
     "credits": CREDITS,
     "price_index_monthly": PRICE_INDEX_MONTHLY,

@@ -1,8 +1,8 @@
 """Streaming ingestion, scoring and drift of scoring requests.
 
-Each stream reads new files, drops exact retries with a watermarked
-deduplication on arrival time, and hands every micro-batch to the same batch
-functions the table jobs use. Outputs are written per batch id with
+Each stream reads new files, drops requests that an earlier micro-batch
+already stored, and hands the rest to the same batch functions the table jobs
+use. However late a file arrives, its requests are kept. Outputs are written per batch id with
 overwrite, so a restart that replays a batch from the checkpoint rewrites it
 instead of appending duplicates.
 """
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import drift, requests
+from marquee.operators.clean import distinct_by_key
 from marquee.plans import pipelines, serving_jobs
 from marquee.session import output_path
 from marquee.sources.tables import SCHEMAS
 
-RETRY_HORIZON = "1 day"
-
 
 def table_glob(root: str, name: str) -> str:
     """A glob matching one table file; the file stream source needs a directory or a pattern."""
@@ -29,9 +28,26 @@ def table_glob(root: str, name: str) -> str:
 
 
 def request_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Scoring requests as a stream with exact retries removed."""
-    stream = spark.readStream.schema(SCHEMAS["score_requests"]).parquet(source)
-    return stream.withWatermark("received_at", RETRY_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
+    """Scoring requests as a stream, retries included."""
+    return spark.readStream.schema(SCHEMAS["score_requests"]).parquet(source)
+
+
+def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The distinct requests of a micro-batch that no earlier one had; their ids are added to the table ``seen``.
+
+    A retry repeats its request's arrival time, so only ids of the batch's own
+    arrival times are compared. A replayed batch ignores what it wrote itself.
+    """
+    spark = batch.sparkSession
+    fresh = distinct_by_key(batch, "request_id")
+    if _exists(spark, seen):
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        before = spark.read.schema("request_id long, received_at timestamp, batch_id long").parquet(seen).where(
+            (F.col("batch_id") < batch_id) & F.col("received_at").between(first, last))
+        fresh = fresh.join(before.select("request_id"), "request_id", "left_anti")
+    fresh = fresh.checkpoint()
+    fresh.select("request_id", "received_at").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+    return fresh
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -49,7 +65,7 @@ def ingest(spark: SparkSession, source: str, out: str) -> tuple[str, str]:
     accepted_dir, quarantine_dir = f"{out}/accepted", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = requests.validate_requests(batch).persist()
+        checked = requests.validate_requests(new_requests(batch, batch_id, f"{out}/_seen")).persist()
         checked.where("accepted").write.mode("overwrite").parquet(f"{accepted_dir}/batch_id={batch_id}")
         checked.where("NOT accepted").write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         checked.unpersist()
@@ -89,7 +105,7 @@ def stream_score(spark: SparkSession, root: str) -> DataFrame:
     out = output_path(spark, "stream_score")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = requests.validate_requests(batch).where("accepted")
+        accepted = requests.validate_requests(new_requests(batch, batch_id, f"{out}/_seen")).where("accepted")
         feats = pipelines.request_feature_table(spark, root, accepted, lookups)
         pipelines.score_records(spark, feats, model_path).write.mode("overwrite").parquet(f"{out}/scores/batch_id={batch_id}")
 
@@ -107,7 +123,7 @@ def stream_drift(spark: SparkSession, root: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        accepted = requests.validate_requests(batch).where("accepted")
+        accepted = requests.validate_requests(new_requests(batch, batch_id, f"{out}/_seen")).where("accepted")
         prod = serving_jobs.drift_production(accepted)
         report = drift.drift_report(baseline, prod, serving_jobs.DRIFT_FEATURES)
         report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
