@@ -24,8 +24,10 @@ ORDER, SYMBOL_BITS = 4, 6
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
-#: A perplexity may leave its language's middle half by so many times the width of that half, or by the margin.
-BAND_WIDTHS, LEAST_MARGIN = 4.0, 0.25
+#: How far a long document's log perplexity may lie outside its language's middle half, in widths of that half,
+#: and at least. Short documents vary more, and few documents tell less: at these numbers the band is 1.4 times as wide.
+BAND_WIDTHS, LEAST_MARGIN = 2.0, 0.02
+SHORT_WORDS, FEW_DOCUMENTS = 200, 100
 CHARS_AT_ONCE = 1 << 22
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -200,8 +202,8 @@ def quality(docs: DataFrame) -> DataFrame:
     A document fails the base rules with fewer than 50 words or when over half
     of its words lie in repeated runs of three; null counts as empty. Others
     are kept if their perplexity lies in the band of their language: around
-    the quartiles of the documents that pass the base rules. Documents without
-    a language share a band.
+    the quartiles of the documents that pass the base rules, and wider for
+    short documents. Documents without a language share a band.
     """
     found = gram_counts(docs).toArrow().sort_by("gram")
     levels = kneser_ney(*(found[c].to_numpy().astype(np.int64) for c in ("gram", "n"))) if len(found) else []
@@ -214,16 +216,15 @@ def _judged(rows: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
-    bands = (
-        rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"))
-        .withColumn("margin", F.greatest(BAND_WIDTHS * (F.get("q", F.lit(1)) - F.get("q", F.lit(0))), F.lit(LEAST_MARGIN)))
-        .select("band_lang", (F.get("q", F.lit(0)) - F.col("margin")).alias("low"), (F.get("q", F.lit(1)) + F.col("margin")).alias("high"))
-    )
-    inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
+    bands = rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"), F.count("*").alias("documents"))
+    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    wider = F.sqrt((1 + F.try_divide(F.lit(SHORT_WORDS), F.col("n_words"))) * (1 + FEW_DOCUMENTS / F.col("documents")))
+    margin = F.greatest(BAND_WIDTHS * (high - low), F.lit(LEAST_MARGIN)) * wider
+    inside = F.col("log_perplexity").between(low - margin, high + margin)
     return (
         rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-        .drop("band_lang")
+        .drop("band_lang", "q", "documents")
     )
 
 
