@@ -25,6 +25,7 @@ PASSAGES, PASSAGE_WORDS = 1500, 60
 LEXICON_WORDS = 2000
 FEATURE_BITS = 18
 LETTERS = 24
+TAGGED_CHARS = 1 << 22
 SEQUENCES, SEQUENCE_WORDS, ROUNDS, RATE, SHRINK = 3000, 40, 60, 0.3, 1e-4
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
@@ -192,7 +193,7 @@ def identify(docs: DataFrame, tagger: Tagger) -> DataFrame:
         names = np.array([*tagger.languages, UNKNOWN], object)
         for batch in batches:
             at = 0
-            for texts in some_at_once(batch["text"]):
+            for texts in some_at_once(batch["text"], TAGGED_CHARS):
                 numbers = Numbers()
                 found = [np.fromiter(map(numbers.__getitem__, WORD.findall(t.lower())), np.int64) for t in texts]
                 lengths = np.array([len(f) for f in found])

@@ -28,7 +28,7 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: and at least. Short documents vary more, and few documents tell less: at these numbers the band is 1.4 times as wide.
 BAND_WIDTHS, LEAST_MARGIN = 2.0, 0.02
 SHORT_WORDS, FEW_DOCUMENTS = 200, 100
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 21
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -61,13 +61,13 @@ def grams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, starts
 
 
-def some_at_once(texts: pa.Array) -> Iterator[list[str]]:
+def some_at_once(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
     """The texts in runs of bounded length, null as empty."""
     run, size = [], 0
     for text in texts:
         run.append(text.as_py() or "")
         size += len(run[-1])
-        if size >= CHARS_AT_ONCE:
+        if size >= chars:
             yield run
             run, size = [], 0
     if run:
