@@ -160,13 +160,13 @@ def fit_boosted(spark: SparkSession, root: str, preset: str = "quick"):
     return frame, est.fit(fit_rows)
 
 
-def train_boosted(spark: SparkSession, root: str, preset: str = "quick") -> DataFrame:
+def train_boosted(spark: SparkSession, root: str, preset: str = "final_b") -> DataFrame:
     """Class-weighted boosted trees: metrics per split; the pipeline is saved.
 
     Positives are weighted by negatives / positives of the training split.
     ``preset`` picks the settings: 'final_a' and 'final_b' are the depth-3
-    pair of the final ensemble (999 and 605 trees); the default 'quick'
-    preset keeps one run to a few dozen boosting rounds.
+    pair of the final ensemble (999 and 605 trees); 'quick' keeps one run to
+    a few dozen boosting rounds.
     """
     frame, model = fit_boosted(spark, root, preset)
     models.save_model(model, output_path(spark, "boosted_model"), features.FEATURE_VERSION, MODEL_FEATURES)
