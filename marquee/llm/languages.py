@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.quality import Numbers, some_at_once
+from marquee.llm.blocks import Numbers, some_at_once
 
 #: At most about so many passages of each language, of so many words each, are learned from.
 PASSAGES, PASSAGE_WORDS = 1500, 60

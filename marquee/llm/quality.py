@@ -1,23 +1,29 @@
-"""Quality rules: counts of words, symbols and repeats, and the perplexity of a character model.
-
-The model is an interpolated modified Kneser-Ney model of four characters.
-Characters are folded to 64 symbols, which keeps letters, accents and
-punctuation apart in most scripts' own texts and bounds the model: at most
-64^4 n-grams, however large the corpus. Spark counts the n-grams of all
-documents; the model is four sorted arrays of n-gram codes with their
-probabilities, sent to every task.
+"""Quality rules: counts of words, symbols and repeats, and the perplexity of an n-gram model.
+
+The model is an interpolated modified Kneser-Ney model whose longest n-grams
+are whole words, so it grows with the corpus. A word that is rare or new is
+spelt: four characters at a time, counted once for each distinct word. Only the
+spelling model is sent to every task; its characters are folded to 64 symbols,
+which bounds it at 64^4 n-grams.
+
+Word counts never meet in one place. Documents are cut into blocks that hold
+each of their words once, sorted by hash. A range of hashes is one share of the
+model; it counts its words over all blocks and answers each block.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.blocks import Numbers, bucketed, packed, unpacked
 from marquee.llm.tables import rows_of, written
 
 ORDER, SYMBOL_BITS = 4, 6
@@ -26,9 +32,11 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: How far a long document's log perplexity may lie outside its language's middle half, in widths of that half,
 #: and at least. Short documents vary more, and few documents tell less: at these numbers the band is 1.4 times as wide.
-BAND_WIDTHS, LEAST_MARGIN = 2.0, 0.02
+BAND_WIDTHS, LEAST_MARGIN = 2.5, 0.2
 SHORT_WORDS, FEW_DOCUMENTS = 200, 100
-CHARS_AT_ONCE = 1 << 21
+BLOCK_CHARS = 1 << 24
+#: Shares of the word counts: at least so many, and more where one would get more words than this.
+LEAST_SHARES, SHARE_WORDS = 64, 1 << 19
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -61,32 +69,6 @@ def grams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, starts
 
 
-def some_at_once(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
-    """The texts in runs of bounded length, null as empty."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size >= chars:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n``: how often each n-gram code occurs in all texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = symbol_table()
-        for batch in batches:
-            for texts in some_at_once(batch["text"]):
-                found, n = np.unique(grams(texts, table)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], ["gram", "n"])
-
-    return docs.select("text").mapInArrow(counted, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
 @dataclass
 class Level:
     """N-grams of one length, sorted by code, and the contexts that they continue."""
@@ -97,6 +79,13 @@ class Level:
     log_backoff: np.ndarray
 
 
+def discounts(seen: list[int]) -> np.ndarray:
+    """What a count of 0, 1, 2, and 3 or more loses, from how many n-grams occur once to four times."""
+    seen = [max(1, n) for n in seen]
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    return np.array([0.0] + [np.clip(n - (n + 1) * y * seen[n] / seen[n - 1], 0.1 * n, 0.9 * n) for n in (1, 2, 3)])
+
+
 def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
     """Levels of length 1 to ``ORDER`` from the counts of the longest n-grams, sorted by code."""
     tables = [(codes, counts)]
@@ -104,10 +93,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
         tables.insert(0, np.unique(tables[0][0] & ((1 << SYMBOL_BITS * length) - 1), return_counts=True))
     levels: list[Level] = []
     for length, (codes, counts) in enumerate(tables, 1):
-        seen = [max(1, int((counts == n).sum())) for n in (1, 2, 3, 4)]
-        y = seen[0] / (seen[0] + 2 * seen[1])
-        discounts = np.array([0.0] + [np.clip(n - (n + 1) * y * seen[n] / seen[n - 1], 0.1 * n, 0.9 * n) for n in (1, 2, 3)])
-        off = discounts[np.minimum(counts, 3)]
+        off = discounts([int((counts == n).sum()) for n in (1, 2, 3, 4)])[np.minimum(counts, 3)]
         contexts, context = np.unique(codes >> SYMBOL_BITS, return_inverse=True)
         total = np.bincount(context, counts)
         backoff = np.bincount(context, off) / total
@@ -137,62 +123,176 @@ def log_probabilities(levels: list[Level], codes: np.ndarray) -> np.ndarray:
     return found
 
 
-class Numbers(dict):
-    """Numbers its keys from 0 as they are first asked for."""
-
-    def __missing__(self, key: object) -> int:
-        self[key] = number = len(self)
-        return number
-
-
-def rule_counts(text: str) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, repeated lines, and words within repeated runs of three."""
+@dataclass
+class Model:
+    """The spelling model, and how much of their counts frequent words lose to it."""
+
+    spelling: list[Level]
+    words: int
+    off: np.ndarray
+    spelt: float
+
+    def log_probabilities(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """The log probability of each word, whose count in the corpus leaves out the occurrence that is scored."""
+        texts = [w.decode() + " " for w in words]
+        codes, starts = grams(texts, symbol_table())
+        spelt = np.add.reduceat(log_probabilities(self.spelling, codes), starts) if texts else np.empty(0)
+        others = counts - 1
+        seen = (others - self.off[np.minimum(others, 3)]) / self.words
+        return np.logaddexp(np.log(np.maximum(seen, 1e-300)), np.log(self.spelt) + spelt)
+
+
+def rule_counts(text: str, numbers: Numbers) -> tuple[list[int], np.ndarray]:
+    """Words, characters in words, symbols, repeated lines, and words within repeated runs of three; and the words' numbers."""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
+    word = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     repeated = 0
     if len(words) > 3:
-        numbers = Numbers()
-        word = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         pair = np.unique(word[:-1] * len(numbers) + word[1:], return_inverse=True)[1]
         _, which, times = np.unique(pair[:-1] * len(numbers) + word[2:], return_inverse=True, return_counts=True)
         twice, within = times[which] > 1, np.zeros(len(words), bool)
         for i in range(3):
             within[i : len(words) - 2 + i] |= twice
         repeated = int(within.sum())
-    return (
+    counts = [
         len(words), len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)), repeated,
+    ]
+    return counts, word
+
+
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """``block, doc_ids, langs, rules, positions, words, times, distinct``: documents as numbers of their block's words.
+
+    ``rules`` has the five counts of each document in turn. ``words`` are in
+    the order of their hashes, and ``times`` says how often each occurs.
+    """
+    kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang")}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made, schema = TaskContext.get().partitionId(), 0, None
+        ids, langs, rules, found, numbers, size = [], [], [], [], Numbers(), 0
+
+        def block() -> pa.RecordBatch:
+            words = list(numbers)
+            order = np.argsort(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), kind="stable")
+            place = np.empty(len(words), np.int64)
+            place[order] = np.arange(len(words))
+            positions = place[np.concatenate(found)]
+            times = np.bincount(positions, minlength=len(words))
+            row = [task << 32 | made, ids, langs, rules, packed(positions), [words[i] for i in order], times, len(words)]
+            return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
+
+        for batch in batches:
+            schema = pa.schema(
+                [("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("langs", pa.list_(batch["lang"].type)),
+                 ("rules", pa.list_(pa.int64())), ("positions", pa.binary()), ("words", pa.list_(pa.binary())),
+                 ("times", pa.list_(pa.int64())), ("distinct", pa.int64())]
+            )
+            for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"]):
+                text = text.as_py() or ""
+                counts, word = rule_counts(text, numbers)
+                ids.append(doc_id.as_py())
+                langs.append(lang.as_py())
+                rules += counts
+                found.append(word)
+                size += len(text)
+                if size >= BLOCK_CHARS:
+                    yield block()
+                    ids, langs, rules, found, numbers, size, made = [], [], [], [], Numbers(), 0, made + 1
+        if ids:
+            yield block()
+
+    return docs.select("doc_id", "lang", "text").mapInArrow(
+        cut, f"block long, doc_ids array<{kinds['doc_id']}>, langs array<{kinds['lang']}>, rules array<long>, "
+        "positions binary, words array<binary>, times array<long>, distinct long",
     )
 
 
-def scored(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """``doc_id, lang``, the counts of the rules, and ``log_perplexity`` per character (null without words)."""
-    model = docs.sparkSession.sparkContext.broadcast(levels)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+def word_counts(blocks: DataFrame) -> DataFrame:
+    """``block, share, counts``: how often each word of a block occurs in all blocks, share by share.
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = symbol_table()
+    One more row per share, without a block, sums it up: ``spread`` has how
+    many words occur once, twice, three and four times and more often, and
+    all occurrences; ``grams`` and ``times`` count the n-grams that spell its words.
+    """
+    shares = max(LEAST_SHARES, (blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARE_WORDS)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for texts in some_at_once(batch["text"]):
-                codes, starts = grams(texts, table)
-                sums = np.concatenate([[0.0], np.cumsum(log_probabilities(model.value, codes))])
-                ends = np.append(starts[1:], len(codes))
-                per_char = -(sums[ends] - sums[starts]) / np.maximum(1, ends - starts)
-                counts = np.array([rule_counts(t) for t in texts], np.int64)
+            for block, words, times in zip(batch["block"], batch["words"], batch["times"]):
+                words, times = words.values, times.values
+                share = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) * shares >> 32
+                used, starts = np.unique(share, return_index=True)
+                offsets = pa.array(np.append(starts, len(words)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch[c].slice(at, len(texts)) for c in ("doc_id", "lang")),
-                        *(pa.array(c) for c in counts.T), pa.array(per_char, mask=counts[:, 0] == 0),
-                    ],
-                    ["doc_id", "lang", *names, "log_perplexity"],
+                    [pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
+                     pa.ListArray.from_arrays(offsets, words), pa.ListArray.from_arrays(offsets, times)],
+                    ["share", "block", "words", "times"],
                 )
-                at += len(texts)
 
+    def counted(asked: pa.Table) -> pa.Table:
+        lists = asked["words"].combine_chunks()
+        words = lists.flatten().dictionary_encode()
+        which = words.indices.to_numpy()
+        totals = np.bincount(which, asked["times"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+        offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        answers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(totals[which]))
+        codes, times = np.unique(grams([w.decode() + " " for w in words.dictionary.to_pylist()], symbol_table())[0], return_counts=True)
+        spread = [*np.bincount(np.minimum(totals, 5), minlength=6)[1:], totals.sum()]
+        n, share = len(asked), asked["share"][0].as_py()
+        columns = {
+            "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "share": pa.array([share] * (n + 1), pa.int32()),
+            "counts": pa.concat_arrays([answers, pa.nulls(1, answers.type)]), "spread": pa.array([None] * n + [spread], pa.list_(pa.int64())),
+            "grams": pa.array([None] * n + [codes.astype(np.int32)], pa.list_(pa.int32())), "times": pa.array([None] * n + [times], pa.list_(pa.int64())),
+        }
+        return pa.table(columns)
+
+    asked = blocks.select("block", "words", "times").mapInArrow(dealt, "share int, block long, words array<binary>, times array<long>")
+    return asked.groupBy("share").applyInArrow(
+        counted, "block long, share int, counts array<long>, spread array<long>, grams array<int>, times array<long>"
+    )
+
+
+def fitted(counts: DataFrame) -> Model:
+    """The model from the rows of ``word_counts`` that sum up the shares."""
+    shares = counts.filter("block is null")
+    spread = [int(n or 0) for n in shares.agg(*(F.sum(F.get("spread", F.lit(i))) for i in range(6))).first()]
+    spelt = shares.select(F.explode(F.arrays_zip("grams", "times")).alias("g")).groupBy(F.col("g.grams").alias("gram"))
+    found = spelt.agg(F.sum("g.times").alias("n")).toArrow().sort_by("gram")
+    levels = kneser_ney(*(found[c].to_numpy().astype(np.int64) for c in ("gram", "n"))) if len(found) else []
+    off = discounts(spread[:4])
+    lost = off[1] * spread[0] + off[2] * spread[1] + off[3] * sum(spread[2:5])
+    return Model(levels, max(1, spread[5]), off, lost / max(1, spread[5]))
+
+
+def scored(docs: DataFrame) -> DataFrame:
+    """``doc_id, lang``, the counts of the rules, and ``log_perplexity`` per word (null without words)."""
+    blocks = bucketed(word_blocks(docs), "block", "quality_blocks")
+    counts = written(word_counts(blocks), "word_counts")
+    model = docs.sparkSession.sparkContext.broadcast(fitted(counts))
     kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang")}
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        measured, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, {RULES}, log_perplexity double"
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def measured(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        words = documents["words"].combine_chunks().flatten().to_pylist()
+        shares = answers.sort_by("share")["counts"].combine_chunks().flatten().to_numpy()
+        rules = documents["rules"].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
+        n = rules[:, 0]
+        score = model.value.log_probabilities(words, shares)[unpacked(documents["positions"][0].as_py(), int(n.sum()))]
+        ends, sums = np.cumsum(n), np.append(0.0, np.cumsum(score))
+        per_word = (sums[ends - n] - sums[ends]) / np.maximum(1, n)
+        return pa.table(
+            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "langs")), *map(pa.array, rules.T), pa.array(per_word, mask=n == 0)],
+            ["doc_id", "lang", *names, "log_perplexity"],
+        )
+
+    answers = counts.filter("block is not null").select("block", "share", "counts")
+    return (
+        blocks.select("block", "doc_ids", "langs", "rules", "positions", "words").groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(measured, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, {RULES}, log_perplexity double")
     )
 
 
@@ -205,11 +305,7 @@ def quality(docs: DataFrame) -> DataFrame:
     the quartiles of the documents that pass the base rules, and wider for
     short documents. Documents without a language share a band.
     """
-    found = gram_counts(docs).toArrow().sort_by("gram")
-    levels = kneser_ney(*(found[c].to_numpy().astype(np.int64) for c in ("gram", "n"))) if len(found) else []
-    if not levels:
-        return _judged(docs.sparkSession.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, {RULES}, log_perplexity double"))
-    return _judged(written(scored(docs, levels), "quality"))
+    return _judged(written(scored(docs), "quality"))
 
 
 def _judged(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from marquee.llm.quality import Numbers
+from marquee.llm.blocks import Numbers, bucketed, packed, unpacked
 
 #: How a byte-level tokenizer cuts text into words, given its letters and numbers.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"""
@@ -70,16 +69,6 @@ class Splitter:
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Small whole numbers, byte by byte of equal weight, compressed."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True) if n else b"", np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-
-
 def _blocks(docs: DataFrame, splitter: Splitter) -> DataFrame:
     """``block, doc_ids, lengths, positions, words``: documents as numbers of their block's words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -173,14 +162,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     steps agree on them when a task runs again, and ids come to them without a
     shuffle of the documents.
     """
-    spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    name = f"token_blocks_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _blocks(docs, Splitter.of(tokenizer)).write.option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(name)
-    blocks = spark.table(name)
+    blocks = bucketed(_blocks(docs, Splitter.of(tokenizer)), "block", "token_blocks")
 
     def put_back(documents: pa.Table, words: pa.Table) -> pa.Table:
         parts = [
