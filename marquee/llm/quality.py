@@ -223,24 +223,30 @@ def word_counts(blocks: DataFrame) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words, times in zip(batch["block"], batch["words"], batch["times"]):
-                words, times = words.values, times.values
-                share = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) * shares >> 32
+                words, times = words.values.to_pylist(), times.values.to_numpy()
+                share = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shares >> 32
                 used, starts = np.unique(share, return_index=True)
-                offsets = pa.array(np.append(starts, len(words)), pa.int32())
+                spans = [slice(*span) for span in zip(starts, np.append(starts[1:], len(words)))]
+                joined = [b" ".join(words[span]) for span in spans]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
-                     pa.ListArray.from_arrays(offsets, words), pa.ListArray.from_arrays(offsets, times)],
-                    ["share", "block", "words", "times"],
+                     pa.array([span.stop - span.start for span in spans], pa.int32()), pa.array(map(len, joined), pa.int64()),
+                     pa.array([pa.compress(j, "zstd", asbytes=True) for j in joined], pa.binary()),
+                     pa.array([packed(times[span]) for span in spans], pa.binary())],
+                    ["share", "block", "n", "size", "words", "times"],
                 )
 
     def counted(asked: pa.Table) -> pa.Table:
-        lists = asked["words"].combine_chunks()
-        words = lists.flatten().dictionary_encode()
-        which = words.indices.to_numpy()
-        totals = np.bincount(which, asked["times"].combine_chunks().flatten().to_numpy()).astype(np.int64)
-        offsets = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        numbers, which, each = Numbers(), [], []
+        for row in asked.select(["n", "size", "words", "times"]).to_pylist():
+            words = pa.decompress(row["words"], row["size"], "zstd", asbytes=True).split(b" ")
+            which.append(np.fromiter(map(numbers.__getitem__, words), np.int64, row["n"]))
+            each.append(unpacked(row["times"], row["n"]))
+        which = np.concatenate(which)
+        totals = np.bincount(which, np.concatenate(each)).astype(np.int64)
+        offsets = np.append(0, np.cumsum(asked["n"].to_numpy()))
         answers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(totals[which]))
-        codes, times = np.unique(grams([w.decode() + " " for w in words.dictionary.to_pylist()], symbol_table())[0], return_counts=True)
+        codes, times = np.unique(grams([w.decode() + " " for w in numbers], symbol_table())[0], return_counts=True)
         spread = [*np.bincount(np.minimum(totals, 5), minlength=6)[1:], totals.sum()]
         n, share = len(asked), asked["share"][0].as_py()
         columns = {
@@ -250,7 +256,7 @@ def word_counts(blocks: DataFrame) -> DataFrame:
         }
         return pa.table(columns)
 
-    asked = blocks.select("block", "words", "times").mapInArrow(dealt, "share int, block long, words array<binary>, times array<long>")
+    asked = blocks.select("block", "words", "times").mapInArrow(dealt, "share int, block long, n int, size long, words binary, times binary")
     return asked.groupBy("share").applyInArrow(
         counted, "block long, share int, counts array<long>, spread array<long>, grams array<int>, times array<long>"
     )
