@@ -101,3 +101,30 @@ def prefix_sums(
     return joined.withColumns({f"cum_{c}": F.col(f"_o_{c}") + F.col(f"_r_{c}") for c in sum_cols}).drop(
         "_ord", "_bucket", *[f"_r_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols]
     )
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float], out: str = "quantiles") -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per group, as one array; nulls don't count.
+
+    Values are counted and ranked by their running totals, so no task holds
+    all values of a group. Without groups there is one row, null if there is no value.
+    """
+    groups = list(group_cols)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    ranked = prefix_sums(counts, groups, "_v", ["_n"])
+    if groups:
+        ranked = join_groups(ranked, counts.groupBy(*groups).agg(F.sum("_n").alias("_total")), groups)
+    else:
+        ranked = ranked.withColumn("_total", counts.select(F.sum("_n")).scalar())
+    places = {f"_p{i}": F.lit(float(p)) * (F.col("_total") - 1) for i, p in enumerate(probs)}
+    picked = ranked.withColumns(places).groupBy(*groups).agg(
+        *[F.max(p).alias(p) for p in places],
+        *[F.min(F.when(F.col("cum__n") > F.floor(p), F.col("_v"))).alias(f"{p}_lo") for p in places],
+        *[F.min(F.when(F.col("cum__n") > F.ceil(p), F.col("_v"))).alias(f"{p}_hi") for p in places],
+    )
+
+    def between(p: str) -> Column:
+        lo, hi, part = F.col(f"{p}_lo"), F.col(f"{p}_hi"), F.col(p) - F.floor(p)
+        return F.when(lo == hi, lo).otherwise((1 - part) * lo + part * hi)
+
+    return picked.select(*groups, F.array(*map(between, places)).alias(out))
