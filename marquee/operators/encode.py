@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import flag
+from marquee.operators.kernels import exact_quantiles
 
 
 def slug(label: str, prefix: str) -> str:
@@ -64,9 +65,8 @@ def topk_long(df: DataFrame, key: str, list_col: str, vocabulary: Sequence[tuple
 
 
 def quantile_bounds(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, Column]:
-    """Interpolated quantiles of each column as scalar subqueries (one aggregation)."""
-    agg = df.agg(*[F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c) for c in cols])
-    return {c: agg.select(c).scalar() for c in cols}
+    """Interpolated quantiles of each column as scalar subqueries."""
+    return {c: exact_quantiles(df, [], c, probs).scalar() for c in cols}
 
 
 def winsorize_report(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +112,7 @@ def quartile_column(df: DataFrame, col: str, out: str = "quartile") -> DataFrame
 
 def median_impute(df: DataFrame, col: str, fit_mask: Column, out: str) -> DataFrame:
     """Fills nulls with the median of the rows selected by ``fit_mask`` only."""
-    m = df.where(fit_mask).select(F.median(col)).scalar()
+    m = exact_quantiles(df.where(fit_mask), [], col, [0.5]).scalar()[0]
     return df.withColumn(out, F.coalesce(F.col(col), m))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import as_col, flag, safe_div
 from marquee.functions.numeric import BUDGET_BAND_EDGES_MILLIONS, log1p_col, right_closed_bin
+from marquee.operators.kernels import exact_quantiles
 
 BASE_YEAR = 2010
 # Index value of the base year used when the index table lacks that year.
@@ -72,7 +73,7 @@ def roi(revenue="revenue", budget="budget") -> Column:
 
 def cap_at_quantile(df: DataFrame, col: str, q: float = 0.99, out: str | None = None) -> DataFrame:
     """Caps ``col`` at its interpolated ``q`` quantile over the frame (nulls stay null)."""
-    cap = df.select(F.percentile(F.col(col), F.lit(q))).scalar()
+    cap = exact_quantiles(df, [], col, [q]).scalar()[0]
     x = F.col(col)
     return df.withColumn(out or f"{col}_capped", F.when(x > cap, cap).otherwise(x))
 
