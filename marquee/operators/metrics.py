@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -281,6 +283,28 @@ def _bootstrap_intervals(scored: DataFrame, rows: DataFrame, label: str, score:
     )
 
 
+def resampled_f2(n_boot: int = 1000, alpha: float = 0.05, seed: int = 42) -> Column:
+    """Percentile interval ``[low, high]`` of F2 from the counts ``tp, fp, fn, tn``, each class resampled at its own size.
+
+    At a fixed threshold, a resampled class is right or wrong a binomial number
+    of times, so the counts are all that is needed, however many rows they stand for.
+    """
+
+    @F.pandas_udf("array<double>")
+    def interval(tp: pd.Series, fp: pd.Series, fn: pd.Series, tn: pd.Series) -> pd.Series:
+        found = []
+        for counts in zip(tp, fp, fn, tn):
+            hit, false, missed, right = map(int, counts)
+            rng = np.random.default_rng([seed, *counts])
+            hits = rng.binomial(hit + missed, hit / max(1, hit + missed), n_boot)
+            falses = rng.binomial(false + right, false / max(1, false + right), n_boot)
+            f2 = 5 * hits / np.maximum(1, hits + 4 * (hit + missed) + falses)
+            found.append(np.percentile(f2, [100 * alpha / 2, 100 - 100 * alpha / 2]).tolist())
+        return pd.Series(found)
+
+    return interval("tp", "fp", "fn", "tn")
+
+
 def classification_report(scored: DataFrame, label: str = "hit", score: str = "score", threshold: float = 0.5,
                           groups: Sequence[str] = ()) -> DataFrame:
     """Per group: one row per class (0, 1) with its confusion-matrix row, precision, recall, F1 and support,

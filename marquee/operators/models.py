@@ -98,13 +98,15 @@ def with_positive_weight(df: DataFrame, train: DataFrame, label: str = LABEL, ou
 
 
 def logistic_estimator(train: DataFrame, features: Sequence[str], c: float = 0.1, impute: Sequence[str] = (),
-                       weight: str = WEIGHT, scale: bool = True) -> Pipeline:
+                       weight: str = WEIGHT, scale: bool = True, state: Mapping | None = None) -> Pipeline:
     """L2 logistic regression minimising C * sum w logloss + 1/2 |beta|^2 (intercept free).
 
+    ``state`` is preprocessing already fitted on ``train``, for these features or more.
+
     MLlib averages the weighted loss, so the objective above corresponds to
     ``regParam = 1 / (C * sum w)`` without MLlib's own standardisation.
     """
-    state = fit_preprocessing(train, features, impute, scale)
+    state = state or fit_preprocessing(train, features, impute, scale)
     sum_w = train.select(F.sum(weight)).first()[0] if weight in train.columns else train.count()
     lr = LogisticRegression(
         featuresCol="_features", labelCol=LABEL, weightCol=weight if weight in train.columns else None,

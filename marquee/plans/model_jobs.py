@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import attribution, metrics, models, runlog, splits, stats
+from marquee.operators import attribution, ensembles, metrics, models, runlog, splits, stats
 from marquee.plans import analysis_jobs, features
 from marquee.session import output_path
 from marquee.sources.tables import read_table
@@ -288,18 +288,9 @@ def after_recovery(best: tuple, recovery: list, limit: float = OVERFIT_GAP) -> t
     return top if abs(top[6]) <= limit and top[7] > best[7] else best
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, max_gap: float = 0.10, seed: int = 42) -> DataFrame:
-    """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
-
-    Returns every trial with its objective and ``stage`` ('search' or
-    'recovery'). A model whose best search trial overfits (gap above 0.20)
-    is re-tuned in a narrower space; the best recovery trial replaces the
-    model's best only if its gap is within 0.20 and its objective is higher.
-    Per model the best trial is marked, overfitting trials are flagged, and
-    the overall winner among the non-overfitting bests is marked.
-    """
-    frame = model_frame(spark, root)
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
+def search_models(train: DataFrame, n_trials: int, k: int, max_gap: float = 0.10, seed: int = 42) -> tuple[list, dict]:
+    """All trials of a seeded random search by cross-validation on ``train``, and each model's best one, re-tuned if it overfits."""
+    train = splits.kfold_assign(train, "hit", "id", k).checkpoint()
     rng = random.Random(seed)
 
     def run(stage, trials):
@@ -323,6 +314,21 @@ def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, m
     rows += recovery
     for m in overfit:
         best[m] = after_recovery(best[m], [x for x in recovery if x[0] == m])
+    return rows, best
+
+
+def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, max_gap: float = 0.10, seed: int = 42) -> DataFrame:
+    """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
+
+    Returns every trial with its objective and ``stage`` ('search' or
+    'recovery'). A model whose best search trial overfits (gap above 0.20)
+    is re-tuned in a narrower space; the best recovery trial replaces the
+    model's best only if its gap is within 0.20 and its objective is higher.
+    Per model the best trial is marked, overfitting trials are flagged, and
+    the overall winner among the non-overfitting bests is marked.
+    """
+    frame = model_frame(spark, root)
+    rows, best = search_models(frame.where(F.col("split") == "train"), n_trials, k, max_gap, seed)
     chosen = {(x[0], x[1], x[2]) for x in best.values() if x is not None}
     df = spark.createDataFrame(
         [(*x, (x[0], x[1], x[2]) in chosen) for x in rows],
@@ -385,67 +391,47 @@ def walk_forward_cv(spark: SparkSession, root: str, pivot_year: int = 2010) -> D
 
 # ---- ensembles and comparisons ----------------------------------------------
 
-def _fit_bases(frame: DataFrame, mask):
-    rows = frame.where(mask)
-    return models.fit_many({m: (lambda m=m: (candidate(m, rows), rows)) for m in CANDIDATES})
-
+def fit_bases(rows: DataFrame, params: dict | None = None) -> dict:
+    """Every candidate fitted on ``rows``, with ``params`` by model name."""
+    params = params or {}
+    return models.fit_many({m: (lambda m=m: (candidate(m, rows, params.get(m)), rows)) for m in CANDIDATES})
 
-def _scores_by_model(fitted: dict, df: DataFrame) -> DataFrame:
-    """(id, hit, split, score_<model>...) for every fitted base model."""
-    out = df.select("id", "hit", "split")
-    for m, model in fitted.items():
-        out = out.join(models.score(model, df).select("id", F.col("score").alias(f"score_{m}")), "id")
-    return out
 
+def stacked(train: DataFrame, bases: dict, k: int = 5, params: dict | None = None) -> ensembles.Ensemble:
+    """``bases``, fitted on all of ``train``, under a meta-model that learned from out-of-fold scores of models like them."""
+    params = params or {}
+    folds = splits.kfold_assign(train, "hit", "id", k).checkpoint()
+    held_out = fold_scores(folds, "fold", k, CANDIDATES, params.get).where("part = 'val'")
+    table = held_out.groupBy("id", "hit").pivot("model", CANDIDATES).agg(F.first("score"))
+    table = table.withColumnsRenamed({m: ensembles.score_column(m) for m in CANDIDATES}).checkpoint()
+    return ensembles.Ensemble(bases, meta=ensembles.fit_meta(table, CANDIDATES))
 
-def _meta_fit(table: DataFrame, cols):
-    assembler = VectorAssembler(inputCols=list(cols), outputCol="_mf")
-    data = assembler.transform(table).withColumn("_y", F.col("hit").cast("double"))
-    n = data.count()
-    lr = LogisticRegression(featuresCol="_mf", labelCol="_y", regParam=1.0 / max(n, 1), probabilityCol="_mp", rawPredictionCol="_mr",
-                            predictionCol="_mpred", maxIter=200, standardization=False)
-    return Pipeline(stages=[assembler, lr]).fit(table.withColumn("_y", F.col("hit").cast("double")))
 
-
-def _meta_score(model, table: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-    return model.transform(table).withColumn("score", vector_to_array("_mp")[1]).select("id", "hit", "split", "score")
+def blended(train: DataFrame, params: dict | None = None) -> ensembles.Ensemble:
+    """Candidates fitted on a stratified 80% of ``train``, under a meta-model that learned from their scores of the rest."""
+    parts = splits.stratified_split(train.drop("split"), test=0.2, val=0.0).checkpoint()
+    bases = fit_bases(parts.where("split = 'train'"), params)
+    table = ensembles.base_scores(bases, parts.where("split = 'test'")).checkpoint()
+    return ensembles.Ensemble(bases, meta=ensembles.fit_meta(table, CANDIDATES))
 
 
 def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> tuple[DataFrame, list]:
     """Scores of every film by each base model, a validation-F2-weighted soft vote of the top ``top``, stacking
     and blending, as one long table ``(id, hit, split, score, ensemble)``; also the vote's members."""
     frame = model_frame(spark, root)
-    bases = _fit_bases(frame, F.col("split") == "train")
-    table = _scores_by_model(bases, frame).checkpoint()
-    val_f2 = {r["model"]: r["f2"] for r in metrics.binary_metrics(
-        table.where("split = 'val'").unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score")
-        .withColumn("model", F.regexp_replace("model", "^score_", "")), groups=["model"]).collect()}
+    train = frame.where(F.col("split") == "train")
+    bases = fit_bases(train)
+    columns = [ensembles.score_column(m) for m in CANDIDATES]
+    table = ensembles.base_scores(bases, frame).select("id", "hit", "split", *columns).checkpoint()
+    long = table.unpivot(["id", "hit", "split"], columns, "ensemble", "score").withColumn(
+        "ensemble", F.regexp_replace("ensemble", "^score_", ""))
+    val_f2 = {r["ensemble"]: r["f2"] for r in metrics.binary_metrics(long.where("split = 'val'"), groups=["ensemble"]).collect()}
     chosen = sorted(val_f2, key=lambda m: (-val_f2[m], m))[:top]
-    weights = {m: val_f2[m] for m in chosen}
-    total = sum(weights.values()) or 1.0
-    vote = table.select("id", "hit", "split", (sum(F.col(f"score_{m}") * w for m, w in weights.items()) / total).alias("score"))
-    # stacking: out-of-fold scores of the bases train the meta-model; the bases refit on all rows score the rest
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
-    oof = fold_scores(train, "fold", k, CANDIDATES).where("part = 'val'").groupBy("id", "hit").pivot("model", CANDIDATES).agg(F.first("score"))
-    oof = oof.select("id", "hit", F.lit("train").alias("split"), *[F.col(m).alias(f"score_{m}") for m in CANDIDATES])
-    meta = _meta_fit(oof, [f"score_{m}" for m in CANDIDATES])
-    stacked = _meta_score(meta, table)
-    # blending: bases on a stratified 80 %, meta-model on their scores of the other 20 %
-    parts = splits.stratified_split(frame.where(F.col("split") == "train").select("id", "hit"), test=0.2, val=0.0).select(
-        "id", F.col("split").alias("_blend"))
-    tagged = frame.join(parts, "id", "left")
-    blend_bases = _fit_bases(tagged, F.col("_blend") == "train")
-    blend_table = _scores_by_model(blend_bases, tagged.drop("_blend")).join(parts, "id", "left")
-    blend_meta = _meta_fit(blend_table.where(F.col("_blend") == "test"), [f"score_{m}" for m in CANDIDATES])
-    blended = _meta_score(blend_meta, blend_table)
-    singles = [table.select("id", "hit", "split", F.col(f"score_{m}").alias("score")).withColumn("ensemble", F.lit(m)) for m in CANDIDATES]
-    combos = [vote.withColumn("ensemble", F.lit("soft_vote")), stacked.withColumn("ensemble", F.lit("stacking")),
-              blended.withColumn("ensemble", F.lit("blending"))]
-    allrows = singles[0]
-    for p in singles[1:] + combos:
-        allrows = allrows.unionByName(p)
-    return allrows, chosen
+    vote = ensembles.Ensemble(bases, {m: val_f2[m] for m in chosen} or {m: 1.0 for m in CANDIDATES})
+    joined = {"soft_vote": vote.join(table), "stacking": stacked(train, bases, k).join(table), "blending": blended(train).score(frame)}
+    for name, scored in joined.items():
+        long = long.unionByName(scored.select("id", "hit", "split", F.lit(name).alias("ensemble"), "score"))
+    return long, chosen
 
 
 def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> DataFrame:
@@ -480,8 +466,7 @@ def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int
 def error_jaccard(spark: SparkSession, root: str, threshold: float = 0.60) -> DataFrame:
     """Overlap (intersection over union) of misclassified test films between the best model and each other model."""
     frame = model_frame(spark, root)
-    bases = _fit_bases(frame, F.col("split") == "train")
-    table = _scores_by_model(bases, frame)
+    table = ensembles.base_scores(fit_bases(frame.where(F.col("split") == "train")), frame)
     long = table.unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score").withColumn(
         "model", F.regexp_replace("model", "^score_", ""))
     val = metrics.binary_metrics(long.where("split = 'val'"), groups=["model"])
