@@ -61,5 +61,5 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one for each text and ``doc_id``, with all their columns."""
-    kept = duplicate_groups(docs).filter("kept").select("doc_id")
-    return rows_of(docs, kept).dropDuplicates(["doc_id"])
+    kept = duplicate_groups(docs).filter("kept").select("doc_id", "digest")
+    return rows_of(docs, kept, sha256(one_space(F.col("text"))), once=True)

@@ -33,18 +33,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
-    return mixing.mixed(table(spark, folder, "documents"))
+    return mixing.mixed(table(spark, folder, "documents")).drop("text_hash")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, perplexity and verdict of the quality rules for every document."""
-    return quality.quality(table(spark, folder, "documents"))
+    return quality.quality(table(spark, folder, "documents")).drop("text_hash")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     groups = near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import numbered, written
+from marquee.llm.tables import numbered, text_hash, written
 
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -74,7 +74,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, size, source, target, taken``.
+    """One row per row of ``docs``: ``doc_id, size, source, target, taken, text_hash``.
 
     ``size`` is the number of words, 0 for null. Sources are sorted by code
     point, a null source last, and take the weights in turn; together their
@@ -86,7 +86,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int
     """
     spark = docs.sparkSession
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = written(docs.select("doc_id", "source", words.alias("size")), "mix_sizes")
+    rows = written(docs.select("doc_id", "source", words.alias("size"), text_hash().alias("text_hash")), "mix_sizes")
     totals = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(totals, key=lambda name: (name is None, name))
     wanted = targets([totals[n] for n in names], [weights[i % len(weights)] for i in range(len(names))], most_repeats)
@@ -106,8 +106,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int
     chosen = lengths.groupBy("number").applyInPandas(fitted, "number int, size long, chosen long")
     extra = F.when(F.col("turn") < F.col("chosen"), 1).otherwise(0)
     return (
-        numbered(rows, ["number", "size"], F.col("doc_id"), "turn").join(chosen, ["number", "size"])
-        .select("doc_id", "size", "source", "target", (F.col("size") * (F.col("repeats") + extra)).alias("taken"))
+        numbered(rows, ["number", "size"], F.struct("doc_id", "text_hash"), "turn").join(chosen, ["number", "size"])
+        .select("doc_id", "size", "source", "target", (F.col("size") * (F.col("repeats") + extra)).alias("taken"), "text_hash")
     )
 
 
@@ -115,8 +115,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: i
     """The rows of ``docs`` as often as the mix takes them; documents without words are left out."""
     copies = (
         mixed(docs, weights, most_repeats).filter("taken > 0")
-        .groupBy(F.col("doc_id").alias("id")).agg(F.max(F.expr("taken div size")).cast("int").alias("copies"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.max(F.expr("taken div size")).cast("int").alias("copies"))
     )
     row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return joined.select(row, F.explode(F.sequence(F.lit(1), copies["copies"]))).select("row.*")
+    rows = docs.select(row, docs["doc_id"].alias("_id"), text_hash().alias("_hash"))
+    joined = rows.join(copies, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import components, rows_of, written
+from marquee.llm.tables import components, rows_of, text_hash, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -49,15 +49,18 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` of every row; the 64 bits are held in a signed long."""
+    """``doc_id, fingerprint, text_hash`` of every row; the 64 bits are held in a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(found.view(np.int64)), batch["text_hash"]], ["doc_id", "fingerprint", "text_hash"]
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(hashed, f"doc_id {kind}, fingerprint long")
+    rows = docs.select("doc_id", F.col("text").cast("string"), text_hash().alias("text_hash"))
+    return rows.mapInArrow(hashed, f"doc_id {kind}, fingerprint long, text_hash long")
 
 
 @cache
@@ -152,9 +155,10 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, fingerprint, component_id``.
+    """One row per row of ``docs``: ``doc_id, fingerprint, component_id, component, text_hash``.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach. Null texts
+    ``component_id`` is the smallest ``doc_id`` that links reach, null if all
+    are; ``component``, a fingerprint, tells such groups apart. Null texts
     count as empty; empty texts share the fingerprint zero and so one group.
     """
     prints = written(fingerprints(docs, shingle_words), "fingerprints")
@@ -165,12 +169,12 @@ def near_duplicate_groups(
     )
     joined = written(joined, "fingerprint_groups")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = joined.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_print = joined.join(smallest, "component").select("fingerprint", "component_id", "component")
+    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, the one with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return rows_of(docs, first).dropDuplicates(["doc_id"])
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    return rows_of(docs, first.select("doc_id", "text_hash"), once=True)

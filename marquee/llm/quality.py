@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.blocks import Numbers, bucketed, packed, unpacked
 from marquee.llm.tables import rows_of, written
+from marquee.llm.tables import text_hash as hash_of_text
 
 ORDER, SYMBOL_BITS = 4, 6
 SYMBOLS = "#*$%&|<>"
@@ -164,7 +165,7 @@ def rule_counts(text: str, numbers: Numbers) -> tuple[list[int], np.ndarray]:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_ids, langs, rules, positions, words, times, distinct``: documents as numbers of their block's words.
+    """``block, doc_ids, hashes, langs, rules, positions, words, times, distinct``: documents as numbers of their block's words.
 
     ``rules`` has the five counts of each document in turn. ``words`` are in
     the order of their hashes, and ``times`` says how often each occurs.
@@ -173,7 +174,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, schema = TaskContext.get().partitionId(), 0, None
-        ids, langs, rules, found, numbers, size = [], [], [], [], Numbers(), 0
+        ids, hashes, langs, rules, found, numbers, size = [], [], [], [], [], Numbers(), 0
 
         def block() -> pa.RecordBatch:
             words = list(numbers)
@@ -182,31 +183,32 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             place[order] = np.arange(len(words))
             positions = place[np.concatenate(found)]
             times = np.bincount(positions, minlength=len(words))
-            row = [task << 32 | made, ids, langs, rules, packed(positions), [words[i] for i in order], times, len(words)]
+            row = [task << 32 | made, ids, hashes, langs, rules, packed(positions), [words[i] for i in order], times, len(words)]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             schema = pa.schema(
-                [("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("langs", pa.list_(batch["lang"].type)),
+                [("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("hashes", pa.list_(pa.int64())), ("langs", pa.list_(batch["lang"].type)),
                  ("rules", pa.list_(pa.int64())), ("positions", pa.binary()), ("words", pa.list_(pa.binary())),
                  ("times", pa.list_(pa.int64())), ("distinct", pa.int64())]
             )
-            for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"]):
+            for doc_id, text_hash, lang, text in zip(*(batch[c] for c in ("doc_id", "text_hash", "lang", "text"))):
                 text = text.as_py() or ""
                 counts, word = rule_counts(text, numbers)
                 ids.append(doc_id.as_py())
+                hashes.append(text_hash.as_py())
                 langs.append(lang.as_py())
                 rules += counts
                 found.append(word)
                 size += len(text)
                 if size >= BLOCK_CHARS:
                     yield block()
-                    ids, langs, rules, found, numbers, size, made = [], [], [], [], Numbers(), 0, made + 1
+                    ids, hashes, langs, rules, found, numbers, size, made = [], [], [], [], [], Numbers(), 0, made + 1
         if ids:
             yield block()
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        cut, f"block long, doc_ids array<{kinds['doc_id']}>, langs array<{kinds['lang']}>, rules array<long>, "
+    return docs.select("doc_id", "lang", "text", hash_of_text().alias("text_hash")).mapInArrow(
+        cut, f"block long, doc_ids array<{kinds['doc_id']}>, hashes array<long>, langs array<{kinds['lang']}>, rules array<long>, "
         "positions binary, words array<binary>, times array<long>, distinct long",
     )
 
@@ -275,7 +277,7 @@ def fitted(counts: DataFrame) -> Model:
 
 
 def scored(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang``, the counts of the rules, and ``log_perplexity`` per word (null without words)."""
+    """``doc_id, text_hash, lang``, the counts of the rules, and ``log_perplexity`` per word (null without words)."""
     blocks = bucketed(word_blocks(docs), "block", "quality_blocks")
     counts = written(word_counts(blocks), "word_counts")
     model = docs.sparkSession.sparkContext.broadcast(fitted(counts))
@@ -291,19 +293,19 @@ def scored(docs: DataFrame) -> DataFrame:
         ends, sums = np.cumsum(n), np.append(0.0, np.cumsum(score))
         per_word = (sums[ends - n] - sums[ends]) / np.maximum(1, n)
         return pa.table(
-            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "langs")), *map(pa.array, rules.T), pa.array(per_word, mask=n == 0)],
-            ["doc_id", "lang", *names, "log_perplexity"],
+            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "hashes", "langs")), *map(pa.array, rules.T), pa.array(per_word, mask=n == 0)],
+            ["doc_id", "text_hash", "lang", *names, "log_perplexity"],
         )
 
     answers = counts.filter("block is not null").select("block", "share", "counts")
     return (
-        blocks.select("block", "doc_ids", "langs", "rules", "positions", "words").groupBy("block").cogroup(answers.groupBy("block"))
-        .applyInArrow(measured, f"doc_id {kinds['doc_id']}, lang {kinds['lang']}, {RULES}, log_perplexity double")
+        blocks.select("block", "doc_ids", "hashes", "langs", "rules", "positions", "words").groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(measured, f"doc_id {kinds['doc_id']}, text_hash long, lang {kinds['lang']}, {RULES}, log_perplexity double")
     )
 
 
 def quality(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, lang``, the counts, ``base_failed, log_perplexity, kept``.
+    """One row per row of ``docs``: ``doc_id, text_hash, lang``, the counts, ``base_failed, log_perplexity, kept``.
 
     A document fails the base rules with fewer than 50 words or when over half
     of its words lie in repeated runs of three; null counts as empty. Others
@@ -332,4 +334,4 @@ def _judged(rows: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules."""
-    return rows_of(docs, quality(docs).filter("kept").select("doc_id"))
+    return rows_of(docs, quality(docs).filter("kept").select("doc_id", "text_hash"))

@@ -24,10 +24,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``keys``, a null id included."""
-    wanted = keys.select(F.col("doc_id").alias("_wanted"))
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
+def text_hash() -> Column:
+    """With the ``doc_id`` it names a document, even where ids are missing or repeated. Null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def rows_of(docs: DataFrame, keys: DataFrame, mark: Column | None = None, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` (null included) and text are in ``keys (doc_id, mark)``.
+
+    ``mark`` is computed from a row of ``docs``, the hash of its text if not
+    given. With ``once``, one row stays of those that are alike in both.
+    """
+    wanted = keys.toDF("_wanted", "_marked")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("_id"), (text_hash() if mark is None else mark).alias("_mark"))
+    found = rows.join(wanted, F.col("_id").eqNullSafe(F.col("_wanted")) & (F.col("_mark") == F.col("_marked")), "left_semi")
+    return (found.dropDuplicates(["_id", "_mark"]) if once else found).select("row.*")
 
 
 def numbered(df: DataFrame, by: Sequence[str], order: Column, out: str) -> DataFrame:
