@@ -33,12 +33,13 @@ def rows_of(docs: DataFrame, keys: DataFrame, mark: Column | None = None, once:
     """The rows of ``docs`` whose ``doc_id`` (null included) and text are in ``keys (doc_id, mark)``.
 
     ``mark`` is computed from a row of ``docs``, the hash of its text if not
-    given. With ``once``, one row stays of those that are alike in both.
+    given. With ``once``, one row stays of those that are alike in both. Both
+    are one key, whose missing ids are equal, so that this needs no further shuffle.
     """
-    wanted = keys.toDF("_wanted", "_marked")
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("_id"), (text_hash() if mark is None else mark).alias("_mark"))
-    found = rows.join(wanted, F.col("_id").eqNullSafe(F.col("_wanted")) & (F.col("_mark") == F.col("_marked")), "left_semi")
-    return (found.dropDuplicates(["_id", "_mark"]) if once else found).select("row.*")
+    wanted = keys.toDF("_id", "_mark").select(F.struct("_id", "_mark").alias("_key"))
+    key = F.struct(docs["doc_id"].alias("_id"), (text_hash() if mark is None else mark).alias("_mark"))
+    found = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("_key")).join(wanted, "_key", "left_semi")
+    return (found.dropDuplicates(["_key"]) if once else found).select("row.*")
 
 
 def numbered(df: DataFrame, by: Sequence[str], order: Column, out: str) -> DataFrame:
