@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import div_or_zero
 from marquee.functions.numeric import seeded_hash
-from marquee.operators.kernels import prefix_sums
+from marquee.operators.kernels import exact_quantiles, prefix_sums
 from marquee.operators.splits import class_positions
+from marquee.operators.stats import long_values
 
 
 def confusion(scored: DataFrame, label: str = "hit", score: str = "score", threshold: float | Column = 0.5,
@@ -189,10 +190,11 @@ def tag_errors(scored: DataFrame, label: str = "hit", score: str = "score", thre
 def error_profile(tagged: DataFrame, features: Sequence[str], tag: str = "tag") -> DataFrame:
     """Count, share and feature medians per error tag."""
     total = tagged.select(F.count("*")).scalar()
-    return tagged.groupBy(tag).agg(
-        F.count("*").alias("n"), (F.count("*") / total).alias("share"),
-        *[F.median(f).alias(f"median_{f}") for f in features],
-    )
+    middle = exact_quantiles(long_values(tagged, features, [tag]), [tag, "feature"], "value", [0.5])
+    medians = middle.groupBy(tag).agg(
+        *[F.max(F.when(F.col("feature") == f, F.col("quantiles")[0])).alias(f"median_{f}") for f in features])
+    counts = tagged.groupBy(tag).agg(F.count("*").alias("n"), (F.count("*") / total).alias("share"))
+    return counts.join(medians, tag, "left")
 
 
 def regression_metrics(df: DataFrame, y: str, yhat: str, bins: int = 40) -> DataFrame:

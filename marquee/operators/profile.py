@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.kernels import exact_quantiles
+from marquee.operators.stats import long_values
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -125,7 +128,6 @@ def measurement_levels(df: DataFrame, overrides: Mapping[str, str] | None = None
 
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column (non-null values)."""
-    quart = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
@@ -133,12 +135,12 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column"), F.count(x).alias("count"), F.avg(x).alias("mean"),
                 F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-                F.percentile(x, quart).alias("_q"), F.max(x).alias("max"),
+                F.max(x).alias("max"),
             ).alias(c)
         )
     wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("_r")).select("_r.*")
-    return long.select(
+    quartiles = exact_quantiles(long_values(df, cols, name="column"), ["column"], "value", [0.25, 0.5, 0.75], "_q")
+    return _long(wide, cols, {c: F.col(c) for c in cols}).join(quartiles, "column", "left").select(
         "column", F.col("count").cast("long"), "mean",
         F.when(F.col("count") > 1, F.col("std")).alias("std"), "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
@@ -147,12 +149,12 @@ def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Values strictly outside Q1 - k IQR, Q3 + k IQR per column, and rows with at least one ('*')."""
-    qs = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols])
+    quartiles = exact_quantiles(long_values(df, cols, name="column"), ["column"], "value", [0.25, 0.75])
+    found = {r["column"]: r["quantiles"] for r in quartiles.collect()}
     fences = {}
     for c in cols:
-        q = qs.select(c).scalar()
-        iqr = q[1] - q[0]
-        fences[c] = (q[0] - k * iqr, q[1] + k * iqr)
+        q1, q3 = (F.lit(q).cast("double") for q in found.get(c, (None, None)))
+        fences[c] = (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
     outside = {c: (F.col(c) < fences[c][0]) | (F.col(c) > fences[c][1]) for c in cols}
     any_out = None
     for c in cols:
@@ -204,9 +206,8 @@ def skew_report(df: DataFrame, cols: Sequence[str], ignore_zeros: bool = False)
 
 def group_histogram(df: DataFrame, group: str, x: str, bins: int = 40) -> DataFrame:
     """Equal-width bins over each group's own [min, max] (last bin closed), empty bins included, plus the median."""
-    stats = df.where(F.col(x).isNotNull()).groupBy(group).agg(
-        F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.median(x).alias("median")
-    )
+    middle = exact_quantiles(df, [group], x, [0.5]).select(group, F.col("quantiles")[0].alias("median"))
+    stats = df.where(F.col(x).isNotNull()).groupBy(group).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi")).join(middle, group)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     joined = df.where(F.col(x).isNotNull()).join(stats, group)
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
