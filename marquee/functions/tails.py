@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EXACT_KS_MAX_N = 10_000
+EXACT_KS_VALUES = 10_000
 
 # Ship these helpers with each task so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,17 +79,17 @@ def ks_exact_two_sided(d: float, n: int, m: int) -> float:
     return float(min(1.0, max(0.0, 1.0 - prob[n])))
 
 
-def ks_two_sided_p(d: float, n: int, m: int) -> float:
+def ks_two_sided_p(d: float, n: int, m: int, exact_up_to: int = EXACT_KS_VALUES) -> float:
     """Two-sided p-value of the two-sample KS statistic.
 
-    Exact for samples of at most 10,000 values each, otherwise the limiting
+    Exact for up to ``exact_up_to`` values in both samples together, otherwise the limiting
     Kolmogorov distribution at sqrt(n m / (n + m)) d; verdicts near the
     significance level can therefore differ slightly from exact small-sample
     tables on large batches.
     """
     if d is None or n is None or m is None or n == 0 or m == 0 or pd.isna(d):
         return np.nan
-    if max(n, m) <= EXACT_KS_MAX_N:
+    if n + m <= exact_up_to:
         return ks_exact_two_sided(float(d), int(n), int(m))
     en = n * m / (n + m)
     return kolmogorov_sf(math.sqrt(en) * float(d))
