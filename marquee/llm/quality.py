@@ -9,6 +9,9 @@ which bounds it at 64^4 n-grams.
 Word counts never meet in one place. Documents are cut into blocks that hold
 each of their words once, sorted by hash. A range of hashes is one share of the
 model; it counts its words over all blocks and answers each block.
+
+A text that occurs many times counts once, in the model and in the bands of
+the languages, so that copies don't decide what is normal.
 """
 
 from __future__ import annotations
@@ -165,10 +168,10 @@ def rule_counts(text: str, numbers: Numbers) -> tuple[list[int], np.ndarray]:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_ids, hashes, langs, rules, positions, words, times, distinct``: documents as numbers of their block's words.
+    """``block, doc_ids, hashes, langs, rules, positions, words, distinct``: documents as numbers of their block's words.
 
     ``rules`` has the five counts of each document in turn. ``words`` are in
-    the order of their hashes, and ``times`` says how often each occurs.
+    the order of their hashes.
     """
     kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang")}
 
@@ -182,15 +185,14 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             place = np.empty(len(words), np.int64)
             place[order] = np.arange(len(words))
             positions = place[np.concatenate(found)]
-            times = np.bincount(positions, minlength=len(words))
-            row = [task << 32 | made, ids, hashes, langs, rules, packed(positions), [words[i] for i in order], times, len(words)]
+            row = [task << 32 | made, ids, hashes, langs, rules, packed(positions), [words[i] for i in order], len(words)]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             schema = pa.schema(
                 [("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("hashes", pa.list_(pa.int64())), ("langs", pa.list_(batch["lang"].type)),
                  ("rules", pa.list_(pa.int64())), ("positions", pa.binary()), ("words", pa.list_(pa.binary())),
-                 ("times", pa.list_(pa.int64())), ("distinct", pa.int64())]
+                 ("distinct", pa.int64())]
             )
             for doc_id, text_hash, lang, text in zip(*(batch[c] for c in ("doc_id", "text_hash", "lang", "text"))):
                 text = text.as_py() or ""
@@ -209,23 +211,42 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", "lang", "text", hash_of_text().alias("text_hash")).mapInArrow(
         cut, f"block long, doc_ids array<{kinds['doc_id']}>, hashes array<long>, langs array<{kinds['lang']}>, rules array<long>, "
-        "positions binary, words array<binary>, times array<long>, distinct long",
+        "positions binary, words array<binary>, distinct long",
     )
 
 
+def with_copies(blocks: DataFrame) -> DataFrame:
+    """Add ``copied``: the hashes of a block's texts that an earlier block has too, null if there are none."""
+    held = blocks.select("block", F.explode(F.array_distinct("hashes")).alias("text_hash")).groupBy("text_hash").agg(F.sort_array(F.collect_list("block")).alias("held"))
+    later = held.filter(F.size("held") > 1).select("text_hash", F.explode(F.slice("held", 2, F.size("held"))).alias("block"))
+    copied = later.groupBy("block").agg(F.collect_list("text_hash").alias("copied"))
+    return blocks.join(copied.hint("shuffle_hash"), "block", "left")
+
+
+def first_copies(hashes: np.ndarray, copied: list[int] | None) -> np.ndarray:
+    """Which documents of a block are the first of their text in all blocks."""
+    first = np.zeros(len(hashes), bool)
+    first[np.unique(hashes, return_index=True)[1]] = True
+    return first & ~np.isin(hashes, np.array(copied or [], np.int64))
+
+
 def word_counts(blocks: DataFrame) -> DataFrame:
-    """``block, share, counts``: how often each word of a block occurs in all blocks, share by share.
+    """``block, share, counts``: how often each word of a block occurs in the distinct texts of all blocks, share by share.
 
     One more row per share, without a block, sums it up: ``spread`` has how
     many words occur once, twice, three and four times and more often, and
     all occurrences; ``grams`` and ``times`` count the n-grams that spell its words.
     """
+    asked_of = ["block", "hashes", "copied", "rules", "positions", "words"]
     shares = max(LEAST_SHARES, (blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARE_WORDS)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, times in zip(batch["block"], batch["words"], batch["times"]):
-                words, times = words.values.to_pylist(), times.values.to_numpy()
+            for block, hashes, copied, rules, positions, words in zip(*(batch[c] for c in asked_of)):
+                words, hashes = words.values.to_pylist(), hashes.values.to_numpy()
+                n = rules.values.to_numpy().reshape(len(hashes), -1)[:, 0]
+                counts = np.repeat(first_copies(hashes, copied.as_py()), n)
+                times = np.bincount(unpacked(positions.as_py(), len(counts))[counts], minlength=len(words))
                 share = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shares >> 32
                 used, starts = np.unique(share, return_index=True)
                 spans = [slice(*span) for span in zip(starts, np.append(starts[1:], len(words)))]
@@ -258,7 +279,7 @@ def word_counts(blocks: DataFrame) -> DataFrame:
         }
         return pa.table(columns)
 
-    asked = blocks.select("block", "words", "times").mapInArrow(dealt, "share int, block long, n int, size long, words binary, times binary")
+    asked = with_copies(blocks).select(*asked_of).mapInArrow(dealt, "share int, block long, n int, size long, words binary, times binary")
     return asked.groupBy("share").applyInArrow(
         counted, "block long, share int, counts array<long>, spread array<long>, grams array<int>, times array<long>"
     )
@@ -310,7 +331,7 @@ def quality(docs: DataFrame) -> DataFrame:
     A document fails the base rules with fewer than 50 words or when over half
     of its words lie in repeated runs of three; null counts as empty. Others
     are kept if their perplexity lies in the band of their language: around
-    the quartiles of the documents that pass the base rules, and wider for
+    the quartiles of the distinct texts that pass the base rules, and wider for
     short documents. Documents without a language share a band.
     """
     return _judged(written(scored(docs), "quality"))
@@ -320,7 +341,8 @@ def _judged(rows: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
-    bands = rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q"), F.count("*").alias("documents"))
+    texts = rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang"), "text_hash").agg(F.min("log_perplexity").alias("log_perplexity"))
+    bands = texts.groupBy("band_lang").agg(quartiles.alias("q"), F.count("*").alias("documents"))
     low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
     wider = F.sqrt((1 + F.try_divide(F.lit(SHORT_WORDS), F.col("n_words"))) * (1 + FEW_DOCUMENTS / F.col("documents")))
     margin = F.greatest(BAND_WIDTHS * (high - low), F.lit(LEAST_MARGIN)) * wider

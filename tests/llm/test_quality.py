@@ -54,6 +54,19 @@ def test_noise_leaves_the_band_and_prose_stays(spark):
     assert kept == set(range(200))
 
 
+def test_a_text_that_fills_most_of_a_language_does_not_push_out_the_others(spark):
+    rng = random.Random(2)
+    syllables = ["ver", "lo", "ti", "sen", "da", "mo", "ri"]
+    prose = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(150)) for _ in range(100)]
+    rows = [(i, t, "fr") for i, t in enumerate([*prose, *prose[:1] * 300])]
+    once, often = (
+        {r.doc_id: r for r in q.quality(spark.createDataFrame(some, "doc_id long, text string, lang string").repartition(4)).collect()}
+        for some in (rows[:100], rows)
+    )
+    assert all(r.kept for r in often.values())
+    assert all(math.isclose(often[i].log_perplexity, r.log_perplexity, rel_tol=1e-9) for i, r in once.items())
+
+
 def test_no_rows(no_documents):
     assert q.quality(no_documents).count() == 0
     assert q.good_documents(no_documents).columns == no_documents.columns
