@@ -27,12 +27,11 @@ WEIGHT = "_weight"
 FIT_THREADS = 4
 
 # Booster presets: the depth-3 pair that formed the final ensemble, and a
-# small preset for searches and quick experiments.
+# small preset for quick experiments.
 BOOSTED_PRESETS = {
     "final_a": {"maxIter": 999, "stepSize": 0.02979, "maxDepth": 3},
     "final_b": {"maxIter": 605, "stepSize": 0.0218, "maxDepth": 3},
     "quick": {"maxIter": 20, "stepSize": 0.1, "maxDepth": 3},
-    "search": {"maxIter": 10, "stepSize": 0.2, "maxDepth": 3},
 }
 FOREST_PRESETS = {
     "baseline": {"numTrees": 300, "maxDepth": 10, "minInstancesPerNode": 10},
@@ -127,10 +126,10 @@ def tree_estimator(kind: str, train: DataFrame, features: Sequence[str], params:
     common = dict(featuresCol="_features", labelCol=LABEL, weightCol=weight if weight in train.columns else None,
                   seed=seed, predictionCol="_pred")
     if kind == "forest":
-        est = RandomForestClassifier(featureSubsetStrategy="sqrt", **common, **params)
+        est = RandomForestClassifier(**{"featureSubsetStrategy": "sqrt", **common, **params})
     else:
         extra = {"validationIndicatorCol": validation_col} if validation_col else {}
-        est = GBTClassifier(subsamplingRate=0.8, featureSubsetStrategy="all", **common, **extra, **params)
+        est = GBTClassifier(**{"subsamplingRate": 0.8, "featureSubsetStrategy": "all", **common, **extra, **params})
     est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     return Pipeline(stages=[
         preprocessing_stage(state),

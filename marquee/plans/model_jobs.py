@@ -150,7 +150,7 @@ def train_forest(spark: SparkSession, root: str, preset: str = "baseline") -> Da
     return _split_metrics(model, frame, "forest")
 
 
-def fit_boosted(spark: SparkSession, root: str, preset: str = "quick"):
+def fit_boosted(spark: SparkSession, root: str, preset: str = "final_b"):
     """The model frame and boosted trees fitted on its training split, positives weighted by negatives / positives."""
     frame = model_frame(spark, root)
     train = frame.where(F.col("split") == "train")
@@ -173,15 +173,9 @@ def train_boosted(spark: SparkSession, root: str, preset: str = "final_b") -> Da
     return _split_metrics(model, frame, "boosted").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
 
 
-def ensemble_importance(spark: SparkSession, root: str, top_n: int = 12) -> DataFrame:
+def ensemble_importance(spark: SparkSession, root: str, top_n: int = 12, params: dict | None = None) -> DataFrame:
     """Importances of the forest and booster, each scaled to sum 1, averaged without weights; top ``top_n``."""
-    frame = model_frame(spark, root)
-    fitted = models.fit_many({
-        "forest": lambda: (models.tree_estimator("forest", frame.where("split = 'train'"), MODEL_FEATURES,
-                                                  models.FOREST_PRESETS["quick"], impute=["runtime"]), frame.where("split = 'train'")),
-        "boosted": lambda: (models.tree_estimator("boosted", frame.where("split = 'train'"), MODEL_FEATURES,
-                                                   models.BOOSTED_PRESETS["quick"], impute=["runtime"]), frame.where("split = 'train'")),
-    })
+    fitted = fit_bases(model_frame(spark, root).where("split = 'train'"), params, ["forest", "boosted"])
     rows = []
     for name, model in fitted.items():
         imp = models.feature_importances(model, MODEL_FEATURES)
@@ -196,14 +190,16 @@ def ensemble_importance(spark: SparkSession, root: str, top_n: int = 12) -> Data
 
 # ---- candidates, cross-validation and search --------------------------------
 
+#: The settings of a candidate where its ``params`` say nothing else.
+SETTINGS = {"logistic": {"C": 0.1}, "forest": models.FOREST_PRESETS["baseline"], "boosted": models.BOOSTED_PRESETS["final_b"]}
+
+
 def candidate(name: str, train: DataFrame, params: dict | None = None, feats=MODEL_FEATURES):
     """Estimator of a named candidate model fitted on ``train``'s preprocessing state."""
-    params = dict(params or {})
+    params = {**SETTINGS[name], **(params or {})}
     if name == "logistic":
-        return models.logistic_estimator(train, feats, params.get("C", 0.1), impute=["runtime"])
-    if name == "forest":
-        return models.tree_estimator("forest", train, feats, {**models.FOREST_PRESETS["quick"], **params}, impute=["runtime"])
-    return models.tree_estimator("boosted", train, feats, {**models.BOOSTED_PRESETS["search"], **params}, impute=["runtime"])
+        return models.logistic_estimator(train, feats, params["C"], impute=["runtime"])
+    return models.tree_estimator(name, train, feats, params, impute=["runtime"])
 
 
 CANDIDATES = ["logistic", "forest", "boosted"]
@@ -237,21 +233,22 @@ def cv_summary(scores: DataFrame) -> DataFrame:
     return long.groupBy("model", "part", "metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
-def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def cross_validate(spark: SparkSession, root: str, k: int = 5, params: dict | None = None) -> DataFrame:
     """Five-fold CV metrics per candidate, a fit gate, and the validation-year metrics of a refit on all training films.
 
     A model is 'overfit' when mean train F2 exceeds mean validation F2 by
     more than 0.20, else 'underfit' below 0.50, else 'ok'; the best 'ok'
-    model by validation F2 is marked.
+    model by validation F2 is marked. ``params`` has settings by model name.
     """
+    params = params or {}
     frame = model_frame(spark, root)
     train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
-    summary = cv_summary(fold_scores(train, "fold", k, CANDIDATES))
+    summary = cv_summary(fold_scores(train, "fold", k, CANDIDATES, params.get))
     f2 = summary.where(F.col("metric") == "f2").groupBy("model").agg(
         F.max(F.when(F.col("part") == "train", F.col("mean"))).alias("_tr"), F.max(F.when(F.col("part") == "val", F.col("mean"))).alias("_va"))
     gate = f2.select("model", F.when(F.col("_tr") - F.col("_va") > 0.20, "overfit").when(F.col("_va") < 0.50, "underfit").otherwise("ok").alias("gate"), "_va")
     best = gate.where(F.col("gate") == "ok").select(F.max_by("model", "_va")).scalar()
-    refits = models.fit_many({m: (lambda m=m: (candidate(m, train), train)) for m in CANDIDATES})
+    refits = fit_bases(train, params)
     holdout = None
     for m, model in refits.items():
         part = models.score(model, frame.where(F.col("split") == "val")).withColumn("model", F.lit(m))
@@ -264,16 +261,19 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 SEARCH_SPACE = {
     "logistic": lambda r: {"C": 10 ** r.uniform(-3, 1)},
-    "forest": lambda r: {"numTrees": r.choice([20, 40, 60]), "maxDepth": r.randint(3, 10), "minInstancesPerNode": r.choice([5, 10, 20])},
-    "boosted": lambda r: {"maxDepth": r.randint(2, 4), "stepSize": 10 ** r.uniform(-1.5, -0.5), "maxIter": 10},
+    "forest": lambda r: {"numTrees": r.randint(100, 500), "maxDepth": r.randint(5, 20), "minInstancesPerNode": r.randint(5, 30),
+                         "featureSubsetStrategy": r.choice(["sqrt", "log2"])},
+    "boosted": lambda r: {"maxIter": r.randint(100, 800), "stepSize": 0.01 * 15 ** r.random(), "maxDepth": r.randint(4, 6),
+                          "minInstancesPerNode": r.randint(20, 100), "subsamplingRate": r.uniform(0.5, 0.9),
+                          "featureSubsetStrategy": f"{r.uniform(0.5, 0.9):.3f}"},
 }
 
 
 # Narrower, more regularised spaces for re-tuning models whose best trial overfits.
 RECOVERY_SPACE = {
     "logistic": lambda r: {"C": 10 ** r.uniform(-3, -1)},
-    "forest": lambda r: {"numTrees": r.choice([20, 40]), "maxDepth": r.randint(2, 5), "minInstancesPerNode": r.choice([20, 40])},
-    "boosted": lambda r: {"maxDepth": 2, "stepSize": 10 ** r.uniform(-2, -1), "maxIter": 10},
+    "forest": lambda r: {"numTrees": r.randint(100, 500), "maxDepth": r.randint(2, 5), "minInstancesPerNode": r.randint(20, 40)},
+    "boosted": lambda r: {"maxIter": r.randint(100, 800), "stepSize": 10 ** r.uniform(-2, -1), "maxDepth": 2},
 }
 OVERFIT_GAP = 0.20
 
@@ -288,8 +288,12 @@ def after_recovery(best: tuple, recovery: list, limit: float = OVERFIT_GAP) -> t
     return top if abs(top[6]) <= limit and top[7] > best[7] else best
 
 
-def search_models(train: DataFrame, n_trials: int, k: int, max_gap: float = 0.10, seed: int = 42) -> tuple[list, dict]:
-    """All trials of a seeded random search by cross-validation on ``train``, and each model's best one, re-tuned if it overfits."""
+def search_models(train: DataFrame, n_trials: int, k: int, max_gap: float = 0.10, seed: int = 42,
+                  spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> tuple[list, dict]:
+    """All trials of a seeded random search by cross-validation on ``train``, and each model's best one, re-tuned if it overfits.
+
+    ``spaces`` are those of the search and of the re-tuning.
+    """
     train = splits.kfold_assign(train, "hit", "id", k).checkpoint()
     rng = random.Random(seed)
 
@@ -303,21 +307,22 @@ def search_models(train: DataFrame, n_trials: int, k: int, max_gap: float = 0.10
                         float(r["val"] - 4 * max(0.0, abs(gap) - max_gap))))
         return out
 
-    rows = run("search", [(m, t, SEARCH_SPACE[m](rng)) for m in CANDIDATES for t in range(n_trials)])
+    rows = run("search", [(m, t, spaces[0][m](rng)) for m in CANDIDATES for t in range(n_trials)])
 
     def best_of(trials):
         return max(trials, key=lambda x: (x[7], -x[2])) if trials else None
 
     best = {m: best_of([x for x in rows if x[0] == m]) for m in CANDIDATES}
     overfit = [m for m in CANDIDATES if best[m] is not None and abs(best[m][6]) > OVERFIT_GAP]
-    recovery = run("recovery", [(m, t, RECOVERY_SPACE[m](rng)) for m in overfit for t in range(n_trials)])
+    recovery = run("recovery", [(m, t, spaces[1][m](rng)) for m in overfit for t in range(n_trials)])
     rows += recovery
     for m in overfit:
         best[m] = after_recovery(best[m], [x for x in recovery if x[0] == m])
     return rows, best
 
 
-def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, max_gap: float = 0.10, seed: int = 42) -> DataFrame:
+def tune_models(spark: SparkSession, root: str, n_trials: int = 50, k: int = 5, max_gap: float = 0.10, seed: int = 42,
+                spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> DataFrame:
     """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
 
     Returns every trial with its objective and ``stage`` ('search' or
@@ -328,7 +333,7 @@ def tune_models(spark: SparkSession, root: str, n_trials: int = 3, k: int = 3, m
     the overall winner among the non-overfitting bests is marked.
     """
     frame = model_frame(spark, root)
-    rows, best = search_models(frame.where(F.col("split") == "train"), n_trials, k, max_gap, seed)
+    rows, best = search_models(frame.where(F.col("split") == "train"), n_trials, k, max_gap, seed, spaces)
     chosen = {(x[0], x[1], x[2]) for x in best.values() if x is not None}
     df = spark.createDataFrame(
         [(*x, (x[0], x[1], x[2]) in chosen) for x in rows],
@@ -391,10 +396,10 @@ def walk_forward_cv(spark: SparkSession, root: str, pivot_year: int = 2010) -> D
 
 # ---- ensembles and comparisons ----------------------------------------------
 
-def fit_bases(rows: DataFrame, params: dict | None = None) -> dict:
-    """Every candidate fitted on ``rows``, with ``params`` by model name."""
+def fit_bases(rows: DataFrame, params: dict | None = None, names=CANDIDATES) -> dict:
+    """Every named candidate fitted on ``rows``, with ``params`` by model name."""
     params = params or {}
-    return models.fit_many({m: (lambda m=m: (candidate(m, rows, params.get(m)), rows)) for m in CANDIDATES})
+    return models.fit_many({m: (lambda m=m: (candidate(m, rows, params.get(m)), rows)) for m in names})
 
 
 def stacked(train: DataFrame, bases: dict, k: int = 5, params: dict | None = None) -> ensembles.Ensemble:
@@ -415,12 +420,12 @@ def blended(train: DataFrame, params: dict | None = None) -> ensembles.Ensemble:
     return ensembles.Ensemble(bases, meta=ensembles.fit_meta(table, CANDIDATES))
 
 
-def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> tuple[DataFrame, list]:
+def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2, params: dict | None = None) -> tuple[DataFrame, list]:
     """Scores of every film by each base model, a validation-F2-weighted soft vote of the top ``top``, stacking
     and blending, as one long table ``(id, hit, split, score, ensemble)``; also the vote's members."""
     frame = model_frame(spark, root)
     train = frame.where(F.col("split") == "train")
-    bases = fit_bases(train)
+    bases = fit_bases(train, params)
     columns = [ensembles.score_column(m) for m in CANDIDATES]
     table = ensembles.base_scores(bases, frame).select("id", "hit", "split", *columns).checkpoint()
     long = table.unpivot(["id", "hit", "split"], columns, "ensemble", "score").withColumn(
@@ -428,21 +433,22 @@ def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2) ->
     val_f2 = {r["ensemble"]: r["f2"] for r in metrics.binary_metrics(long.where("split = 'val'"), groups=["ensemble"]).collect()}
     chosen = sorted(val_f2, key=lambda m: (-val_f2[m], m))[:top]
     vote = ensembles.Ensemble(bases, {m: val_f2[m] for m in chosen} or {m: 1.0 for m in CANDIDATES})
-    joined = {"soft_vote": vote.join(table), "stacking": stacked(train, bases, k).join(table), "blending": blended(train).score(frame)}
+    joined = {"soft_vote": vote.join(table), "stacking": stacked(train, bases, k, params).join(table),
+              "blending": blended(train, params).score(frame)}
     for name, scored in joined.items():
         long = long.unionByName(scored.select("id", "hit", "split", F.lit(name).alias("ensemble"), "score"))
     return long, chosen
 
 
-def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2) -> DataFrame:
+def ensemble_models(spark: SparkSession, root: str, k: int = 5, top: int = 2, params: dict | None = None) -> DataFrame:
     """Test metrics of each base model, a validation-F2-weighted soft vote of the top two, stacking and blending."""
-    allrows, chosen = ensemble_scores(spark, root, k, top)
+    allrows, chosen = ensemble_scores(spark, root, k, top, params)
     test = allrows.where(F.col("split") == "test")
     out = metrics.binary_metrics(test, groups=["ensemble"]).select("ensemble", "f2", "avg_precision", "roc_auc", "precision", "recall")
     return out.withColumn("vote_members", F.lit(",".join(chosen)))
 
 
-def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int = 42) -> DataFrame:
+def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int = 42, params: dict | None = None) -> DataFrame:
     """Test F2 with a class-stratified percentile bootstrap interval for every single model and ensemble.
 
     Sorted by point F2 (then name). ``differs_from_best`` marks models whose
@@ -450,7 +456,7 @@ def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int
     intervals mean the data cannot tell the two apart.
     """
     from pyspark.sql import Window
-    allrows, _ = ensemble_scores(spark, root)
+    allrows, _ = ensemble_scores(spark, root, params=params)
     test = allrows.where(F.col("split") == "test").checkpoint()
     ci = metrics.bootstrap_ci(test, n_boot=n_boot, seed=seed, groups=["ensemble"]).where(F.col("metric") == "f2")
     ranked = ci.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("point"), "ensemble")).cast("int"))
@@ -463,10 +469,10 @@ def ci_leaderboard(spark: SparkSession, root: str, n_boot: int = 1000, seed: int
     ).orderBy("rank")
 
 
-def error_jaccard(spark: SparkSession, root: str, threshold: float = 0.60) -> DataFrame:
+def error_jaccard(spark: SparkSession, root: str, threshold: float = 0.60, params: dict | None = None) -> DataFrame:
     """Overlap (intersection over union) of misclassified test films between the best model and each other model."""
     frame = model_frame(spark, root)
-    table = ensembles.base_scores(fit_bases(frame.where(F.col("split") == "train")), frame)
+    table = ensembles.base_scores(fit_bases(frame.where(F.col("split") == "train"), params), frame)
     long = table.unpivot(["id", "hit", "split"], [f"score_{m}" for m in CANDIDATES], "model", "score").withColumn(
         "model", F.regexp_replace("model", "^score_", ""))
     val = metrics.binary_metrics(long.where("split = 'val'"), groups=["model"])
@@ -523,7 +529,7 @@ def feature_experiments(spark: SparkSession, root: str, min_change: float = SIGN
 
 # ---- tree attributions and the feature-set audit ---------------------------
 
-def tree_attribution(spark: SparkSession, root: str, preset: str = "quick") -> DataFrame:
+def tree_attribution(spark: SparkSession, root: str, preset: str = "final_b") -> DataFrame:
     """Per film and feature: the exact Shapley attribution (log-odds) of the boosted trees, for every usable film.
 
     The booster is fitted on the training years as in ``train_boosted``;

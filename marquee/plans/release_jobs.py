@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from marquee.operators import metrics, models, runlog
 from marquee.operators.ensembles import Ensemble
 from marquee.plans import features, model_jobs
-from marquee.plans.model_jobs import CANDIDATES, LOGISTIC_FEATURES, MODEL_FEATURES, SIGNIFICANT_CHANGE
+from marquee.plans.model_jobs import CANDIDATES, LOGISTIC_FEATURES, MODEL_FEATURES, RECOVERY_SPACE, SEARCH_SPACE, SIGNIFICANT_CHANGE
 from marquee.session import output_path
 from marquee.sources.tables import read_table
 
 NO_FEATURE = "none"
 
 
-def release_candidates(train: DataFrame, n_trials: int = 3, k: int = 5, seed: int = 42) -> dict[str, Ensemble]:
+def release_candidates(train: DataFrame, n_trials: int = 50, k: int = 5, seed: int = 42,
+                       spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> dict[str, Ensemble]:
     """The best tuned model, votes of the best two and three weighted by cross-validated F2, stacking and blending.
 
     Everything is tuned, weighted and fitted on ``train`` alone.
     """
-    _, best = model_jobs.search_models(train, n_trials, k, seed=seed)
+    _, best = model_jobs.search_models(train, n_trials, k, seed=seed, spaces=spaces)
     params = {m: json.loads(best[m][3]) for m in CANDIDATES}
     f2 = {m: best[m][5] for m in CANDIDATES}
     order = sorted(CANDIDATES, key=lambda m: (-f2[m], m))
@@ -49,8 +50,8 @@ def _f2(scores: DataFrame) -> dict[str, float]:
     return {r["model"]: float(r["f2"]) for r in metrics.binary_metrics(scores, groups=["model"]).collect()}
 
 
-def model_release(spark: SparkSession, root: str, n_trials: int = 3, k: int = 5, seed: int = 42,
-                  out: str | None = None) -> DataFrame:
+def model_release(spark: SparkSession, root: str, n_trials: int = 50, k: int = 5, seed: int = 42,
+                  out: str | None = None, spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> DataFrame:
     """Fit the candidates, choose one on validation films, test it, and promote it if it beats the logged champion.
 
     Only the chosen model ever scores test films, as loaded back from where it
@@ -60,7 +61,7 @@ def model_release(spark: SparkSession, root: str, n_trials: int = 3, k: int = 5,
     """
     out = out or output_path(spark, "model_release")
     frame = model_jobs.model_frame(spark, root)
-    candidates = release_candidates(frame.where(F.col("split") == "train"), n_trials, k, seed)
+    candidates = release_candidates(frame.where(F.col("split") == "train"), n_trials, k, seed, spaces)
 
     def write_scores(scored: dict[str, DataFrame], name: str) -> dict[str, float]:
         for model, rows in scored.items():

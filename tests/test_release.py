@@ -1,5 +1,8 @@
 """Releasing a model: only the chosen candidate meets the test films, and what is written backs the result."""
 
+import inspect
+import random
+
 import numpy as np
 import pytest
 from conftest import data_dir
@@ -10,9 +13,36 @@ from marquee.plans import model_jobs, release_jobs
 from marquee.session import output_path
 
 
+#: A search and a re-tuning of few, small trees.
+SHORT_SPACES = (
+    {
+        "logistic": model_jobs.SEARCH_SPACE["logistic"],
+        "forest": lambda r: {"numTrees": r.choice([20, 40, 60]), "maxDepth": r.randint(3, 10), "minInstancesPerNode": r.choice([5, 10, 20])},
+        "boosted": lambda r: {"maxDepth": r.randint(2, 4), "stepSize": 10 ** r.uniform(-1.5, -0.5), "maxIter": 10},
+    },
+    {
+        "logistic": model_jobs.RECOVERY_SPACE["logistic"],
+        "forest": lambda r: {"numTrees": r.choice([20, 40]), "maxDepth": r.randint(2, 5), "minInstancesPerNode": r.choice([20, 40])},
+        "boosted": lambda r: {"maxDepth": 2, "stepSize": 10 ** r.uniform(-2, -1), "maxIter": 10},
+    },
+)
+
+
+def test_boosters_are_searched_and_fitted_with_hundreds_of_trees(spark):
+    rng = random.Random(0)
+    trees = [model_jobs.SEARCH_SPACE["boosted"](rng)["maxIter"] for _ in range(500)]
+    assert 100 <= min(trees) < 150 and 750 < max(trees) <= 800
+    films = spark.createDataFrame([[1.0] * len(model_jobs.MODEL_FEATURES)], model_jobs.MODEL_FEATURES)
+    for params in [None, model_jobs.SEARCH_SPACE["boosted"](rng)]:
+        assert model_jobs.candidate("boosted", films, params).getStages()[-1].getMaxIter() >= 100
+    assert model_jobs.candidate("forest", films, model_jobs.SEARCH_SPACE["forest"](rng)).getStages()[-1].getNumTrees() >= 100
+    for job in (model_jobs.tune_models, release_jobs.model_release):
+        assert inspect.signature(job).parameters["n_trials"].default == 50
+
+
 def test_release_follows_from_what_it_writes(spark):
     out = output_path(spark, "release_test")
-    rows = {r["model"]: r for r in release_jobs.model_release(spark, data_dir("sf0.01"), n_trials=1, k=2, out=out).collect()}
+    rows = {r["model"]: r for r in release_jobs.model_release(spark, data_dir("sf0.01"), n_trials=1, k=2, out=out, spaces=SHORT_SPACES).collect()}
     assert set(rows) == {"best_single", "voting_top2", "voting_top3", "stacking", "blending"}
     ranked = sorted(rows.values(), key=lambda r: (-r["val_f2"], r["model"]))
     assert [r["val_rank"] for r in ranked] == [1, 2, 3, 4, 5]
