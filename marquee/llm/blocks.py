@@ -20,14 +20,14 @@ class Numbers(dict):
         return number
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Small whole numbers, byte by byte of equal weight, compressed."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def packed(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Small whole numbers of up to ``width`` bytes, byte by byte of equal weight, compressed."""
+    return pa.compress(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes(), "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True) if n else b"", np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+def unpacked(data: bytes, n: int, width: int = 4) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, width * n, "zstd", asbytes=True) if n else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def some_at_once(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[list[str]]:

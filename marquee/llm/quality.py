@@ -1,14 +1,17 @@
 """Quality rules: counts of words, symbols and repeats, and the perplexity of an n-gram model.
 
-The model is an interpolated modified Kneser-Ney model whose longest n-grams
-are whole words, so it grows with the corpus. A word that is rare or new is
+The model is interpolated, with the discounts of modified Kneser-Ney. A word
+is expected after the word before it, as often as the two are neighbours in the
+corpus; where they rarely are, by its own frequency. A word that is rare or new is
 spelt: four characters at a time, counted once for each distinct word. Only the
 spelling model is sent to every task; its characters are folded to 64 symbols,
 which bounds it at 64^4 n-grams.
 
 Word counts never meet in one place. Documents are cut into blocks that hold
 each of their words once, sorted by hash. A range of hashes is one share of the
-model; it counts its words over all blocks and answers each block.
+model; it counts its words over all blocks and answers each block. Pairs of
+neighbours are counted first, in the same way but as hashes, so that the pairs
+of a frequent word spread over all shares.
 
 A text that occurs many times counts once, in the model and in the bands of
 the languages, so that copies don't decide what is normal.
@@ -22,6 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +43,14 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: and at least. Short documents vary more, and few documents tell less: at these numbers the band is 1.4 times as wide.
 BAND_WIDTHS, LEAST_MARGIN = 2.5, 0.2
 SHORT_WORDS, FEW_DOCUMENTS = 200, 100
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 #: Shares of the word counts: at least so many, and more where one would get more words than this.
 LEAST_SHARES, SHARE_WORDS = 64, 1 << 19
+#: Shares of the pair counts: more where one would get the pairs of more running words than this. With hashes of so many
+#: bits, one in 100,000 of two billion pairs shares its hash with another.
+SHARE_PAIRS, PAIR_BITS = 1 << 21, 48
+#: What a block holds of its words, and how many counts each word has.
+HELD, WORD_STATS = ("hashes", "rules", "positions", "words"), 5
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -129,12 +139,13 @@ def log_probabilities(levels: list[Level], codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """The spelling model, and how much of their counts frequent words lose to it."""
+    """The spelling model, how much of their counts frequent words lose to it, and pairs of words to single ones."""
 
     spelling: list[Level]
     words: int
     off: np.ndarray
     spelt: float
+    pair_off: np.ndarray
 
     def log_probabilities(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """The log probability of each word, whose count in the corpus leaves out the occurrence that is scored."""
@@ -145,6 +156,18 @@ class Model:
         seen = (others - self.off[np.minimum(others, 3)]) / self.words
         return np.logaddexp(np.log(np.maximum(seen, 1e-300)), np.log(self.spelt) + spelt)
 
+    def after(self, alone: np.ndarray, stats: np.ndarray, block: Block, total: np.ndarray) -> np.ndarray:
+        """The log probability of the second word of each pair after the first, again without the occurrence that is scored.
+
+        ``alone`` has those of single words, ``stats`` their counts, ``total`` the counts of the pairs.
+        """
+        off, others = self.pair_off, np.maximum(total - 1, 0)
+        room = (stats[0] - stats[1])[block.first] - 1
+        lost = (off[1:] @ stats[2:])[block.first] - off[np.minimum(total, 3)] + off[np.minimum(others, 3)]
+        seen = (others - off[np.minimum(others, 3)]) / np.maximum(room, 1)
+        single = np.where(room > 0, np.maximum(lost, 1e-9) / np.maximum(room, 1), 1.0)
+        return np.logaddexp(np.log(np.maximum(seen, 1e-300)), np.log(single) + alone[block.second])
+
 
 def rule_counts(text: str, numbers: Numbers) -> tuple[list[int], np.ndarray]:
     """Words, characters in words, symbols, repeated lines, and words within repeated runs of three; and the words' numbers."""
@@ -168,7 +191,7 @@ def rule_counts(text: str, numbers: Numbers) -> tuple[list[int], np.ndarray]:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_ids, hashes, langs, rules, positions, words, distinct``: documents as numbers of their block's words.
+    """``block, doc_ids, hashes, langs, rules, positions, words, distinct, running``: documents as numbers of their block's words.
 
     ``rules`` has the five counts of each document in turn. ``words`` are in
     the order of their hashes.
@@ -185,14 +208,14 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             place = np.empty(len(words), np.int64)
             place[order] = np.arange(len(words))
             positions = place[np.concatenate(found)]
-            row = [task << 32 | made, ids, hashes, langs, rules, packed(positions), [words[i] for i in order], len(words)]
+            row = [task << 32 | made, ids, hashes, langs, rules, packed(positions), [words[i] for i in order], len(words), len(positions)]
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             schema = pa.schema(
                 [("block", pa.int64()), ("doc_ids", pa.list_(batch["doc_id"].type)), ("hashes", pa.list_(pa.int64())), ("langs", pa.list_(batch["lang"].type)),
                  ("rules", pa.list_(pa.int64())), ("positions", pa.binary()), ("words", pa.list_(pa.binary())),
-                 ("distinct", pa.int64())]
+                 ("distinct", pa.int64()), ("running", pa.int64())]
             )
             for doc_id, text_hash, lang, text in zip(*(batch[c] for c in ("doc_id", "text_hash", "lang", "text"))):
                 text = text.as_py() or ""
@@ -211,16 +234,15 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", "lang", "text", hash_of_text().alias("text_hash")).mapInArrow(
         cut, f"block long, doc_ids array<{kinds['doc_id']}>, hashes array<long>, langs array<{kinds['lang']}>, rules array<long>, "
-        "positions binary, words array<binary>, distinct long",
+        "positions binary, words array<binary>, distinct long, running long",
     )
 
 
-def with_copies(blocks: DataFrame) -> DataFrame:
-    """Add ``copied``: the hashes of a block's texts that an earlier block has too, null if there are none."""
+def copies(blocks: DataFrame) -> DataFrame:
+    """``block, copied``: the hashes of a block's texts that an earlier block has too, where there are any."""
     held = blocks.select("block", F.explode(F.array_distinct("hashes")).alias("text_hash")).groupBy("text_hash").agg(F.sort_array(F.collect_list("block")).alias("held"))
     later = held.filter(F.size("held") > 1).select("text_hash", F.explode(F.slice("held", 2, F.size("held"))).alias("block"))
-    copied = later.groupBy("block").agg(F.collect_list("text_hash").alias("copied"))
-    return blocks.join(copied.hint("shuffle_hash"), "block", "left")
+    return later.groupBy("block").agg(F.collect_list("text_hash").alias("copied"))
 
 
 def first_copies(hashes: np.ndarray, copied: list[int] | None) -> np.ndarray:
@@ -230,97 +252,203 @@ def first_copies(hashes: np.ndarray, copied: list[int] | None) -> np.ndarray:
     return first & ~np.isin(hashes, np.array(copied or [], np.int64))
 
 
-def word_counts(blocks: DataFrame) -> DataFrame:
-    """``block, share, counts``: how often each word of a block occurs in the distinct texts of all blocks, share by share.
+class Block:
+    """The running words of a block's documents, and the distinct pairs of neighbours among them."""
 
-    One more row per share, without a block, sums it up: ``spread`` has how
-    many words occur once, twice, three and four times and more often, and
-    all occurrences; ``grams`` and ``times`` count the n-grams that spell its words.
+    def __init__(self, hashes: np.ndarray, rules: np.ndarray, positions: bytes, words: list[bytes]) -> None:
+        self.hashes, self.words, self.rules = hashes, words, rules.reshape(len(hashes), -1)
+        self.n = self.rules[:, 0]
+        self.running = unpacked(positions, int(self.n.sum()))
+        self.follows = np.ones(len(self.running), bool)
+        self.follows[(np.cumsum(self.n) - self.n)[self.n > 0]] = False
+        after = np.flatnonzero(self.follows)
+        pairs, pair = np.unique(self.running[after - 1].astype(np.int64) << 32 | self.running[after], return_inverse=True)
+        self.pair = pair.astype(np.int32)
+        self.first, self.second = pairs >> 32, pairs & 0xFFFFFFFF
+
+    def pair_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the pairs in order, and which pair each belongs to."""
+        words = hash_array(np.array([*self.words, None], object)[:-1], categorize=False)
+        keys = (words[self.first] * np.uint64(3) + words[self.second] >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+
+    def pair_answers(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """How often each pair occurs in all blocks, and whether it is this block that counts it as one pair."""
+        found, (_, order) = np.empty(len(self.first), np.int64), self.pair_keys()
+        found[order] = answered(answers, 1)[0]
+        return found >> 1, found & 1 == 1
+
+    def counted(self, copied: list[int] | None) -> np.ndarray:
+        """Which running words are in the first document of their text."""
+        return np.repeat(first_copies(self.hashes, copied), self.n)
+
+
+def block_of(hashes: pa.Scalar, rules: pa.Scalar, positions: pa.Scalar, words: pa.Scalar) -> Block:
+    return Block(hashes.values.to_numpy(), rules.values.to_numpy(), positions.as_py(), words.values.to_pylist())
+
+
+def answered(answers: pa.Table, rows: int) -> np.ndarray:
+    """What all shares answered to one block, in ``rows`` rows of numbers."""
+    parts = [unpacked(a["answer"], rows * a["n"], 8).reshape(rows, -1) for a in answers.sort_by("share").select(["n", "answer"]).to_pylist()]
+    return np.concatenate([np.empty((rows, 0), np.int64), *parts], axis=1).astype(np.int64)
+
+
+def spans_of(share: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The shares among sorted ones, and where each lies."""
+    used, starts = np.unique(share, return_index=True)
+    return used, [slice(*span) for span in zip(starts, np.append(starts[1:], len(share)))]
+
+
+def pair_counts(blocks: DataFrame) -> DataFrame:
+    """``block, share, n, answer``: how often each pair of neighbours in a block occurs in the distinct texts of all blocks.
+
+    An answer is twice the count, and one more in the one block that counts
+    the pair as a kind. A row per share without a block has in ``spread`` how
+    many pairs occur once to four times.
     """
-    asked_of = ["block", "hashes", "copied", "rules", "positions", "words"]
-    shares = max(LEAST_SHARES, (blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARE_WORDS)
+    shares = max(LEAST_SHARES, (blocks.agg(F.sum("running")).first()[0] or 0) // SHARE_PAIRS)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, hashes, copied, rules, positions, words in zip(*(batch[c] for c in asked_of)):
-                words, hashes = words.values.to_pylist(), hashes.values.to_numpy()
-                n = rules.values.to_numpy().reshape(len(hashes), -1)[:, 0]
-                counts = np.repeat(first_copies(hashes, copied.as_py()), n)
-                times = np.bincount(unpacked(positions.as_py(), len(counts))[counts], minlength=len(words))
-                share = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shares >> 32
-                used, starts = np.unique(share, return_index=True)
-                spans = [slice(*span) for span in zip(starts, np.append(starts[1:], len(words)))]
-                joined = [b" ".join(words[span]) for span in spans]
+            for number, copied, *held in zip(*(batch[c] for c in ("block", "copied", *HELD))):
+                block = block_of(*held)
+                keys, order = block.pair_keys()
+                times = np.bincount(block.pair[block.counted(copied.as_py())[block.follows]], minlength=len(order))[order]
+                used, spans = spans_of(keys * shares >> PAIR_BITS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
-                     pa.array([span.stop - span.start for span in spans], pa.int32()), pa.array(map(len, joined), pa.int64()),
-                     pa.array([pa.compress(j, "zstd", asbytes=True) for j in joined], pa.binary()),
-                     pa.array([packed(times[span]) for span in spans], pa.binary())],
-                    ["share", "block", "n", "size", "words", "times"],
+                    [pa.array(used, pa.int32()), pa.array([number.as_py()] * len(used), pa.int64()), pa.array([s.stop - s.start for s in spans], pa.int32()),
+                     pa.array([packed(np.diff(keys[s], prepend=0), 8) for s in spans], pa.binary()), pa.array([packed(times[s]) for s in spans], pa.binary())],
+                    ["share", "block", "n", "keys", "times"],
                 )
 
+    def counted(asked: pa.Table) -> pa.Table:
+        rows = asked.select(["n", "keys", "times"]).to_pylist()
+        keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], 8).astype(np.int64)) for r in rows])
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        totals = np.bincount(which, np.concatenate([unpacked(r["times"], r["n"]) for r in rows])).astype(np.int64)
+        answer = 2 * totals[which]
+        answer[first] += 1
+        parts = np.split(answer, np.cumsum(asked["n"].to_numpy())[:-1])
+        n, spread = len(rows), np.bincount(np.minimum(totals, 5), minlength=6)[1:5]
+        return pa.table({
+            "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "share": pa.array([asked["share"][0].as_py()] * (n + 1), pa.int32()),
+            "n": pa.array([*asked["n"].to_pylist(), 0], pa.int32()), "answer": pa.array([*(packed(a, 8) for a in parts), None], pa.binary()),
+            "spread": pa.array([None] * n + [spread], pa.list_(pa.int64())),
+        })
+
+    asked = blocks.select("block", "copied", *HELD).mapInArrow(dealt, "share int, block long, n int, keys binary, times binary")
+    return asked.groupBy("share").applyInArrow(counted, "block long, share int, n int, answer binary, spread array<long>")
+
+
+def word_counts(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``block, share, n, answer``: the counts of each word of a block in the distinct texts of all blocks, share by share.
+
+    They are how often it occurs, how often it ends a text, and how many
+    pairs that it begins occur once, twice, and three times or more often.
+    One more row per share, without a block, sums it up: ``spread`` has how
+    many words occur once, twice, three and four times and more often, and
+    all occurrences; ``grams`` and ``times`` count the n-grams that spell its words.
+    """
+    shares = max(LEAST_SHARES, (blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARE_WORDS)
+
+    def dealt(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        block = block_of(*(documents[c][0] for c in HELD))
+        words = block.words
+        counts, (total, own) = block.counted(documents["copied"][0].as_py()), block.pair_answers(answers)
+        last = np.append(~block.follows[1:], True)[: len(counts)]
+        own &= total > 0
+        kinds = [block.first[own & (np.minimum(total, 3) == n)] for n in (1, 2, 3)]
+        stats = np.array([np.bincount(at, minlength=len(words)) for at in (block.running[counts], block.running[counts & last], *kinds)])
+        used, spans = spans_of(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shares >> 32)
+        joined = [b" ".join(words[span]) for span in spans]
+        return pa.table(
+            [pa.array(used, pa.int32()), pa.array([documents["block"][0].as_py()] * len(used), pa.int64()),
+             pa.array([span.stop - span.start for span in spans], pa.int32()), pa.array(map(len, joined), pa.int64()),
+             pa.array([pa.compress(j, "zstd", asbytes=True) for j in joined], pa.binary()),
+             pa.array([packed(stats[:, span].ravel()) for span in spans], pa.binary())],
+            ["share", "block", "n", "size", "words", "stats"],
+        )
+
     def counted(asked: pa.Table) -> pa.Table:
         numbers, which, each = Numbers(), [], []
-        for row in asked.select(["n", "size", "words", "times"]).to_pylist():
+        for row in asked.select(["n", "size", "words", "stats"]).to_pylist():
             words = pa.decompress(row["words"], row["size"], "zstd", asbytes=True).split(b" ")
             which.append(np.fromiter(map(numbers.__getitem__, words), np.int64, row["n"]))
-            each.append(unpacked(row["times"], row["n"]))
-        which = np.concatenate(which)
-        totals = np.bincount(which, np.concatenate(each)).astype(np.int64)
-        offsets = np.append(0, np.cumsum(asked["n"].to_numpy()))
-        answers = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(totals[which]))
+            each.append(unpacked(row["stats"], WORD_STATS * row["n"]).reshape(WORD_STATS, -1))
+        at, each = np.concatenate(which), np.concatenate(each, axis=1)
+        sums = np.array([np.bincount(at, row) for row in each]).astype(np.int64)
         codes, times = np.unique(grams([w.decode() + " " for w in numbers], symbol_table())[0], return_counts=True)
-        spread = [*np.bincount(np.minimum(totals, 5), minlength=6)[1:], totals.sum()]
+        spread = [*np.bincount(np.minimum(sums[0], 5), minlength=6)[1:], sums[0].sum()]
         n, share = len(asked), asked["share"][0].as_py()
-        columns = {
+        return pa.table({
             "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()), "share": pa.array([share] * (n + 1), pa.int32()),
-            "counts": pa.concat_arrays([answers, pa.nulls(1, answers.type)]), "spread": pa.array([None] * n + [spread], pa.list_(pa.int64())),
+            "n": pa.array([*asked["n"].to_pylist(), 0], pa.int32()), "answer": pa.array([*(packed(sums[:, w].ravel(), 8) for w in which), None], pa.binary()),
+            "spread": pa.array([None] * n + [spread], pa.list_(pa.int64())),
             "grams": pa.array([None] * n + [codes.astype(np.int32)], pa.list_(pa.int32())), "times": pa.array([None] * n + [times], pa.list_(pa.int64())),
-        }
-        return pa.table(columns)
+        })
 
-    asked = with_copies(blocks).select(*asked_of).mapInArrow(dealt, "share int, block long, n int, size long, words binary, times binary")
-    return asked.groupBy("share").applyInArrow(
-        counted, "block long, share int, counts array<long>, spread array<long>, grams array<int>, times array<long>"
+    answers = pairs.filter("block is not null").select("block", "share", "n", "answer")
+    return (
+        blocks.filter("distinct > 0").select("block", "copied", *HELD).groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(dealt, "share int, block long, n int, size long, words binary, stats binary").groupBy("share")
+        .applyInArrow(counted, "block long, share int, n int, answer binary, spread array<long>, grams array<int>, times array<long>")
     )
 
 
-def fitted(counts: DataFrame) -> Model:
-    """The model from the rows of ``word_counts`` that sum up the shares."""
-    shares = counts.filter("block is null")
-    spread = [int(n or 0) for n in shares.agg(*(F.sum(F.get("spread", F.lit(i))) for i in range(6))).first()]
-    spelt = shares.select(F.explode(F.arrays_zip("grams", "times")).alias("g")).groupBy(F.col("g.grams").alias("gram"))
+def written_alone(df: DataFrame, name: str) -> DataFrame:
+    """As ``written``, but Spark deletes the shuffle files right after: they are large, and ``df`` isn't run again."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return written(df, name)
+    finally:
+        conf.set(cleanup, before)
+
+
+def spread_of(counts: DataFrame, n: int) -> list[int]:
+    """The sums over all shares of the first ``n`` numbers of ``spread``."""
+    return [int(x or 0) for x in counts.filter("block is null").agg(*(F.sum(F.get("spread", F.lit(i))) for i in range(n))).first()]
+
+
+def fitted(counts: DataFrame, pairs: DataFrame) -> Model:
+    """The model from the rows of ``word_counts`` and ``pair_counts`` that sum up the shares."""
+    spread = spread_of(counts, 6)
+    spelt = counts.filter("block is null").select(F.explode(F.arrays_zip("grams", "times")).alias("g")).groupBy(F.col("g.grams").alias("gram"))
     found = spelt.agg(F.sum("g.times").alias("n")).toArrow().sort_by("gram")
     levels = kneser_ney(*(found[c].to_numpy().astype(np.int64) for c in ("gram", "n"))) if len(found) else []
     off = discounts(spread[:4])
     lost = off[1] * spread[0] + off[2] * spread[1] + off[3] * sum(spread[2:5])
-    return Model(levels, max(1, spread[5]), off, lost / max(1, spread[5]))
+    return Model(levels, max(1, spread[5]), off, lost / max(1, spread[5]), discounts(spread_of(pairs, 4)))
 
 
 def scored(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, lang``, the counts of the rules, and ``log_perplexity`` per word (null without words)."""
     blocks = bucketed(word_blocks(docs), "block", "quality_blocks")
-    counts = written(word_counts(blocks), "word_counts")
-    model = docs.sparkSession.sparkContext.broadcast(fitted(counts))
+    marked = blocks.join(written(copies(blocks), "copied_texts").hint("shuffle_hash"), "block", "left")
+    pairs = written_alone(pair_counts(marked), "pair_counts")
+    counts = written_alone(word_counts(marked, pairs), "word_counts")
+    model = docs.sparkSession.sparkContext.broadcast(fitted(counts, pairs))
     kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang")}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measured(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        words = documents["words"].combine_chunks().flatten().to_pylist()
-        shares = answers.sort_by("share")["counts"].combine_chunks().flatten().to_numpy()
-        rules = documents["rules"].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
-        n = rules[:, 0]
-        score = model.value.log_probabilities(words, shares)[unpacked(documents["positions"][0].as_py(), int(n.sum()))]
-        ends, sums = np.cumsum(n), np.append(0.0, np.cumsum(score))
-        per_word = (sums[ends - n] - sums[ends]) / np.maximum(1, n)
+        block = block_of(*(documents[c][0] for c in HELD))
+        stats = answered(answers.filter(pc.invert(answers["of_pairs"])), WORD_STATS)
+        alone = model.value.log_probabilities(block.words, stats[0])
+        score = alone[block.running]
+        score[block.follows] = model.value.after(alone, stats, block, block.pair_answers(answers.filter(answers["of_pairs"]))[0])[block.pair]
+        ends, sums = np.cumsum(block.n), np.append(0.0, np.cumsum(score))
+        per_word = (sums[ends - block.n] - sums[ends]) / np.maximum(1, block.n)
         return pa.table(
-            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "hashes", "langs")), *map(pa.array, rules.T), pa.array(per_word, mask=n == 0)],
+            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "hashes", "langs")), *map(pa.array, block.rules.T), pa.array(per_word, mask=block.n == 0)],
             ["doc_id", "text_hash", "lang", *names, "log_perplexity"],
         )
 
-    answers = counts.filter("block is not null").select("block", "share", "counts")
+    answers = [t.filter("block is not null").select("block", "share", "n", "answer", F.lit(t is pairs).alias("of_pairs")) for t in (pairs, counts)]
     return (
-        blocks.select("block", "doc_ids", "hashes", "langs", "rules", "positions", "words").groupBy("block").cogroup(answers.groupBy("block"))
+        blocks.select("block", "doc_ids", "langs", *HELD).groupBy("block").cogroup(answers[0].unionByName(answers[1]).groupBy("block"))
         .applyInArrow(measured, f"doc_id {kinds['doc_id']}, text_hash long, lang {kinds['lang']}, {RULES}, log_perplexity double")
     )
 

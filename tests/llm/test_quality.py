@@ -67,6 +67,54 @@ def test_a_text_that_fills_most_of_a_language_does_not_push_out_the_others(spark
     assert all(math.isclose(often[i].log_perplexity, r.log_perplexity, rel_tol=1e-9) for i, r in once.items())
 
 
+def test_words_out_of_order_leave_the_band(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(200)]
+    follow = {w: rng.choices(words, k=3) for w in words}
+
+    def prose():
+        text = [rng.choice(words)]
+        while len(text) < 200:
+            text.append(rng.choice(follow[text[-1]]))
+        return text
+
+    texts = [prose() for _ in range(200)]
+    shuffled = [rng.sample(t, len(t)) for t in texts[:5]]
+    rows = [(i, " ".join(t), "en") for i, t in enumerate([*texts, *shuffled])]
+    found = {r.doc_id: r for r in q.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, r in found.items() if r.kept} == set(range(200))
+    assert all(found[200 + i].log_perplexity > found[i].log_perplexity + 1 for i in range(5))
+
+    pairs = Counter(p for _, text, _ in rows for t in [text.split()] for p in zip(t, t[1:]))
+    singles, heads = Counter(w for _, text, _ in rows for w in text.split()), Counter()
+    for (first, _), n in pairs.items():
+        heads[first] += n
+    off = q.discounts([sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)])
+    lost = Counter()
+    for (first, _), n in pairs.items():
+        lost[first] += off[min(n, 3)]
+    by_word = q.discounts([sum(n == k for n in singles.values()) for k in (1, 2, 3, 4)])
+    total, text = sum(singles.values()), texts[0]
+
+    def alone(word):  # all words are frequent, so that spelling adds next to nothing
+        return (singles[word] - 1 - by_word[3]) / total
+
+    score = math.log(alone(text[0]))
+    for first, second in zip(text, text[1:]):
+        n, room = pairs[first, second], heads[first] - 1
+        single = (lost[first] - off[min(n, 3)] + off[min(n - 1, 3)]) / room
+        score += math.log((n - 1 - off[min(n - 1, 3)]) / room + single * alone(second))
+    assert math.isclose(found[0].log_perplexity, -score / len(text), rel_tol=1e-3)
+
+
 def test_no_rows(no_documents):
     assert q.quality(no_documents).count() == 0
     assert q.good_documents(no_documents).columns == no_documents.columns
+
+
+def test_texts_of_no_or_one_word(spark):
+    rows = [(1, None, "en"), (2, " ", "en"), (3, "word", None), (4, "word", None)]
+    for some in (rows[:2], rows):
+        found = {r.doc_id: r for r in q.quality(spark.createDataFrame(some, "doc_id long, text string, lang string").coalesce(1)).collect()}
+        assert [found[i].log_perplexity is None for i, _, _ in some] == [True, True, False, False][: len(some)]
+        assert not any(r.kept for r in found.values())
