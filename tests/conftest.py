@@ -8,10 +8,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

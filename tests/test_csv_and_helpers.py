@@ -3,7 +3,7 @@
 import datetime as dt
 import tempfile
 
-from conftest import data_dir
+from folders import data_dir
 from pyspark.sql import functions as F
 
 from marquee.operators import clean, history

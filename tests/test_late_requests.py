@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
+from folders import data_dir
 from marquee.sources.tables import read_table
 from marquee.streaming import requests as streams
 

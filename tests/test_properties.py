@@ -3,7 +3,7 @@ zero drift from itself, partition independence, and an exact logistic fit."""
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from folders import data_dir
 from pyspark.sql import functions as F
 
 from marquee.operators import drift, history, splits, stats

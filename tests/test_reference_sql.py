@@ -2,7 +2,7 @@
 
 import pytest
 from compare import compare_frames, duckdb_result
-from conftest import data_dir
+from folders import data_dir
 from jobs import job
 
 from marquee.plans.reference import reference_sql, reference_sql_names

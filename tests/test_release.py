@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from folders import data_dir
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics

@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from marquee.operators.kernels import exact_quantiles
 from marquee.plans import slate_jobs

@@ -1,6 +1,6 @@
 """Scoring requests as a stream gives exactly the batch scores, retries and bad rows included."""
 
-from conftest import data_dir
+from folders import data_dir
 
 from marquee.plans.pipelines import batch_score
 from marquee.streaming.requests import stream_score
