@@ -1,15 +1,18 @@
-"""Small shared steps: written intermediate tables, gapless numbering, connected components."""
+"""Small shared steps: written intermediate tables, gapless numbering, connected components, digests in order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import output_path
 
 NUMBERING_BANDS = 256
+DIGESTS_AT_ONCE = 10_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -88,3 +91,32 @@ def components(links: DataFrame) -> DataFrame:
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(1 << 20)))).first())
+
+
+def digests(lines: DataFrame, key: str, order: Sequence[str], line: str) -> DataFrame:
+    """``(key, sha256)``: the digest of the lines of each key in the given order, with line breaks between them.
+
+    Each task hashes sorted lines one by one, so a key may have more than fit into memory.
+    """
+    schema = lines.select(key, F.lit("").alias("sha256")).schema
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, found, digest = [], [], None
+        for batch in batches:
+            for k, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                if digest is None or k != keys[-1]:
+                    if digest is not None:
+                        found.append(digest.hexdigest())
+                    keys.append(k)
+                    digest = hashlib.sha256(text.encode())
+                else:
+                    digest.update(b"\n" + text.encode())
+            if len(found) > DIGESTS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(keys[:-1], batch[0].type), pa.array(found)], [key, "sha256"])
+                keys, found = keys[-1:], []
+        if digest is not None:
+            found.append(digest.hexdigest())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, batch[0].type), pa.array(found)], [key, "sha256"])
+
+    dealt = lines.repartition(key).sortWithinPartitions(key, *order)
+    return dealt.select(key, line).mapInArrow(hashed, schema)
