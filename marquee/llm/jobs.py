@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_duplicates, languages, mixing, near_duplicates, personal_data, quality, shards, tokens, web_archive
+from marquee.llm import exact_duplicates, languages, mixing, near_duplicates, nearest, personal_data, quality, shards, tokens, web_archive
 from marquee.session import output_path
 
 
@@ -93,3 +93,9 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector, by id."""
+    vectors = nearest.whole_vectors(table(spark, folder, "embeddings"), "embedding")
+    return nearest.top_products(vectors, vectors.filter("vec_id % 50 = 0"))
