@@ -58,7 +58,7 @@ class Ensemble:
     def save(self, spark: SparkSession, path: str, feature_version: str, features: Sequence[str]) -> None:
         """Write every base model, the meta-model if there is one, and how they are joined."""
         for name, model in self.bases.items():
-            models.save_model(model, f"{path}/bases/{name}", feature_version, features)
+            models.save_model(spark, model, f"{path}/bases/{name}", feature_version, features)
         if self.meta is not None:
             self.meta.write().overwrite().save(f"{path}/meta")
         recipe = [(list(self.bases), json.dumps(self.weights), self.meta is not None)]

@@ -9,10 +9,12 @@ scores raw feature records exactly as it was trained.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -21,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import metrics
+from marquee.session import work_dir
 
 LABEL = "hit"
 WEIGHT = "_weight"
 FIT_THREADS = 4
+#: A fit has hundreds of short jobs; more tasks than the rows need would only slow them down.
+ROWS_PER_TASK = 50_000
 
 # Booster presets: the depth-3 pair that formed the final ensemble, and a
 # small preset for quick experiments.
@@ -129,7 +134,7 @@ def tree_estimator(kind: str, train: DataFrame, features: Sequence[str], params:
         est = RandomForestClassifier(**{"featureSubsetStrategy": "sqrt", **common, **params})
     else:
         extra = {"validationIndicatorCol": validation_col} if validation_col else {}
-        est = GBTClassifier(**{"subsamplingRate": 0.8, "featureSubsetStrategy": "all", **common, **extra, **params})
+        est = GBTClassifier(**{"subsamplingRate": 0.8, "featureSubsetStrategy": "all", "checkpointInterval": 40, **common, **extra, **params})
     est.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     return Pipeline(stages=[
         preprocessing_stage(state),
@@ -156,6 +161,27 @@ def fit_many(builders: Mapping[str, Callable[[], tuple[Pipeline, DataFrame]]]) -
         return dict(pool.map(run, builders.items()))
 
 
+def fitted_once(rows: DataFrame, features: Sequence[str], settings: Mapping, build: Callable[[DataFrame], Pipeline]) -> PipelineModel:
+    """The model of ``settings`` for ``rows``: loaded if any earlier job fitted it to equal rows, else fitted and kept.
+
+    Models lie in the shared work folder under a digest of their settings,
+    features and training rows. Numbers that agree to six decimals count as equal.
+    """
+    spark = rows.sparkSession
+    columns = [c for c in (*features, LABEL, WEIGHT) if c in rows.columns]
+    row = F.xxhash64(*(F.round(F.col(quoted(c)).cast("double"), 6) for c in columns))
+    n, *sums = rows.agg(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    told = json.dumps([dict(settings), columns, n, list(map(str, sums))], sort_keys=True)
+    path = f"{work_dir(spark)}/marquee/models/{hashlib.sha256(told.encode()).hexdigest()}"
+    try:
+        return load_model(spark, path)[0]
+    except AnalysisException:  # its metadata, which is written last, isn't there
+        few = rows.coalesce(-(-n // ROWS_PER_TASK) or 1)
+        model = build(few).fit(few)
+        save_model(spark, model, path, "", features)
+        return model
+
+
 def logistic_coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray().tolist()
@@ -167,19 +193,18 @@ def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[t
     return list(zip(features, imp))
 
 
-def save_model(model: PipelineModel, path: str, feature_version: str, features: Sequence[str],
+def save_model(spark: SparkSession, model: PipelineModel, path: str, feature_version: str, features: Sequence[str],
                threshold: float = 0.5, model_version: str = "local") -> None:
     """Saves the pipeline and a one-row metadata table beside it."""
     model.write().overwrite().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
     meta = {"feature_version": feature_version, "features": json.dumps(list(features)),
             "threshold": float(threshold), "model_version": model_version}
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/metadata")
 
 
 def load_model(spark, path: str) -> tuple[PipelineModel, dict]:
-    model = PipelineModel.load(f"{path}/pipeline")
     meta = spark.read.json(f"{path}/metadata").first().asDict()
+    model = PipelineModel.load(f"{path}/pipeline")
     meta["features"] = json.loads(meta["features"])
     return model, meta
 

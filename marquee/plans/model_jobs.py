@@ -3,7 +3,10 @@ validation, ensembles, experiments and scoring with a saved pipeline."""
 
 from __future__ import annotations
 
+import json
 import random
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import attribution, ensembles, metrics, models, runlog, splits, stats
+from marquee.operators import attribution, ensembles, metrics, models, runlog, splits, stats, trials
 from marquee.plans import analysis_jobs, features
 from marquee.session import output_path
 from marquee.sources.tables import read_table
@@ -42,7 +45,7 @@ def fit_logistic(spark: SparkSession, root: str, c: float = 0.1):
 def train_logistic(spark: SparkSession, root: str, c: float = 0.1) -> DataFrame:
     """Coefficients of the class-balanced L2 logistic regression; the fitted pipeline is saved."""
     films, model = fit_logistic(spark, root, c)
-    models.save_model(model, output_path(spark, "logistic_model"), "catalogue_v1", LOGISTIC_FEATURES)
+    models.save_model(spark, model, output_path(spark, "logistic_model"), "catalogue_v1", LOGISTIC_FEATURES)
     rows = models.logistic_coefficients(model, LOGISTIC_FEATURES)
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
@@ -146,7 +149,7 @@ def train_forest(spark: SparkSession, root: str, preset: str = "baseline") -> Da
     """Class-balanced random forest: metrics per split; the pipeline is saved."""
     frame = model_frame(spark, root)
     model = _fit_tree("forest", frame, models.FOREST_PRESETS[preset])
-    models.save_model(model, output_path(spark, "forest_model"), features.FEATURE_VERSION, MODEL_FEATURES)
+    models.save_model(spark, model, output_path(spark, "forest_model"), features.FEATURE_VERSION, MODEL_FEATURES)
     return _split_metrics(model, frame, "forest")
 
 
@@ -156,8 +159,10 @@ def fit_boosted(spark: SparkSession, root: str, preset: str = "final_b"):
     train = frame.where(F.col("split") == "train")
     weighted = models.with_positive_weight(frame.drop(models.WEIGHT), train).checkpoint()
     fit_rows = weighted.where(F.col("split") == "train")
-    est = models.tree_estimator("boosted", fit_rows, MODEL_FEATURES, models.BOOSTED_PRESETS[preset], impute=["runtime"])
-    return frame, est.fit(fit_rows)
+    settings = models.BOOSTED_PRESETS[preset]
+    return frame, models.fitted_once(
+        fit_rows, MODEL_FEATURES, {"model": "boosted", **settings},
+        lambda rows: models.tree_estimator("boosted", rows, MODEL_FEATURES, settings, impute=["runtime"]))
 
 
 def train_boosted(spark: SparkSession, root: str, preset: str = "final_b") -> DataFrame:
@@ -169,7 +174,7 @@ def train_boosted(spark: SparkSession, root: str, preset: str = "final_b") -> Da
     a few dozen boosting rounds.
     """
     frame, model = fit_boosted(spark, root, preset)
-    models.save_model(model, output_path(spark, "boosted_model"), features.FEATURE_VERSION, MODEL_FEATURES)
+    models.save_model(spark, model, output_path(spark, "boosted_model"), features.FEATURE_VERSION, MODEL_FEATURES)
     return _split_metrics(model, frame, "boosted").withColumn("trees", F.lit(model.stages[-1].getNumTrees))
 
 
@@ -205,25 +210,14 @@ def candidate(name: str, train: DataFrame, params: dict | None = None, feats=MOD
 CANDIDATES = ["logistic", "forest", "boosted"]
 
 
-def fold_scores(frame: DataFrame, fold_col: str, k: int, names, params_of=lambda name: None, feats=MODEL_FEATURES) -> DataFrame:
-    """Scores of every (model, fold) fit on its own train part and its held-out part, as one table."""
-    builders = {}
-    for name in names:
-        for f in range(k):
-            def build(name=name, f=f):
-                rows = frame.where(F.col(fold_col) != f)
-                return candidate(name, rows, params_of(name), feats), rows
-            builders[(name, f)] = build
-    fitted = models.fit_many(builders)
-    parts = []
-    for (name, f), model in fitted.items():
-        part = F.when(F.col(fold_col) == f, "val").otherwise("train")
-        parts.append(models.score(model, frame).select("id", "hit", "score", F.lit(name).alias("model"),
-                                                       F.lit(f).alias("fold"), part.alias("part")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def fold_scores(train: DataFrame, k: int, params: dict | None = None) -> DataFrame:
+    """Scores of every (candidate, fold) fitted on its own train part and its held-out part, as one table.
+
+    Large tables are represented by a sample (``trials.MAX_ROWS``).
+    """
+    params = params or {}
+    data = trials.sample(splits.kfold_assign(train, "hit", "id", k), MODEL_FEATURES)
+    return trials.fold_scores(train.sparkSession, data, [(m, {**SETTINGS[m], **params.get(m, {})}) for m in CANDIDATES], k)
 
 
 def cv_summary(scores: DataFrame) -> DataFrame:
@@ -242,8 +236,8 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5, params: dict | No
     """
     params = params or {}
     frame = model_frame(spark, root)
-    train = splits.kfold_assign(frame.where(F.col("split") == "train"), "hit", "id", k).checkpoint()
-    summary = cv_summary(fold_scores(train, "fold", k, CANDIDATES, params.get))
+    train = frame.where(F.col("split") == "train")
+    summary = cv_summary(fold_scores(train, k, params).checkpoint()).checkpoint()
     f2 = summary.where(F.col("metric") == "f2").groupBy("model").agg(
         F.max(F.when(F.col("part") == "train", F.col("mean"))).alias("_tr"), F.max(F.when(F.col("part") == "val", F.col("mean"))).alias("_va"))
     gate = f2.select("model", F.when(F.col("_tr") - F.col("_va") > 0.20, "overfit").when(F.col("_va") < 0.50, "underfit").otherwise("ok").alias("gate"), "_va")
@@ -276,6 +270,25 @@ RECOVERY_SPACE = {
     "boosted": lambda r: {"maxIter": r.randint(100, 800), "stepSize": 10 ** r.uniform(-2, -1), "maxDepth": 2},
 }
 OVERFIT_GAP = 0.20
+#: The share of its trees and the number of folds that a trial gets on each rung of a search; the last has all.
+RUNGS = [(0.1, 2), (0.4, 3), (1.0, None)]
+
+
+class Trial(NamedTuple):
+    """One set of parameters and what cross-validation found on the last rung that it reached."""
+
+    model: str
+    stage: str
+    trial: int
+    params: str
+    cv_train_f2: float
+    cv_val_f2: float
+    gap: float
+    objective: float
+    cv_val_sd: float
+    rung: int
+    trees: int | None
+    folds: int
 
 
 def after_recovery(best: tuple, recovery: list, limit: float = OVERFIT_GAP) -> tuple:
@@ -289,65 +302,101 @@ def after_recovery(best: tuple, recovery: list, limit: float = OVERFIT_GAP) -> t
 
 
 def search_models(train: DataFrame, n_trials: int, k: int, max_gap: float = 0.10, seed: int = 42,
-                  spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> tuple[list, dict]:
+                  spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> tuple[list[Trial], dict[str, Trial]]:
     """All trials of a seeded random search by cross-validation on ``train``, and each model's best one, re-tuned if it overfits.
 
-    ``spaces`` are those of the search and of the re-tuning.
+    Every trial of a model starts with a tenth of its trees on two folds. The
+    best third go on with more of both, and the best third of those are judged
+    in full; only they can win. ``spaces`` are those of the search and of the
+    re-tuning. Each model's usual settings are judged in full as well.
     """
-    train = splits.kfold_assign(train, "hit", "id", k).checkpoint()
+    spark = train.sparkSession
+    data = trials.sample(splits.kfold_assign(train, "hit", "id", k), MODEL_FEATURES)
     rng = random.Random(seed)
 
-    def run(stage, trials):
+    def judged(stage: str, entered: list[tuple[str, int, dict]], rung: int) -> list[Trial]:
+        share, folds = RUNGS[rung]
+        folds = min(folds or k, k)
+        numbered = [(i, m, _with_fewer_trees(params, share)) for i, (m, _, params) in enumerate(entered)]
+        counts = trials.fold_counts(spark, data, numbered, folds)
+        f2 = metrics.threshold_metrics(counts).groupBy("trial", "part").agg(F.avg("f2").alias("f2"), F.stddev_pop("f2").alias("sd"))
+        found = {(r["trial"], r["part"]): r for r in f2.collect()}
         out = []
-        for m, t, params in trials:
-            s = cv_summary(fold_scores(train, "fold", k, [m], lambda _n, p=params: p)).where(F.col("metric") == "f2")
-            r = {x["part"]: x["mean"] for x in s.collect()}
-            gap = r["train"] - r["val"]
-            out.append((m, stage, t, json_dumps(params), float(r["train"]), float(r["val"]), float(gap),
-                        float(r["val"] - 4 * max(0.0, abs(gap) - max_gap))))
+        for i, m, fitted in numbered:
+            on_train, on_val = found[i, "train"]["f2"], found[i, "val"]["f2"]
+            gap = on_train - on_val
+            out.append(Trial(m, stage, entered[i][1], json_dumps(entered[i][2]), on_train, on_val, gap, on_val - 4 * max(0.0, abs(gap) - max_gap),
+                             found[i, "val"]["sd"], rung + 1, fitted.get("numTrees") or fitted.get("maxIter"), folds))
         return out
 
-    rows = run("search", [(m, t, spaces[0][m](rng)) for m in CANDIDATES for t in range(n_trials)])
-
-    def best_of(trials):
-        return max(trials, key=lambda x: (x[7], -x[2])) if trials else None
-
-    best = {m: best_of([x for x in rows if x[0] == m]) for m in CANDIDATES}
-    overfit = [m for m in CANDIDATES if best[m] is not None and abs(best[m][6]) > OVERFIT_GAP]
-    recovery = run("recovery", [(m, t, spaces[1][m](rng)) for m in overfit for t in range(n_trials)])
-    rows += recovery
+    def run(stage: str, names: list[str], space: dict) -> list[Trial]:
+        entered = [(m, t, space[m](rng)) for m in names for t in range(n_trials)]
+        last: dict[tuple[str, int], Trial] = {}
+        for rung in range(len(RUNGS)):
+            results = judged(stage, entered, rung) if entered else []
+            last |= {(x.model, x.trial): x for x in results}
+            if rung < len(RUNGS) - 1:
+                kept = {(x.model, x.trial) for m in names for x in _best_first([x for x in results if x.model == m])[: -(-n_trials // 3 ** (rung + 1))]}
+                entered = [e for e in entered if e[:2] in kept]
+        return list(last.values())
+
+    rows = judged("usual", [(m, 0, dict(SETTINGS[m])) for m in CANDIDATES], len(RUNGS) - 1) + run("search", CANDIDATES, spaces[0])
+
+    def best_of(stage: str, m: str, among: list[Trial]) -> list[Trial]:
+        return _best_first([x for x in among if (x.stage, x.model, x.rung) == (stage, m, len(RUNGS))])
+
+    best = {m: best_of("search", m, rows)[0] for m in CANDIDATES}
+    overfit = [m for m in CANDIDATES if abs(best[m].gap) > OVERFIT_GAP]
+    rows += run("recovery", overfit, spaces[1])
     for m in overfit:
-        best[m] = after_recovery(best[m], [x for x in recovery if x[0] == m])
+        best[m] = after_recovery(best[m], best_of("recovery", m, rows))
     return rows, best
 
 
+def _best_first(found: list[Trial]) -> list[Trial]:
+    return sorted(found, key=lambda x: (-x.objective, x.trial))
+
+
+def _with_fewer_trees(params: dict, share: float) -> dict:
+    return {name: max(1, round(value * share)) if name in ("numTrees", "maxIter") else value for name, value in params.items()}
+
+
 def tune_models(spark: SparkSession, root: str, n_trials: int = 50, k: int = 5, max_gap: float = 0.10, seed: int = 42,
                 spaces: tuple[dict, dict] = (SEARCH_SPACE, RECOVERY_SPACE)) -> DataFrame:
     """Seeded random search per model; objective = CV F2 - 4 max(0, |train - val| - max_gap).
 
-    Returns every trial with its objective and ``stage`` ('search' or
-    'recovery'). A model whose best search trial overfits (gap above 0.20)
-    is re-tuned in a narrower space; the best recovery trial replaces the
-    model's best only if its gap is within 0.20 and its objective is higher.
-    Per model the best trial is marked, overfitting trials are flagged, and
-    the overall winner among the non-overfitting bests is marked.
+    Returns every trial with its objective, how far it went (``rung``,
+    ``trees``, ``folds``) and ``stage``: 'usual' for a model's settings without
+    a search, 'search', or 'recovery'. A model whose best search trial overfits
+    (gap above 0.20) is re-tuned in a narrower space; the best recovery trial
+    replaces the model's best only if its gap is within 0.20 and its objective
+    is higher. Per model the best trial is marked, with its gain in CV F2 over
+    the usual settings; ``within_noise`` tells that the gain is below their
+    deviation over the folds. The winner among the bests that don't overfit is
+    marked, fitted to all training films and kept for later jobs.
     """
     frame = model_frame(spark, root)
-    rows, best = search_models(frame.where(F.col("split") == "train"), n_trials, k, max_gap, seed, spaces)
-    chosen = {(x[0], x[1], x[2]) for x in best.values() if x is not None}
-    df = spark.createDataFrame(
-        [(*x, (x[0], x[1], x[2]) in chosen) for x in rows],
-        "model string, stage string, trial int, params string, cv_train_f2 double, cv_val_f2 double, gap double, "
-        "objective double, best_for_model boolean")
-    ranked = df.withColumn("overfit", F.abs("gap") > OVERFIT_GAP)
-    healthy = [x for x in best.values() if x is not None and abs(x[6]) <= OVERFIT_GAP]
-    winner = max(healthy, key=lambda x: (x[7], x[0]))[0] if healthy else None
-    return ranked.withColumn("winner", F.col("best_for_model") & (F.col("model") == F.lit(winner)))
+    train = frame.where(F.col("split") == "train")
+    rows, best = search_models(train, n_trials, k, max_gap, seed, spaces)
+    usual = {x.model: x for x in rows if x.stage == "usual"}
+    healthy = [x for x in best.values() if abs(x.gap) <= OVERFIT_GAP]
+    winner = max(healthy, key=lambda x: (x.objective, x.model)) if healthy else None
+    if winner:
+        fit_bases(train, {winner.model: json.loads(winner.params)}, [winner.model])
 
+    def marks(x: Trial) -> tuple:
+        if x is not best[x.model]:
+            return False, None, None, False
+        gain = x.cv_val_f2 - usual[x.model].cv_val_f2
+        return True, gain, gain < usual[x.model].cv_val_sd, x is winner
+
+    return spark.createDataFrame(
+        [(*x, abs(x.gap) > OVERFIT_GAP, *marks(x)) for x in rows],
+        "model string, stage string, trial int, params string, cv_train_f2 double, cv_val_f2 double, gap double, objective double, "
+        "cv_val_sd double, rung int, trees int, folds int, overfit boolean, best_for_model boolean, gain double, within_noise boolean, winner boolean")
 
-def json_dumps(obj) -> str:
-    import json
 
+def json_dumps(obj) -> str:
     return json.dumps(obj, sort_keys=True)
 
 
@@ -397,16 +446,20 @@ def walk_forward_cv(spark: SparkSession, root: str, pivot_year: int = 2010) -> D
 # ---- ensembles and comparisons ----------------------------------------------
 
 def fit_bases(rows: DataFrame, params: dict | None = None, names=CANDIDATES) -> dict:
-    """Every named candidate fitted on ``rows``, with ``params`` by model name."""
+    """Every named candidate fitted on ``rows``, with ``params`` by model name; fits that an earlier job made are loaded."""
     params = params or {}
-    return models.fit_many({m: (lambda m=m: (candidate(m, rows, params.get(m)), rows)) for m in names})
+
+    def fit(name: str):
+        settings = {"model": name, **SETTINGS[name], **params.get(name, {})}
+        return models.fitted_once(rows, MODEL_FEATURES, settings, lambda some: candidate(name, some, params.get(name)))
+
+    with ThreadPoolExecutor(max_workers=models.FIT_THREADS) as pool:
+        return dict(zip(names, pool.map(fit, names)))
 
 
 def stacked(train: DataFrame, bases: dict, k: int = 5, params: dict | None = None) -> ensembles.Ensemble:
     """``bases``, fitted on all of ``train``, under a meta-model that learned from out-of-fold scores of models like them."""
-    params = params or {}
-    folds = splits.kfold_assign(train, "hit", "id", k).checkpoint()
-    held_out = fold_scores(folds, "fold", k, CANDIDATES, params.get).where("part = 'val'")
+    held_out = fold_scores(train, k, params).where("part = 'val'")
     table = held_out.groupBy("id", "hit").pivot("model", CANDIDATES).agg(F.first("score"))
     table = table.withColumnsRenamed({m: ensembles.score_column(m) for m in CANDIDATES}).checkpoint()
     return ensembles.Ensemble(bases, meta=ensembles.fit_meta(table, CANDIDATES))
@@ -420,12 +473,20 @@ def blended(train: DataFrame, params: dict | None = None) -> ensembles.Ensemble:
     return ensembles.Ensemble(bases, meta=ensembles.fit_meta(table, CANDIDATES))
 
 
+def fit_ensembles(train: DataFrame, k: int = 5, params: dict | None = None) -> tuple[dict, ensembles.Ensemble, ensembles.Ensemble]:
+    """The candidates fitted on ``train``, and their stacking and blending; fits that don't need each other run side by side."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        blending = pool.submit(blended, train, params)
+        bases = fit_bases(train, params)
+        return bases, stacked(train, bases, k, params), blending.result()
+
+
 def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2, params: dict | None = None) -> tuple[DataFrame, list]:
     """Scores of every film by each base model, a validation-F2-weighted soft vote of the top ``top``, stacking
     and blending, as one long table ``(id, hit, split, score, ensemble)``; also the vote's members."""
     frame = model_frame(spark, root)
     train = frame.where(F.col("split") == "train")
-    bases = fit_bases(train, params)
+    bases, stacking, blending = fit_ensembles(train, k, params)
     columns = [ensembles.score_column(m) for m in CANDIDATES]
     table = ensembles.base_scores(bases, frame).select("id", "hit", "split", *columns).checkpoint()
     long = table.unpivot(["id", "hit", "split"], columns, "ensemble", "score").withColumn(
@@ -433,8 +494,7 @@ def ensemble_scores(spark: SparkSession, root: str, k: int = 5, top: int = 2, pa
     val_f2 = {r["ensemble"]: r["f2"] for r in metrics.binary_metrics(long.where("split = 'val'"), groups=["ensemble"]).collect()}
     chosen = sorted(val_f2, key=lambda m: (-val_f2[m], m))[:top]
     vote = ensembles.Ensemble(bases, {m: val_f2[m] for m in chosen} or {m: 1.0 for m in CANDIDATES})
-    joined = {"soft_vote": vote.join(table), "stacking": stacked(train, bases, k, params).join(table),
-              "blending": blended(train, params).score(frame)}
+    joined = {"soft_vote": vote.join(table), "stacking": stacking.join(table), "blending": blending.score(frame)}
     for name, scored in joined.items():
         long = long.unionByName(scored.select("id", "hit", "split", F.lit(name).alias("ensemble"), "score"))
     return long, chosen

@@ -146,7 +146,7 @@ def train_served_model(spark: SparkSession, root: str, path: str | None = None)
     weighted = models.with_balanced_weights(frame, frame).checkpoint()
     model = models.logistic_estimator(weighted, MODEL_FEATURES, 0.1, impute=["runtime"]).fit(weighted)
     target = path or output_path(spark, "served_model")
-    models.save_model(model, target, features.FEATURE_VERSION, MODEL_FEATURES, 0.5, MODEL_VERSION)
+    models.save_model(spark, model, target, features.FEATURE_VERSION, MODEL_FEATURES, 0.5, MODEL_VERSION)
     return target
 
 

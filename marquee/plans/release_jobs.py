@@ -28,14 +28,14 @@ def release_candidates(train: DataFrame, n_trials: int = 50, k: int = 5, seed: i
     params = {m: json.loads(best[m][3]) for m in CANDIDATES}
     f2 = {m: best[m][5] for m in CANDIDATES}
     order = sorted(CANDIDATES, key=lambda m: (-f2[m], m))
-    bases = model_jobs.fit_bases(train, params)
+    bases, stacking, blending = model_jobs.fit_ensembles(train, k, params)
 
     def vote(n: int) -> Ensemble:
         return Ensemble({m: bases[m] for m in order[:n]}, {m: f2[m] for m in order[:n]})
 
     return {
         "best_single": vote(1), "voting_top2": vote(2), "voting_top3": vote(3),
-        "stacking": model_jobs.stacked(train, bases, k, params), "blending": model_jobs.blended(train, params),
+        "stacking": stacking, "blending": blending,
     }
 
 
@@ -60,6 +60,7 @@ def model_release(spark: SparkSession, root: str, n_trials: int = 50, k: int = 5
     columns, with the decision) and ``run_features``; the run log stays as it is.
     """
     out = out or output_path(spark, "model_release")
+    spark.createDataFrame([(root,)], "tables string").coalesce(1).write.json(f"{out}/started")  # fails if the folder was used before
     frame = model_jobs.model_frame(spark, root)
     candidates = release_candidates(frame.where(F.col("split") == "train"), n_trials, k, seed, spaces)
 
