@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import round_half_away
+from marquee.functions.tails import ks_p_value
+from marquee.operators.kernels import prefix_sums
 from marquee.operators.stats import ks_two_sample, long_values
 
 PSI_BINS = 10
@@ -143,3 +145,51 @@ def drift_risk(report: DataFrame, importance: DataFrame) -> DataFrame:
     return scored.select("feature", "psi", "psi_level", "importance", "risk_score", "drift").withColumns(
         {c: totals.select(F.col(c).cast("long")).scalar() for c in ("n_features", "n_drifted", "n_high_risk")}
     ).orderBy(F.desc("risk_score"), "feature")
+
+
+def value_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``(*groups, feature, value, n)``: a histogram of every feature; those of several tables merge by adding ``n``."""
+    return long_values(rows, features, list(groups)).groupBy(*groups, "feature", "value").agg(F.count("*").alias("n"))
+
+
+def grouped_drift(ref: DataFrame, prod: DataFrame, groups: Sequence[str], ks_alpha: float = 0.05, bins: int = PSI_BINS) -> DataFrame:
+    """The statistics of :func:`drift_report` for each group of production values against the whole baseline.
+
+    ``ref`` has :func:`value_counts` of the baseline and ``prod`` those of every
+    group. The gap between two distributions is largest at a production value or
+    just below one, so the baseline is ranked once, together with the values that occur in production.
+    """
+    g = [*groups, "feature"]
+    both = ref.select("feature", "value", "n").unionByName(prod.select("feature", "value", F.lit(0).cast("long").alias("n")))
+    ranked = prefix_sums(both.groupBy("feature", "value").agg(F.sum("n").alias("n")), ["feature"], "value", ["n"])
+    ranked = ranked.select("feature", "value", F.col("cum_n").alias("_ref"), F.col("n").alias("_ref_own"))
+    mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
+    whole = ref.groupBy("feature").agg(
+        F.sum("n").alias("n_ref"), mean.alias("_mr"), F.bool_and(F.col("value").isin(0.0, 1.0)).alias("_binary"),
+        (F.min("value") - EDGE_PAD).alias("_lo"), (F.max("value") + EDGE_PAD).alias("_hi"))
+    sizes = prod.groupBy(*g).agg(F.sum("n").alias("n_prod"), mean.alias("_mp"))
+    held = prefix_sums(prod, g, "value", ["n"]).join(ranked, ["feature", "value"]).join(sizes, g).join(F.broadcast(whole), "feature")
+    at = F.abs(F.col("_ref") / F.col("n_ref") - F.col("cum_n") / F.col("n_prod"))
+    below = F.abs((F.col("_ref") - F.col("_ref_own")) / F.col("n_ref") - (F.col("cum_n") - F.col("n")) / F.col("n_prod"))
+    ks = held.groupBy(*g).agg(F.max(F.greatest(at, below)).alias("ks_stat"))
+
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    place = sum((F.col("value") >= F.col("_lo") + F.lit(i) * width).cast("int") for i in range(1, bins))
+    inside = F.col("value").between(F.col("_lo"), F.col("_hi"))
+
+    def shares(counts: DataFrame, by: list[str], out: str) -> DataFrame:
+        placed = counts.join(F.broadcast(whole), "feature").where(inside)
+        return placed.groupBy(*by, place.alias("bin")).agg(F.sum("n").alias(out))
+
+    grid = sizes.join(F.broadcast(whole), "feature").select(*g, "n_ref", "n_prod", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    filled = grid.join(shares(ref, ["feature"], "_r"), ["feature", "bin"], "left").join(shares(prod, g, "_p"), [*g, "bin"], "left")
+    p, q = (F.greatest(F.coalesce(c, F.lit(0)) / n, F.lit(PSI_FLOOR)) for c, n in ((F.col("_r"), F.col("n_ref")), (F.col("_p"), F.col("n_prod"))))
+    continuous = filled.groupBy(*g).agg(F.sum((q - p) * F.log(q / p)).alias("_psi"))
+
+    out = sizes.join(F.broadcast(whole), "feature").join(ks, g).join(continuous, g)
+    psi = F.when(F.col("_binary"), psi_binary_expr(F.col("_mr"), F.col("_mp"))).otherwise(F.col("_psi"))
+    level = psi_level(F.col("psi"))
+    return out.withColumns({"psi": psi, "ks_pvalue": ks_p_value("ks_stat", "n_ref", "n_prod")}).select(
+        *g, "n_ref", "n_prod", round_half_away(F.col("_mr"), 4).alias("mean_ref"), round_half_away(F.col("_mp"), 4).alias("mean_prod"),
+        "ks_stat", "ks_pvalue", "psi", level.alias("psi_level"),
+        F.coalesce(level.isin("medium", "high") | (F.col("ks_pvalue") < ks_alpha), F.lit(False)).alias("drift"))

@@ -307,6 +307,50 @@ def resampled_f2(n_boot: int = 1000, alpha: float = 0.05, seed: int = 42) -> Col
     return interval("tp", "fp", "fn", "tn")
 
 
+#: What a film is (1 for a hit), what a model calls it, and what the model before it called it.
+VERDICT_PAIRS = [(hit, called, before) for hit in (1, 0) for called in (True, False) for before in (True, False)]
+
+
+def verdict_pairs(score: Column, before: Column, threshold: Column | float, label: str = "hit") -> Column:
+    """An aggregate: how many rows fall to each of ``VERDICT_PAIRS``."""
+    called, earlier = score >= threshold, before >= threshold
+    return F.array(*[F.count_if((F.col(label) == h) & (called == c) & (earlier == b)) for h, c, b in VERDICT_PAIRS])
+
+
+def paired_f2(pairs: str | Column, n_boot: int = 1000, alpha: float = 0.05, seed: int = 42) -> Column:
+    """``f2, delta`` (from the model before) and their percentile intervals ``low, high, delta_low, delta_high``.
+
+    Each class is resampled at its own size. Both models are judged on the same
+    draws: the counts of :func:`verdict_pairs` are redrawn together.
+    """
+
+    @F.pandas_udf("f2 double, low double, high double, delta double, delta_low double, delta_high double")
+    def judged(counts: pd.Series) -> pd.DataFrame:
+        hits = np.array([h for h, _, _ in VERDICT_PAIRS]) == 1
+        called, before = (np.array([v[i] for v in VERDICT_PAIRS]) for i in (1, 2))
+        found = []
+        for row in counts:
+            row = np.asarray(row, np.int64)
+            rng = np.random.default_rng([seed, *row.tolist()])
+            drawn = np.zeros((n_boot + 1, len(row)), np.int64)
+            drawn[0] = row
+            for of_class in (hits, ~hits):
+                n = row[of_class].sum()
+                if n:
+                    drawn[1:, of_class] = rng.multinomial(n, row[of_class] / n, n_boot)
+
+            def f2(positive: np.ndarray) -> np.ndarray:
+                tp, fp = drawn[:, hits & positive].sum(1), drawn[:, ~hits & positive].sum(1)
+                return 5 * tp / np.maximum(1, tp + 4 * row[hits].sum() + fp)
+
+            values, deltas = f2(called), f2(called) - f2(before)
+            ends = [100 * alpha / 2, 100 - 100 * alpha / 2]
+            found.append((values[0], *np.percentile(values[1:], ends), deltas[0], *np.percentile(deltas[1:], ends)))
+        return pd.DataFrame(found, columns=["f2", "low", "high", "delta", "delta_low", "delta_high"])
+
+    return judged(pairs)
+
+
 def classification_report(scored: DataFrame, label: str = "hit", score: str = "score", threshold: float = 0.5,
                           groups: Sequence[str] = ()) -> DataFrame:
     """Per group: one row per class (0, 1) with its confusion-matrix row, precision, recall, F1 and support,

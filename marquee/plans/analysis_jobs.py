@@ -240,7 +240,7 @@ def group_histogram(spark: SparkSession, root: str, bins: int = 40) -> DataFrame
     return profile.group_histogram(films, "hit", "x", bins)
 
 
-def _flagged(spark: SparkSession, root: str) -> DataFrame:
+def flagged(spark: SparkSession, root: str) -> DataFrame:
     return features.structural_columns(_usable(spark, root))
 
 
@@ -258,7 +258,7 @@ def rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_by_flag(spark: SparkSession, root: str) -> DataFrame:
-    return profile.rate_by_flags(_flagged(spark, root), FLAGS)
+    return profile.rate_by_flags(flagged(spark, root), FLAGS)
 
 
 def rate_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +287,7 @@ READINESS_COLUMNS = [
 
 
 def readiness_report(spark: SparkSession, root: str) -> DataFrame:
-    return profile.readiness_checks(_flagged(spark, root).select(*READINESS_COLUMNS))
+    return profile.readiness_checks(flagged(spark, root).select(*READINESS_COLUMNS))
 
 
 def label_shift(spark: SparkSession, root: str) -> DataFrame:
@@ -315,16 +315,16 @@ def top_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 # ---- significance screens --------------------------------------------------
 
 def chi_square_screen(spark: SparkSession, root: str) -> DataFrame:
-    return stats.chi_square(_flagged(spark, root), FLAGS, "hit", name="flag")
+    return stats.chi_square(flagged(spark, root), FLAGS, "hit", name="flag")
 
 
 def mann_whitney_screen(spark: SparkSession, root: str) -> DataFrame:
-    return stats.mann_whitney(_flagged(spark, root), SCREEN_NUMERICS, "hit")
+    return stats.mann_whitney(flagged(spark, root), SCREEN_NUMERICS, "hit")
 
 
 def univariate_screening(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
     """Chi-square for features with at most 10 distinct values, else the rank test; Bonferroni cut."""
-    films = _flagged(spark, root)
+    films = flagged(spark, root)
     feats = [*FLAGS, *SCREEN_NUMERICS]
     long = stats.long_values(films, feats, ["hit"])
     distinct = long.groupBy("feature").agg(

@@ -30,7 +30,7 @@ SIGNIFICANT_CHANGE = 0.065
 
 def logistic_frame(spark: SparkSession, root: str) -> DataFrame:
     """Usable films with the logistic features, hit, split and the balanced training weight."""
-    films = analysis_jobs._flagged(spark, root).select("id", "split", "hit", "vote_average", *LOGISTIC_FEATURES)
+    films = analysis_jobs.flagged(spark, root).select("id", "split", "hit", "vote_average", *LOGISTIC_FEATURES)
     train = films.where(F.col("split") == "train")
     return models.with_balanced_weights(films, train)
 
@@ -38,7 +38,8 @@ def logistic_frame(spark: SparkSession, root: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, root: str, c: float = 0.1):
     films = logistic_frame(spark, root).checkpoint()
     train = films.where(F.col("split") == "train")
-    model = models.logistic_estimator(train, LOGISTIC_FEATURES, c, impute=["runtime"]).fit(train)
+    model = models.fitted_once(train, LOGISTIC_FEATURES, {"model": "logistic", "C": c},
+                               lambda rows: models.logistic_estimator(rows, LOGISTIC_FEATURES, c, impute=["runtime"]))
     return films, model
 
 

@@ -84,26 +84,16 @@ def serving_lookups(spark: SparkSession, root: str) -> dict:
     }
 
 
-def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, lookups: dict | None = None) -> DataFrame:
-    """Validated requests -> the 26 model features, in the training table's scale.
-
-    The history features follow the training table's rules, with all films of
-    the catalogue as earlier ones and names matched without regard to case or
-    outer spaces. A request names no cinematographer, so its pair count is 0.
-    The yearly price index and monthly franchise shares complete them (``lookups``, from
-    :func:`serving_lookups` when not given). The requests' base columns are
-    checkpointed, since four lookups read them.
-    """
-    lk = lookups if lookups is not None else serving_lookups(spark, root)
-    snapshot, prior, directed, ym, month = lk["snapshot"], lk["prior"], lk["directed"], lk["year_month"], lk["month"]
+def request_columns(accepted: DataFrame, index: DataFrame) -> DataFrame:
+    """Validated requests with the features that need nothing but the request and the yearly price ``index``."""
     dated = accepted.withColumn("_date", parse_request_date("release_date")).withColumns(
         {"year": F.year("_date"), "month": F.month("_date")}
     )
-    adj = money.adjust_to_base(dated, lk["index"], "year", ["budget"])
+    adj = money.adjust_to_base(dated, index, "year", ["budget"])
     keywords = F.transform("keywords", lambda k: F.lower(k))
     countries = F.transform("production_countries", lambda c: F.upper(c))
-    base_cols = adj.select(
-        "request_id", "budget_adjusted", "runtime", "_date", "director", "lead_actors", "production_companies",
+    return adj.select(
+        "request_id", "received_at", "budget_adjusted", "runtime", "_date", "director", "lead_actors", "production_companies",
         list_size("production_companies").alias("num_companies"),
         major_studio_flag("production_companies").alias("is_major_studio"),
         flag(F.arrays_overlap(countries, F.array(*[F.lit(s) for s in US_SPELLINGS]))).alias("is_us_production"),
@@ -115,7 +105,22 @@ def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, l
         *[flag(F.array_contains("genres", g)).alias(f"genre_{g}") for g in MODEL_GENRES],
         flag(F.array_contains(keywords, "independent film")).alias("kw_independent_film"),
         flag(F.array_contains(keywords, "sequel")).alias("kw_sequel"),
-    ).checkpoint()
+    )
+
+
+def request_feature_table(spark: SparkSession, root: str, accepted: DataFrame, lookups: dict | None = None) -> DataFrame:
+    """Validated requests -> the 26 model features, in the training table's scale.
+
+    The history features follow the training table's rules, with all films of
+    the catalogue as earlier ones and names matched without regard to case or
+    outer spaces. A request names no cinematographer, so its pair count is 0.
+    The yearly price index and monthly franchise shares complete them (``lookups``, from
+    :func:`serving_lookups` when not given). The requests' base columns are
+    checkpointed, since four lookups read them.
+    """
+    lk = lookups if lookups is not None else serving_lookups(spark, root)
+    snapshot, prior, directed, ym, month = lk["snapshot"], lk["prior"], lk["directed"], lk["year_month"], lk["month"]
+    base_cols = request_columns(accepted, lk["index"]).checkpoint()
     actors = requests.lead_history(base_cols, snapshot, prior)
     company = requests.strongest_company(base_cols, snapshot, prior)
     density = requests.franchise_fallback(base_cols, ym, month).select("request_id", F.col("density").alias("monthly_franchise_density"))
@@ -144,7 +149,8 @@ def train_served_model(spark: SparkSession, root: str, path: str | None = None)
     """Fits the served logistic pipeline on the training split of the feature table and saves it."""
     frame = features.feature_table(spark, root).where(F.col("release_year") <= 2013)
     weighted = models.with_balanced_weights(frame, frame).checkpoint()
-    model = models.logistic_estimator(weighted, MODEL_FEATURES, 0.1, impute=["runtime"]).fit(weighted)
+    model = models.fitted_once(weighted, MODEL_FEATURES, {"model": "logistic", "C": 0.1},
+                               lambda rows: models.logistic_estimator(rows, MODEL_FEATURES, 0.1, impute=["runtime"]))
     target = path or output_path(spark, "served_model")
     models.save_model(spark, model, target, features.FEATURE_VERSION, MODEL_FEATURES, 0.5, MODEL_VERSION)
     return target

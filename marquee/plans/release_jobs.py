@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import metrics, models, runlog
+from marquee.operators import metrics, models, runlog, splits
 from marquee.operators.ensembles import Ensemble
-from marquee.plans import features, model_jobs
+from marquee.plans import analysis_jobs, features, model_jobs
 from marquee.plans.model_jobs import CANDIDATES, LOGISTIC_FEATURES, MODEL_FEATURES, RECOVERY_SPACE, SEARCH_SPACE, SIGNIFICANT_CHANGE
 from marquee.session import output_path
 from marquee.sources.tables import read_table
@@ -133,3 +133,126 @@ def feature_drop_test(spark: SparkSession, root: str, c: float = 0.1, min_change
     return tested.withColumn("delta", delta).select(
         "feature", "threshold", "test_f2", "delta", decision.alias("decision"),
         F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"))
+
+
+HISTORY_FEATURES = ["director_film_count", "director_collab_count", "actor_hist_roi", "company_hist_roi", "monthly_franchise_density"]
+KEYWORD_FEATURES = ["kw_independent_film", "kw_sequel"]
+#: What each feature version adds to the one before it.
+FEATURE_VERSIONS = {"base": LOGISTIC_FEATURES, "history": HISTORY_FEATURES, "full": KEYWORD_FEATURES}
+CLEAR_GAIN = 0.07
+
+
+def _compared(frame: DataFrame, fitted: dict, before: dict[str, str]) -> DataFrame:
+    """Judge fitted models on validation and test films at the best-F1 threshold of the first one on validation films.
+
+    One row ``(model, threshold, val, test)`` each, with the two splits'
+    :func:`metrics.paired_f2` against the model that ``before`` names.
+    """
+    scored = frame.where(F.col("split") != "train")
+    for name, model in fitted.items():
+        scored = models.score(model, scored, f"score_{name}")
+    scored = scored.select("split", "hit", *(f"score_{name}" for name in fitted)).checkpoint()
+    first = next(iter(fitted))
+    chosen = metrics.best_threshold(scored.where(F.col("split") == "val"), score=f"score_{first}").first()
+    threshold = float(chosen["threshold"]) if chosen else 0.5
+    each = F.inline(F.array(*(
+        F.struct(F.lit(n).alias("model"), F.col(f"score_{n}").alias("score"), F.col(f"score_{before[n]}").alias("before")) for n in fitted)))
+    pairs = scored.select("split", "hit", each).groupBy("model").agg(
+        *(metrics.verdict_pairs(F.when(F.col("split") == s, F.col("score")), F.when(F.col("split") == s, F.col("before")), threshold).alias(s)
+          for s in ("val", "test")))
+    return pairs.select("model", F.lit(threshold).alias("threshold"), metrics.paired_f2("val").alias("val"), metrics.paired_f2("test").alias("test"))
+
+
+def compare_feature_version(spark: SparkSession, root: str, c: float = 0.1, min_change: float = SIGNIFICANT_CHANGE) -> DataFrame:
+    """The logistic hit model refitted on successive feature versions, each judged against the one before it.
+
+    All versions use one threshold, the best F1 of the first on validation
+    films. A step is 'better' or 'worse' if test F2 changes by ``min_change``,
+    else 'noise'. The intervals resample test films, and that of the change
+    judges both versions on the same draws.
+    """
+    frame = model_jobs.model_frame(spark, root)
+    train = frame.where(F.col("split") == "train")
+    columns: dict[str, list[str]] = {}
+    before: dict[str, str] = {}
+    for name, added in FEATURE_VERSIONS.items():
+        last = next(reversed(columns), name)
+        columns[name], before[name] = columns.get(last, []) + added, last
+    state = models.fit_preprocessing(train, columns[name], ["runtime"])
+    fitted = models.fit_many({
+        v: (lambda f=f: (models.logistic_estimator(train, f, c, state=state), train)) for v, f in columns.items()})
+    sizes = F.create_map(*(F.lit(x) for v, f in columns.items() for x in (v, len(f))))
+    later = F.col("model") != next(iter(columns))
+    delta = F.col("test.delta")
+    decision = F.when(delta >= min_change, "better").when(delta <= -min_change, "worse").otherwise("noise")
+    return _compared(frame, fitted, before).select(
+        F.col("model").alias("version"), sizes[F.col("model")].alias("n_features"), "threshold",
+        F.col("val.f2").alias("val_f2"), F.col("test.f2").alias("test_f2"),
+        F.when(later, F.col("val.delta")).alias("delta_val"), F.when(later, delta).alias("delta_test"),
+        F.col("test.low").alias("ci_low"), F.col("test.high").alias("ci_high"),
+        F.when(later, F.col("test.delta_low")).alias("delta_low"), F.when(later, F.col("test.delta_high")).alias("delta_high"),
+        F.when(later, decision).alias("decision"))
+
+
+def weighting_experiment(spark: SparkSession, root: str, c: float = 0.1, min_gain: float = CLEAR_GAIN) -> DataFrame:
+    """The logistic hit model refitted without and with two recency weights, and the weighting to use.
+
+    A weighting is recommended only if it raises test F2 by ``min_gain``; all
+    use the threshold chosen without weights. Films count in training by their
+    class weight times their recency weight.
+    """
+    films = model_jobs.logistic_frame(spark, root)
+    weights = analysis_jobs.recency_weights(spark, root)
+    frame = films.join(weights, "id", "left").checkpoint()
+    train = frame.where(F.col("split") == "train")
+    state = models.fit_preprocessing(train, LOGISTIC_FEATURES, ["runtime"])
+    modes = {"none": F.lit(1.0), "linear": F.col("w_linear"), "exponential": F.col("w_exp")}
+
+    def build(weight: Column):
+        rows = train.withColumn(models.WEIGHT, F.col(models.WEIGHT) * weight)
+        return models.logistic_estimator(rows, LOGISTIC_FEATURES, c, state=state), rows
+
+    fitted = models.fit_many({mode: (lambda w=w: build(w)) for mode, w in modes.items()})
+    found = _compared(frame, fitted, dict.fromkeys(modes, "none")).checkpoint()
+    best = found.where(F.col("test.delta") >= min_gain).select(F.max_by("model", F.struct("test.delta", "model"))).scalar()
+    return found.select(
+        F.col("model").alias("mode"), "threshold", F.col("val.f2").alias("val_f2"), F.col("test.f2").alias("test_f2"), F.col("test.delta").alias("delta"),
+        F.col("test.low").alias("ci_low"), F.col("test.high").alias("ci_high"), (F.col("model") == F.coalesce(best, F.lit("none"))).alias("recommended"))
+
+
+def gap_diagnosis(spark: SparkSession, root: str, c: float = 0.1, first_year: int = 1993, pivot_year: int = 2010, limit: float = 0.05) -> DataFrame:
+    """Whether the logistic hit model drifts, overfits steadily or is noisy, from its gaps over walk-forward folds.
+
+    The gap is F2 on a fold's training films minus that on its validation
+    films. Median, scaling and class weights come from the training films of
+    the fold. Each fold is written with its periods, sizes, F2 values and gap.
+    """
+    films = analysis_jobs.flagged(spark, root).select("id", "year", "hit", *LOGISTIC_FEATURES).checkpoint()
+    folds = splits.walk_forward_folds(films).where(F.col("train_start") >= first_year).collect()
+
+    def build(fold):
+        rows = films.where(F.col("year").between(fold["train_start"], fold["train_end"]))
+        rows = models.with_balanced_weights(rows, rows)
+        return models.logistic_estimator(rows, LOGISTIC_FEATURES, c, impute=["runtime"]), rows
+
+    fitted = models.fit_many({fold["fold"]: (lambda fold=fold: build(fold)) for fold in folds})
+    columns = "fold int, train_period string, val_period string, val_end int, n_train long, n_val long, hit_rate_val double"
+    names = [c.split()[0] for c in columns.split(", ")]
+    table = spark.createDataFrame([tuple(fold[n] for n in names) for fold in folds], columns)
+    scored = spark.createDataFrame([], "fold int, part string, hit int, score double")
+    for fold in folds:
+        rows = films.where(F.col("year").between(fold["train_start"], fold["val_end"]))
+        part = F.when(F.col("year") <= fold["train_end"], "train").otherwise("val").alias("part")
+        scored = scored.unionByName(models.score(fitted[fold["fold"]], rows).select(F.lit(fold["fold"]).alias("fold"), part, "hit", "score"))
+    f2 = metrics.threshold_metrics(metrics.confusion(scored, groups=["fold", "part"])).groupBy("fold").agg(
+        *(F.max(F.when(F.col("part") == p, F.col("f2"))).alias(f"f2_{p}") for p in ("train", "val")))
+    path = output_path(spark, "gap_folds")
+    table.join(f2, "fold").withColumn("gap", F.col("f2_train") - F.col("f2_val")).write.parquet(path)
+
+    early = F.col("val_end") < pivot_year
+    found = spark.read.parquet(path).agg(
+        F.count("*").alias("n_folds"), F.avg("gap").alias("mean_gap"), F.stddev_samp("gap").alias("sd_gap"), F.min("gap").alias("min_gap"),
+        F.max("gap").alias("max_gap"), F.nullif(F.corr("gap", "hit_rate_val"), F.lit(float("nan"))).alias("corr_hit_rate"),
+        F.avg(F.when(early, F.col("gap"))).alias("early_gap"), F.avg(F.when(~early, F.col("gap"))).alias("late_gap"))
+    verdict = F.when(F.col("late_gap") > F.col("early_gap") + limit, "drift").when(F.col("sd_gap") < limit, "steady").otherwise("noisy")
+    return found.withColumn("verdict", F.when(F.col("n_folds") > 0, verdict))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators import drift, requests
+from marquee.operators import drift, models, requests
 from marquee.operators.clean import distinct_by_key
-from marquee.plans import pipelines, serving_jobs
+from marquee.plans import base, forecast_jobs, model_jobs, pipelines
 from marquee.session import output_path
 from marquee.sources.tables import SCHEMAS
 
@@ -113,20 +113,44 @@ def stream_score(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores").drop("batch_id")
 
 
-def stream_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Drift report of every arriving batch of accepted requests against a baseline prepared once."""
-    out = output_path(spark, "stream_drift")
-    baseline_path = f"{out}/baseline"
-    serving_jobs.drift_baseline(spark, root).write.mode("overwrite").parquet(baseline_path)
-    baseline = spark.read.parquet(baseline_path)
+HIGH_RISK = 0.1
+
+
+def _drift_by(spark: SparkSession, root: str, group: str) -> DataFrame:
+    """Drift of arriving requests by ``day`` or ``batch_id``, against a baseline that is prepared once.
+
+    A micro-batch adds a histogram of every feature and of the hit probability
+    per day. Histograms merge by addition, so the report does not depend on how
+    the stream is cut, and a batch that is replayed replaces its own.
+    """
+    model, baseline, importance = forecast_jobs.drift_sources(spark, root)
+    index = base.yearly_index(spark, root).checkpoint()
+    out = output_path(spark, "request_histograms")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         accepted = requests.validate_requests(new_requests(batch, batch_id, f"{out}/_seen")).where("accepted")
-        prod = serving_jobs.drift_production(accepted)
-        report = drift.drift_report(baseline, prod, serving_jobs.DRIFT_FEATURES)
-        report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
+        scored = models.score(model, pipelines.request_columns(accepted, index), forecast_jobs.PROBABILITY)
+        dated = scored.withColumn("day", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
+        counts = drift.value_counts(dated, [*model_jobs.LOGISTIC_FEATURES, forecast_jobs.PROBABILITY], ["day"])
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
     _run(request_stream(spark, table_glob(root, "score_requests")), handle, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/reports").drop("batch")
+    stored = "day date, feature string, value double, n long, batch_id long"
+    counts = spark.read.schema(stored).parquet(f"{out}/counts") if _exists(spark, f"{out}/counts") else spark.createDataFrame([], stored)
+    merged = counts.groupBy(group, "feature", "value").agg(F.sum("n").alias("n"))
+    report = drift.grouped_drift(baseline, merged, [group]).join(importance, "feature", "left")
+    risk = F.coalesce("psi", F.lit(0.0)) * F.coalesce("importance", F.lit(0.0))
+    return report.withColumn("risk", risk).withColumn("high_risk", F.col("risk") > HIGH_RISK)
+
+
+def daily_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of arrival: drift of every model feature and of the hit probability, and the risk that it poses."""
+    return _drift_by(spark, root, "day").select(
+        "day", "feature", "n_prod", "mean_ref", "mean_prod", "ks_stat", "psi", "psi_level", "drift", "importance", "risk", "high_risk")
+
+
+def stream_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per arriving batch: drift of every model feature and of the hit probability, with the batch's total risk."""
+    totals = Window.partitionBy("batch_id")
+    return _drift_by(spark, root, "batch_id").withColumns({
+        "n_drifted": F.count_if("drift").over(totals), "n_high_risk": F.count_if("high_risk").over(totals), "total_risk": F.sum("risk").over(totals)})

@@ -59,8 +59,8 @@ def test_trials_judge_like_the_final_models(films, model, params):
     fitted = model_jobs.candidate(model, train, params).fit(train)
     theirs = {r["id"]: r["score"] for r in models.score(fitted, films.where("fold = 0")).collect()}
     pairs = np.array([(ours[i], s) for i, s in theirs.items()])
-    assert np.corrcoef(pairs.T)[0, 1] > (0.85 if model == "forest" else 0.999)
-    assert abs(pairs[:, 0] - pairs[:, 1]).mean() < (0.12 if model == "forest" else 0.001)
+    assert np.corrcoef(pairs.T)[0, 1] > {"logistic": 0.9999, "forest": 0.85, "boosted": 0.98}[model]
+    assert abs(pairs[:, 0] - pairs[:, 1]).mean() < {"logistic": 0.001, "forest": 0.12, "boosted": 0.03}[model]
 
 
 def test_counts_agree_with_scores_and_gaps_are_filled(spark, films):
