@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.blocks import Numbers, bucketed, packed, unpacked
@@ -50,7 +50,9 @@ LEAST_SHARES, SHARE_WORDS = 64, 1 << 19
 #: bits, one in 100,000 of two billion pairs shares its hash with another.
 SHARE_PAIRS, PAIR_BITS = 1 << 21, 48
 #: What a block holds of its words, and how many counts each word has.
-HELD, WORD_STATS = ("hashes", "rules", "positions", "words"), 5
+HELD, WORD_STATS = ("hashes", "rules", "positions", "words"), 4
+#: Pairs that all texts together have less often tell little but that a text has a near copy; they count as never seen.
+LEAST_PAIRS = 3
 
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -161,10 +163,11 @@ class Model:
 
         ``alone`` has those of single words, ``stats`` their counts, ``total`` the counts of the pairs.
         """
-        off, others = self.pair_off, np.maximum(total - 1, 0)
+        off, others = self.pair_off[3], np.where(total > LEAST_PAIRS, total - 1, 0)
         room = (stats[0] - stats[1])[block.first] - 1
-        lost = (off[1:] @ stats[2:])[block.first] - off[np.minimum(total, 3)] + off[np.minimum(others, 3)]
-        seen = (others - off[np.minimum(others, 3)]) / np.maximum(room, 1)
+        kinds = stats[2][block.first] - (total > 0) + (others > 0)
+        lost = room - (stats[3][block.first] - total + others) + off * kinds
+        seen = np.where(others > 0, others - off, 0) / np.maximum(room, 1)
         single = np.where(room > 0, np.maximum(lost, 1e-9) / np.maximum(room, 1), 1.0)
         return np.logaddexp(np.log(np.maximum(seen, 1e-300)), np.log(single) + alone[block.second])
 
@@ -304,7 +307,7 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     """``block, share, n, answer``: how often each pair of neighbours in a block occurs in the distinct texts of all blocks.
 
     An answer is twice the count, and one more in the one block that counts
-    the pair as a kind. A row per share without a block has in ``spread`` how
+    the pair as a kind; for pairs rarer than ``LEAST_PAIRS`` it is zero. A row per share without a block has in ``spread`` how
     many pairs occur once to four times.
     """
     shares = max(LEAST_SHARES, (blocks.agg(F.sum("running")).first()[0] or 0) // SHARE_PAIRS)
@@ -327,8 +330,8 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
         keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["n"], 8).astype(np.int64)) for r in rows])
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         totals = np.bincount(which, np.concatenate([unpacked(r["times"], r["n"]) for r in rows])).astype(np.int64)
-        answer = 2 * totals[which]
-        answer[first] += 1
+        answer = 2 * np.where(totals < LEAST_PAIRS, 0, totals)[which]
+        answer[first] += totals >= LEAST_PAIRS
         parts = np.split(answer, np.cumsum(asked["n"].to_numpy())[:-1])
         n, spread = len(rows), np.bincount(np.minimum(totals, 5), minlength=6)[1:5]
         return pa.table({
@@ -344,8 +347,8 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
 def word_counts(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
     """``block, share, n, answer``: the counts of each word of a block in the distinct texts of all blocks, share by share.
 
-    They are how often it occurs, how often it ends a text, and how many
-    pairs that it begins occur once, twice, and three times or more often.
+    They are how often it occurs, how often it ends a text, how many pairs
+    that aren't rare it begins, and how often these occur.
     One more row per share, without a block, sums it up: ``spread`` has how
     many words occur once, twice, three and four times and more often, and
     all occurrences; ``grams`` and ``times`` count the n-grams that spell its words.
@@ -357,9 +360,9 @@ def word_counts(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
         words = block.words
         counts, (total, own) = block.counted(documents["copied"][0].as_py()), block.pair_answers(answers)
         last = np.append(~block.follows[1:], True)[: len(counts)]
-        own &= total > 0
-        kinds = [block.first[own & (np.minimum(total, 3) == n)] for n in (1, 2, 3)]
-        stats = np.array([np.bincount(at, minlength=len(words)) for at in (block.running[counts], block.running[counts & last], *kinds)])
+        begins = block.first[own]
+        sums = (np.bincount(at, minlength=len(words)) for at in (block.running[counts], block.running[counts & last], begins))
+        stats = np.array([*sums, np.bincount(begins, total[own], len(words))]).astype(np.int64)
         used, spans = spans_of(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) * shares >> 32)
         joined = [b" ".join(words[span]) for span in spans]
         return pa.table(
@@ -424,7 +427,10 @@ def fitted(counts: DataFrame, pairs: DataFrame) -> Model:
 
 
 def scored(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, lang``, the counts of the rules, and ``log_perplexity`` per word (null without words)."""
+    """``doc_id, text_hash, lang``, the counts of the rules, and the log perplexity per word (null without words).
+
+    ``log_perplexity`` expects each word after the one before it, ``alone`` by its own frequency.
+    """
     blocks = bucketed(word_blocks(docs), "block", "quality_blocks")
     marked = blocks.join(written(copies(blocks), "copied_texts").hint("shuffle_hash"), "block", "left")
     pairs = written_alone(pair_counts(marked), "pair_counts")
@@ -439,17 +445,22 @@ def scored(docs: DataFrame) -> DataFrame:
         alone = model.value.log_probabilities(block.words, stats[0])
         score = alone[block.running]
         score[block.follows] = model.value.after(alone, stats, block, block.pair_answers(answers.filter(answers["of_pairs"]))[0])[block.pair]
-        ends, sums = np.cumsum(block.n), np.append(0.0, np.cumsum(score))
-        per_word = (sums[ends - block.n] - sums[ends]) / np.maximum(1, block.n)
+        ends = np.cumsum(block.n)
+
+        def per_word(logs: np.ndarray) -> pa.Array:
+            sums = np.append(0.0, np.cumsum(logs))
+            return pa.array((sums[ends - block.n] - sums[ends]) / np.maximum(1, block.n), mask=block.n == 0)
+
         return pa.table(
-            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "hashes", "langs")), *map(pa.array, block.rules.T), pa.array(per_word, mask=block.n == 0)],
-            ["doc_id", "text_hash", "lang", *names, "log_perplexity"],
+            [*(documents[c].combine_chunks().flatten() for c in ("doc_ids", "hashes", "langs")), *map(pa.array, block.rules.T),
+             per_word(score), per_word(alone[block.running])],
+            ["doc_id", "text_hash", "lang", *names, "log_perplexity", "alone"],
         )
 
     answers = [t.filter("block is not null").select("block", "share", "n", "answer", F.lit(t is pairs).alias("of_pairs")) for t in (pairs, counts)]
     return (
         blocks.select("block", "doc_ids", "langs", *HELD).groupBy("block").cogroup(answers[0].unionByName(answers[1]).groupBy("block"))
-        .applyInArrow(measured, f"doc_id {kinds['doc_id']}, text_hash long, lang {kinds['lang']}, {RULES}, log_perplexity double")
+        .applyInArrow(measured, f"doc_id {kinds['doc_id']}, text_hash long, lang {kinds['lang']}, {RULES}, log_perplexity double, alone double")
     )
 
 
@@ -460,21 +471,28 @@ def quality(docs: DataFrame) -> DataFrame:
     of its words lie in repeated runs of three; null counts as empty. Others
     are kept if their perplexity lies in the band of their language: around
     the quartiles of the distinct texts that pass the base rules, and wider for
-    short documents. Documents without a language share a band.
+    short documents. Documents without a language share a band. The upper limit
+    is for words after each other, which shuffled text exceeds. The lower one is
+    for single words: a near copy elsewhere makes a text's pairs expected, but hardly its words.
     """
-    return _judged(written(scored(docs), "quality"))
+    return _judged(written(scored(docs), "quality")).drop("alone")
 
 
 def _judged(rows: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed)
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
-    texts = rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang"), "text_hash").agg(F.min("log_perplexity").alias("log_perplexity"))
+    measures = ("log_perplexity", "alone")
+    texts = rows.filter("not base_failed").groupBy(F.col("lang").alias("band_lang"), "text_hash").agg(*(F.min(m).alias(m) for m in measures))
+    quartiles = F.array(*(F.percentile_approx(m, [0.25, 0.75], 10000) for m in measures))
     bands = texts.groupBy("band_lang").agg(quartiles.alias("q"), F.count("*").alias("documents"))
-    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
     wider = F.sqrt((1 + F.try_divide(F.lit(SHORT_WORDS), F.col("n_words"))) * (1 + FEW_DOCUMENTS / F.col("documents")))
-    margin = F.greatest(BAND_WIDTHS * (high - low), F.lit(LEAST_MARGIN)) * wider
-    inside = F.col("log_perplexity").between(low - margin, high + margin)
+
+    def limits(measure: int) -> tuple[Column, Column]:
+        low, high = F.get(F.get("q", F.lit(measure)), F.lit(0)), F.get(F.get("q", F.lit(measure)), F.lit(1))
+        margin = F.greatest(BAND_WIDTHS * (high - low), F.lit(LEAST_MARGIN)) * wider
+        return low - margin, high + margin
+
+    inside = (F.col("log_perplexity") <= limits(0)[1]) & (F.col("alone") >= limits(1)[0])
     return (
         rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
@@ -30,8 +31,9 @@ from marquee.llm.blocks import Numbers, bucketed, packed, unpacked
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"""
 #: No letter or number before this point is newer than the tokenizers library's Unicode tables.
 SETTLED = "\u0530"
-BLOCK_CHARS = 1 << 25
-WORD_SHARES = 256
+BLOCK_CHARS = 1 << 23
+#: Shares of the distinct words: at least so many, and more where one would get more words than this.
+LEAST_SHARES, SHARE_WORDS = 256, 1 << 19
 KNOWN_WORDS = 1 << 21
 DECODED_ROWS = 512
 SHARES_AT_ONCE = 32
@@ -108,16 +110,17 @@ def _blocks(docs: DataFrame, splitter: Splitter) -> DataFrame:
 
 def _encoded_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     """``block, places, ids``: packed ids of each block's words, in shares that hold the same words of all blocks."""
+    count = max(LEAST_SHARES, (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // SHARE_WORDS)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch["block"], batch["words"]):
                 words = words.values
-                shares = np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.uint32, len(words)) % WORD_SHARES
+                shares = np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.uint32, len(words)) % count
                 order = np.argsort(shares, kind="stable")
-                ends = np.cumsum(np.bincount(shares, minlength=WORD_SHARES))
+                ends = np.cumsum(np.bincount(shares, minlength=count))
                 places = np.split(order, ends[:-1])
-                used = [s for s in range(WORD_SHARES) if len(places[s])]
+                used = [s for s in range(count) if len(places[s])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
                      pa.array([packed(places[s]) for s in used], pa.binary()),

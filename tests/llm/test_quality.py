@@ -107,6 +107,15 @@ def test_words_out_of_order_leave_the_band(spark):
     assert math.isclose(found[0].log_perplexity, -score / len(text), rel_tol=1e-3)
 
 
+def test_near_copies_stay(spark):
+    rng = random.Random(8)
+    words = [a + b + c for a in ("ver", "lo", "ti", "sen") for b in ("da", "mo", "ri", "") for c in ("n", "s", "l", "")]
+    texts = [rng.choices(words, weights=range(1, len(words) + 1), k=220) for _ in range(300)]
+    near = [[rng.choice(words) if i % 40 == 7 else w for i, w in enumerate(t)] for t in texts[:60]]
+    rows = [(i, " ".join(t), "en") for i, t in enumerate([*texts, *near])]
+    assert q.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).count() == len(rows)
+
+
 def test_no_rows(no_documents):
     assert q.quality(no_documents).count() == 0
     assert q.good_documents(no_documents).columns == no_documents.columns
