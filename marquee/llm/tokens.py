@@ -115,26 +115,34 @@ def _encoded_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch["block"], batch["words"]):
-                words = words.values
-                shares = np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.uint32, len(words)) % count
+                words = [w.encode() for w in words.values.to_pylist()]
+                shares = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % count
                 order = np.argsort(shares, kind="stable")
                 ends = np.cumsum(np.bincount(shares, minlength=count))
                 places = np.split(order, ends[:-1])
                 used = [s for s in range(count) if len(places[s])]
+                held = [[words[i] for i in places[s]] for s in used]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used, pa.int32()), pa.array([block.as_py()] * len(used), pa.int64()),
-                     pa.array([packed(places[s]) for s in used], pa.binary()),
-                     pa.array([words.take(pa.array(places[s])).to_pylist() for s in used], pa.list_(pa.string()))],
-                    ["share", "block", "places", "words"],
+                     pa.array([packed(places[s]) for s in used], pa.binary()), pa.array(map(len, held), pa.int32()),
+                     pa.array([packed(np.fromiter(map(len, h), np.uint32, len(h))) for h in held], pa.binary()),
+                     pa.array([sum(map(len, h)) for h in held], pa.int64()),
+                     pa.array([pa.compress(b"".join(h), "zstd", asbytes=True) for h in held], pa.binary())],
+                    ["share", "block", "places", "n", "sizes", "size", "words"],
                 )
 
+    def words_of(row: dict) -> list[str]:
+        text = pa.decompress(row["words"], row["size"], "zstd", asbytes=True) if row["size"] else b""
+        ends = np.cumsum(unpacked(row["sizes"], row["n"]), dtype=np.int64).tolist()
+        return [text[a:b].decode() for a, b in zip([0, *ends], ends)]
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         bpe, known = Tokenizer.from_str(tokenizer), {}
         bpe.no_truncation()
         bpe.no_padding()
         for batch in (b.slice(i, SHARES_AT_ONCE) for b in batches for i in range(0, len(b), SHARES_AT_ONCE)):
-            rows, shares = [], batch["words"].to_pylist()
+            rows, shares = [], [words_of(row) for row in batch.select(["n", "sizes", "size", "words"]).to_pylist()]
             if len(known) > KNOWN_WORDS:
                 known.clear()
             fresh = list({w for words in shares for w in words if w not in known})
@@ -151,7 +159,7 @@ def _encoded_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
                 ["block", "places", "n_words", "lengths", "n_ids", "ids"],
             )
 
-    shares = blocks.select("block", "words").mapInArrow(dealt, "share int, block long, places binary, words array<string>")
+    shares = blocks.select("block", "words").mapInArrow(dealt, "share int, block long, places binary, n int, sizes binary, size long, words binary")
     return shares.repartition("share").mapInArrow(
         encoded, "block long, places binary, n_words int, lengths binary, n_ids int, ids binary"
     )
