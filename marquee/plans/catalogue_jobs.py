@@ -16,7 +16,7 @@ from marquee.operators import bridges, clean, money
 from marquee.plans import base
 from marquee.plans.features import list_feature_columns
 from marquee.session import output_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_csv_table, read_table, write_csv_table
 
 PARSED_COLUMNS = ["id", "title", "release_date", "budget", "revenue", "runtime",
                   "genres", "keywords", "companies", "countries", "languages"]
@@ -161,3 +161,10 @@ def composite_key_match(spark: SparkSession, root: str) -> DataFrame:
     all_films = base.with_calendar(base.catalogue(spark, root)).select("id", *keys, "revenue")
     usable = base.with_calendar(clean.usable_films(base.catalogue(spark, root))).select("id", *keys)
     return clean.composite_key_match(usable, all_films, keys, ["revenue"], "id")
+
+
+def csv_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """The raw catalogue handed on as CSV with a header, as the reader of that CSV gets it."""
+    path = output_path(spark, "movies_csv")
+    write_csv_table(read_table(spark, root, "movies"), path)
+    return read_csv_table(spark, path, "movies")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D, _B, _TS = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType()
@@ -89,32 +90,65 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 UNQUOTED_EMPTY = "\u0000"
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of header CSV files as one ``text`` each, without the headers.
+
+    Tasks read byte ranges, so that one large file is read by many of them,
+    although line breaks inside quotes don't end a record. Each range adds up
+    the quotes of its lines; whether their number in the ranges before is even
+    tells which lines begin a record. Only these sums, one row per range, are
+    put in order over a whole file. A header is one line.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("line"), "value",
+    )
+    so_far = Window.partitionBy("file", "range").orderBy("line")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    counted = lines.withColumns({
+        "quotes": F.sum(quotes).over(so_far),
+        "header": (F.col("range") == 0) & (F.row_number().over(so_far) == 1),
+    }).withColumn("even", (F.col("quotes") - quotes) % 2 == 0)
+
+    before = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy("file", "range").agg(
+        F.max("quotes").alias("_quotes"),
+        F.max(F.when(F.col("even"), F.col("line"))).alias("_even"),
+        F.max(F.when(~F.col("even"), F.col("line"))).alias("_odd"),
+        F.max(F.col("header") & F.col("value").endswith("\r")).alias("_returns"),
+    ).withColumns({
+        "outside": F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2 == 0,
+        "returns": F.max("_returns").over(Window.partitionBy("file")),
+    }).withColumn("_last", F.when(F.col("outside"), F.col("_even")).otherwise(F.col("_odd")))
+    ranges = ranges.select("file", "range", "outside", "returns", F.last("_last", True).over(before).alias("carried"))
+
+    begins = F.when(F.col("even") == F.col("outside"), F.col("line"))
+    told = counted.join(ranges, ["file", "range"]).withColumn("record", F.coalesce(F.last(begins, True).over(so_far), "carried"))
+    parts = F.array_sort(F.collect_list(F.struct("range", "line", "value")))
+    text = F.array_join(F.transform(parts, lambda part: part["value"]), "\n")
+    records = told.where(~F.col("header")).groupBy("record", "returns").agg(text.alias("text"))
+    return records.select(F.when(F.col("returns"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text")).alias("text"))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, key_aliases: dict | None = None) -> DataFrame:
-    """Read a header CSV whose quoted cells may hold JSON text.
+    """Read a header CSV whose quoted cells may hold JSON text and line breaks of any kind.
 
-    ``escape='"'`` keeps doubled quotes inside JSON cells intact and
-    ``multiLine`` allows line breaks inside quoted overviews. Credits files
-    that name their key ``id`` instead of ``movie_id`` are accepted: pass
-    ``key_aliases={"id": "movie_id"}`` (the default for ``credits``).
+    Doubled quotes inside cells stand for one quote. Empty lines are left out.
+    Credits files that name their key ``id`` instead of ``movie_id`` are
+    accepted: pass ``key_aliases={"id": "movie_id"}`` (the default for
+    ``credits``). Columns without a declared type are ignored.
     """
     schema = SCHEMAS[name]
     aliases = key_aliases if key_aliases is not None else ({"id": "movie_id"} if name == "credits" else {})
-    header = spark.read.option("header", True).csv(path).columns
-    renamed = [aliases.get(c, c) for c in header]
-    by_name = {f.name: f for f in schema.fields}
-    read_schema = T.StructType([
-        T.StructField(c, by_name[r].dataType if r in by_name else _S, True) for c, r in zip(header, renamed)
-    ])
-    df = (
-        spark.read.schema(read_schema)
-        .options(header=True, multiLine=True, escape='"', quote='"', mode="PERMISSIVE", nullValue=UNQUOTED_EMPTY,
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-    )
-    for old, new in zip(header, renamed):
-        if old != new:
-            df = df.withColumnRenamed(old, new)
-    return df.select(*[c for c in schema.fieldNames() if c in df.columns])
+    header = [aliases.get(c, c) for c in spark.read.option("header", True).csv(path).columns]
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    declared = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in header)
+    cells = F.from_csv("text", declared, {
+        "escape": '"', "quote": '"', "nullValue": UNQUOTED_EMPTY, "multiLine": "true", "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    })
+    records = csv_records(spark, path).where(F.col("text") != "").select(cells.alias("cells"))
+    return records.select(*[F.col(f"cells.{c}") for c in schema.fieldNames() if c in header])
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ from folders import data_dir
 from pyspark.sql import functions as F
 
 from marquee.operators import clean, history
-from marquee.sources.tables import read_csv_table, read_table, write_csv_table
+from marquee.sources.tables import SCHEMAS, csv_records, read_csv_table, read_table, write_csv_table
 
 
 def _rows(df, key):
@@ -24,6 +24,36 @@ def test_csv_round_trip_keeps_json_cells_blanks_and_nulls(spark):
         assert _rows(back.select(*original.columns), 0) == _rows(original, 0)
 
 
+def test_csv_cells_survive_whatever_they_hold_and_wherever_the_file_is_cut(spark):
+    cells = [None, "", " ", "  padded ", "a\nb", "a\r\nb\r\n", "\r", "end\r", "\n\n", 'say "hi", then', '"', '""', '\\"', "back\\",
+             "null", "NULL", "NaN", "\\N", "007", "1e5", "2020-01-01", "title", "#note", "a,b", "é 日本", '[{"name": "x, \\"y\\""}', "long " * 300]
+    names = SCHEMAS["movies"].fieldNames()
+    rows = []
+    for i, cell in enumerate(cells * 3):
+        row = dict.fromkeys(names) | {"id": i, "title": cell, "overview": cells[i * 7 % len(cells)], "popularity": i / 7,
+                                      "spoken_languages": cell}
+        rows.append(tuple(row[n] for n in names))
+    original = spark.createDataFrame(rows, SCHEMAS["movies"]).coalesce(1)
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    write_csv_table(original, folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        back = read_csv_table(spark, folder, "movies")
+        assert csv_records(spark, folder).count() == len(rows)
+        got = _rows(back, 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == rows
+    write_csv_table(original.limit(0), folder)
+    empty = read_csv_table(spark, folder, "movies")
+    assert empty.columns == names and empty.count() == 0
+
+
+def test_csv_with_carriage_returns_at_line_ends(spark, tmp_path):
+    (tmp_path / "credits.csv").write_bytes(b'id,title,cast,crew\r\n1,"a\r\nb",[],x\r\n\r\n2,,"",y\r\n')
+    assert _rows(read_csv_table(spark, str(tmp_path), "credits"), 0) == [(1, "a\r\nb", "[]", "x"), (2, None, "", "y")]
+
+
 def test_credits_key_named_id_is_accepted(spark):
     credits = read_table(spark, data_dir("odd"), "credits").withColumnRenamed("movie_id", "id")
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
