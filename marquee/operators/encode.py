@@ -5,6 +5,7 @@ same transform also applies to streams."""
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,29 @@ def multi_hot(df: DataFrame, list_col: str, vocabulary: Sequence[str], prefix: s
     return df.withColumns({f"{prefix}{v}": flag(F.array_contains(list_col, v)) for v in vocabulary})
 
 
+def label_flags(labels: Sequence[tuple[str, str, str]]) -> dict[str, Column]:
+    """One 0/1 column per ``(column, list column, label)``: 1 if the list contains the label.
+
+    Columns whose names differ only in case become one, 1 if any of them is 1
+    and named after the first in byte order, since Spark can't tell them apart.
+    """
+    alike = defaultdict(list)
+    for column, list_col, label in labels:
+        alike[column.lower()].append((column, flag(F.array_contains(list_col, F.lit(label)))))
+    return {
+        min((column for column, _ in same), key=str.encode): F.greatest(*(f for _, f in same), F.lit(0))
+        for same in alike.values()
+    }
+
+
+def select_columns(df: DataFrame, base: Sequence[str] = (), prefixes: Sequence[str] = (), types: Sequence[str] = ()) -> list[str]:
+    """Names of the ``base`` columns that exist, in the given order, then in byte order all others with one of
+    the name ``prefixes`` or Spark ``types``."""
+    first = [c for c in base if c in df.columns]
+    others = [c for c, kind in df.dtypes if c not in first and (c.startswith(tuple(prefixes)) or kind in types)]
+    return first + sorted(others, key=str.encode)
+
+
 def topk_long(df: DataFrame, key: str, list_col: str, vocabulary: Sequence[tuple[str, int]], prefix: str) -> DataFrame:
     """Long form of top-k flags: ``(key, column, rank, flag)`` per row and chosen label."""
     names = check_slugs([v for v, _ in vocabulary], prefix)
