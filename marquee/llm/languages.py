@@ -27,18 +27,14 @@ FEATURE_BITS = 18
 LETTERS = 24
 TAGGED_CHARS = 1 << 22
 SEQUENCES, SEQUENCE_WORDS, ROUNDS, RATE, SHRINK = 3000, 40, 60, 0.3, 1e-4
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+#: Text without spaces has clauses for words: their pieces are labelled one after another.
+WORD = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{LETTERS - 1}}}")
 UNKNOWN = "und"
 
 
 def shapes(words: list[str]) -> np.ndarray:
-    """Hashed affixes, letter pairs and triples of each word; 0 where a word has fewer.
-
-    A long word counts by its first and last letters.
-    """
-    half = LETTERS // 2
-    cut = np.array([w if len(w) <= LETTERS else w[:half] + w[-half:] for w in words], f"<U{LETTERS}")
-    letters = cut.view(np.uint32).reshape(len(words), LETTERS).astype(np.uint64)
+    """Hashed affixes, letter pairs and triples of each word; 0 where a word has fewer."""
+    letters = np.array(words, f"<U{LETTERS}").view(np.uint32).reshape(len(words), LETTERS).astype(np.uint64)
     length = (letters > 0).sum(1)
     rows = np.arange(len(words))
     found = []
@@ -85,11 +81,12 @@ class Tagger:
         return scores
 
 
-def posteriors(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def posteriors(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, moved: np.ndarray | None = None) -> np.ndarray:
     """The probability of each language for each word, by forward-backward over all texts at once.
 
     ``scores`` has the words of all texts one after another. Texts are stepped
-    through together, longest first, so those that have ended drop out.
+    through together, longest first, so those that have ended drop out. If
+    given, ``moved`` gains the expected number of moves between languages.
     """
     order = np.argsort(-lengths, kind="stable")
     starts = (np.cumsum(lengths) - lengths)[order]
@@ -107,7 +104,11 @@ def posteriors(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray)
         at = starts[: running[t]] + t
         both = forward[at] * after[: len(at)]
         forward[at] = both / both.sum(1, keepdims=True)
-        back = (local[at] * after[: len(at)]) @ moves.T
+        rest = local[at] * after[: len(at)]
+        if moved is not None and t:
+            before = forward[at - 1]
+            moved += moves * ((before / ((before @ moves) * rest).sum(1, keepdims=True)).T @ rest)
+        back = rest @ moves.T
         after[: len(at)] = back / back.sum(1, keepdims=True)
     return forward
 
@@ -151,14 +152,12 @@ def fit(passages: list[tuple[str, str]], seed: int = 7) -> Tagger:
     squares = [np.full_like(w, 1e-6) for w in weights]
     for _ in range(ROUNDS):
         scores = (tagger.of_shape[shape].sum(1) + lexical @ tagger.of_lexicon)[word]
-        p = posteriors(scores, tagger.transitions, lengths)
+        expected = np.zeros((k, k))
+        p = posteriors(scores, tagger.transitions, lengths, expected)
         missed = np.stack([np.bincount(word, (true - p)[:, i], len(known)) for i in range(k)], 1)
         by_shape = np.stack([np.bincount(shape.ravel(), np.repeat(missed[:, i], shape.shape[1]), 1 << FEATURE_BITS) for i in range(k)], 1)
         by_shape[0] = 0
         moved = np.roll(true, 1, 0)[follows].T @ true[follows]
-        # the expected moves given both neighbours' probabilities
-        pair = np.roll(p, 1, 0)[follows][:, :, None] * np.exp(tagger.transitions)[None] * p[follows][:, None, :]
-        expected = (pair / pair.sum((1, 2), keepdims=True)).sum(0)
         for w, total, slope in zip(weights, squares, (by_shape, lexical.T @ missed, moved - expected)):
             slope = slope / len(word) - SHRINK * w
             total += slope**2

@@ -32,16 +32,30 @@ def test_forward_backward_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(2)
     moves, lengths = rng.normal(size=(3, 3)), np.array([2, 0, 4, 1])
     scores = rng.normal(size=(7, 3)).astype(np.float32)
-    found, at = lg.posteriors(scores, moves, lengths), 0
+    moved, all_moved = np.zeros((3, 3)), np.zeros((3, 3))
+    found, at = lg.posteriors(scores, moves, lengths, moved), 0
     for n in lengths:
-        total = np.zeros((n, 3))
+        total, pairs = np.zeros((n, 3)), np.zeros((3, 3))
         for path in product(range(3), repeat=int(n)):
             p = np.exp(sum(scores[at + i, s] for i, s in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
             for i, s in enumerate(path):
                 total[i, s] += p
+            for a, b in zip(path, path[1:]):
+                pairs[a, b] += p
         if n:
             np.testing.assert_allclose(found[at : at + n], total / total.sum(1, keepdims=True), rtol=1e-4)
+            all_moved += pairs / total[0].sum()
         at += n
+    np.testing.assert_allclose(moved, all_moved, rtol=1e-4)
+
+
+def test_a_text_without_spaces_is_labelled_in_pieces():
+    rng, tagger = random.Random(3), taught()
+    text = prose("aa", 80, rng).replace(" ", "") + prose("bb", 60, rng).replace(" ", "")
+    pieces = lg.WORD.findall(text)
+    assert "".join(pieces) == text and max(map(len, pieces)) <= lg.LETTERS
+    best = lg.posteriors(tagger.word_scores(pieces), tagger.transitions, np.array([len(pieces)])).argmax(1)
+    assert (best[:5] == 0).all() and (best[-5:] == 1).all()
 
 
 def test_odd_texts(documents, no_documents, spark):
