@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marquee.session import output_path
+
 CHARS_AT_ONCE = 1 << 21
 
 
@@ -44,8 +46,13 @@ def some_at_once(texts: pa.Array, chars: int = CHARS_AT_ONCE) -> Iterator[list[s
 
 
 def bucketed(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Write ``df`` as a new table bucketed by ``column``, and read it back: joins on it then don't shuffle it."""
+    """Write ``df`` to the shared work folder, bucketed by ``column``, and read it back: joins on it then don't shuffle it.
+
+    Spark writes buckets to named tables only. The name is given up at once; the files stay.
+    """
     spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.option("compression", "zstd").bucketBy(buckets, column).saveAsTable(table)
-    return spark.table(table)
+    df.write.options(compression="zstd", path=output_path(spark, name)).bucketBy(buckets, column).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
