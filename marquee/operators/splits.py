@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import seeded_hash
@@ -43,13 +43,15 @@ RELEASE_KEY_BITS = 10
 def release_positions(df: DataFrame, date: str = "release_date", key: str = "id") -> DataFrame:
     """0-based position of each row in (date, key) order.
 
-    Rows are numbered per (date, key magnitude band): the band is an
-    order-preserving bucket of the key, so a date holding a large share of
-    all rows is still numbered by many tasks, and only populated bands
-    reach the offsets table.
+    Rows are numbered within their date, by bands of the key, so a date
+    holding a large share of all rows is still numbered by many tasks. Only
+    the number of rows of each date is added up in one task.
     """
-    band = F.struct(F.col(date).alias("d"), magnitude_bucket(F.col(key).cast("double"), RELEASE_KEY_BITS).alias("k"))
-    return ordered_positions(df, [], band, [date, key])
+    within = ordered_positions(df, [date], magnitude_bucket(F.col(key).cast("double"), RELEASE_KEY_BITS), [key], out="_within")
+    earlier = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    dates = df.groupBy(date).agg(F.count("*").alias("_n")).select(date, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = join_groups(within, dates, [date])
+    return placed.withColumn("position", F.col("_before") + F.col("_within")).drop("_before", "_within")
 
 
 def positional_split(df: DataFrame, date: str = "release_date", key: str = "id", train: float = 0.70, val: float = 0.85) -> DataFrame:
