@@ -38,6 +38,20 @@ def test_trees_equal_hand_made_ones(depth, least):
         assert found[w > 0] == pytest.approx(grown_by_hand(x[w > 0], y[w > 0], w[w > 0], depth, least))
 
 
+def test_only_drawn_rows_and_tried_features_are_counted(monkeypatch):
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: counted.append(len(x)) or count(x, *rest))
+    rng = np.random.default_rng(1)
+    bins, drawn = rng.integers(0, trials.BINS, (1000, 20)), np.repeat([1.0, 0.0], 500)
+    found = trials.leaf_means(bins, bins[:, 0] * 1.0, drawn[None], 3, tried=2, rng=rng)
+    assert len(np.unique(found)) > 4 and max(counted) == 1000
+
+
+def test_long_fits_start_first():
+    fits = [("logistic", {"C": 1.0}, 0), ("forest", {"numTrees": 100, "maxDepth": 5}, 0), ("boosted", {"maxIter": 800, "maxDepth": 6}, 0)]
+    assert trials.longest_first(fits) == fits[::-1]
+
+
 @pytest.fixture(scope="module")
 def films(spark):
     rng = np.random.default_rng(0)
