@@ -60,6 +60,33 @@ def test_most_alike_films_by_shared_keywords(spark):
     assert got == [(1, 1, 10, 1.0), (1, 2, 12, 0.5)]
 
 
+@pytest.mark.parametrize("common", [0, 3, 15, 1000])
+def test_most_alike_films_whatever_counts_as_common(spark, common):
+    rng = np.random.default_rng(common)
+
+    def some(most):
+        return [f"k{int(x)}" for x in np.minimum(rng.geometric(0.15, rng.integers(0, most)), 30)]
+
+    films = [(i, None if i % 17 == 0 else dt.date(2000, 1, 1 + int(rng.integers(20))), some(7)) for i in range(150)]
+    wanted = [(i, some(5)) for i in range(60)]
+    expected = []
+    for i, words in wanted:
+        shares = [(len({*words} & {*has}) / max(1, len({*words, *has})), day or dt.date.min, -m) for m, day, has in films]
+        ranked = sorted((x for x in shares if x[0] > 0), reverse=True)[:4]
+        expected += [(i, rank, -m, pytest.approx(share)) for rank, (share, _, m) in enumerate(ranked, 1)]
+    got = slate_jobs.most_alike(
+        spark.createDataFrame(wanted, "request_id long, keywords array<string>"),
+        spark.createDataFrame(films, "id long, release_date date, keywords array<string>"), top=4, common=common)
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_films_of_a_common_keyword_are_not_paired_with_every_request(spark):
+    films = spark.range(40_000).selectExpr("id", "date'2000-01-01' release_date", "array('sequel', 'f' || id) keywords")
+    wanted = spark.range(40_000).selectExpr("id request_id", "array('sequel', 'r' || id) keywords")
+    got = slate_jobs.most_alike(wanted, films)
+    assert got.selectExpr("count(*)", "max(movie_id)", "min(similarity)").first() == (400_000, 9, 1 / 3)
+
+
 def test_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(3)
     rows = [(g, None if x > 2 else float(round(x, 1))) for g in ("a", None) for x in rng.normal(size=200)]
