@@ -9,7 +9,7 @@ from marquee.functions.flags import major_studio_flag
 from marquee.functions.json_cells import json_field_list
 from marquee.functions.numeric import right_closed_bin
 from marquee.functions.tails import chi2_sf, ks_two_sided_p
-from marquee.operators import clean, drift, encode, history, metrics, money, profile, stats
+from marquee.operators import bridges, clean, drift, encode, history, metrics, money, profile, stats
 
 SCORES = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.6), (0, 0.5), (0, 0.3), (1, 0.2), (0, 0.1)]
 
@@ -27,6 +27,14 @@ def test_json_lists(spark):
     assert got == [["A", ""], ["A"], ["A"], [], [], [], []]
 
 
+def test_json_objects_keep_their_place_among_other_elements(spark):
+    cells = ['[{"id":1,"name":"A"},{"id":"x","name":5}]', '[7,{"name":"B"},null,"{oops",{"id":2}]', "[[{}]]", '{"a":[1]}']
+    df = spark.createDataFrame(list(enumerate(cells)), "i int, c string")
+    fields = {"id": ("id", "long", None), "name": ("name", "string", "")}
+    got = [tuple(r) for r in bridges.explode_json(df, "i", "c", fields).orderBy("i", "pos").collect()]
+    assert got == [(0, 0, 1, "A"), (0, 1, None, "5"), (1, 1, None, "B"), (1, 4, 2, "")]
+
+
 def test_history_modes(spark):
     rows = [(1, "a", 1, 2.0), (2, "a", 2, None), (3, "a", 3, 10.0), (4, "a", 3, 4.0), (5, "b", 1, 7.0)]
     df = spark.createDataFrame(rows, "key long, entity string, day int, value double").withColumn(
