@@ -20,6 +20,10 @@ where c_k is the coefficient of t^k in prod over j in U, j != i, of
 TreeSHAP value of Lundberg, Erion and Lee (2018): the attributions of a row
 add up to its model output minus the cover-weighted mean output.
 
+All that a row adds to this is which way it goes at each split. A shallow
+tree has few splits, so its values are worked out once for every outcome of
+them, and rows only look theirs up.
+
 Outputs are in the model's margin: log-odds for gradient-boosted trees
 (MLlib's probability is sigmoid(2 * margin), so values are doubled) and
 the positive-class probability for random forests (the mean of the trees'
@@ -49,12 +53,34 @@ MAX_NODES = 5_000_000
 # Rows per vectorised step, scaled down for trees with many leaves so one
 # step's working arrays stay a few million numbers.
 STEP_CELLS = 2_000_000
+# Trees with at most so many different splits get a table of all outcomes, at
+# most 256; every tree of depth 3 is among them.
+TABLE_SPLITS = 8
 
 # Ship the kernel and path tables with each task so executors need no copy of
 # the package; PySpark sends a task closure above 1 MB as a broadcast.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass
+class Outcomes:
+    """What a tree gives for every outcome of its splits; bit j of an outcome tells that split j goes left.
+
+    ``shapley`` is (``used`` features, outcomes), ``value`` the leaf reached.
+    """
+
+    feat: np.ndarray
+    thr: np.ndarray
+    used: np.ndarray
+    shapley: np.ndarray
+    value: np.ndarray
+
+    def of(self, columns: np.ndarray) -> np.ndarray:
+        """The outcome of each row, given the features as rows of ``columns``."""
+        with np.errstate(invalid="ignore"):
+            return np.packbits(columns[self.feat] <= self.thr[:, None], axis=0, bitorder="little")[0]
+
+
 @dataclass
 class LeafPaths:
     """Root-to-leaf paths of one tree, padded to the longest path.
@@ -65,7 +91,8 @@ class LeafPaths:
     (leaf, split, categories) of categorical splits, whose left side is a
     set of category values. ``slot_feat``, ``slot_valid`` and ``zero`` are
     (leaves, distinct features); ``coef`` holds the Shapley weights
-    k! (d - k - 1)! / d! of each leaf's d distinct features.
+    k! (d - k - 1)! / d! of each leaf's d distinct features. ``outcomes`` is
+    there for trees with few splits.
     """
 
     value: np.ndarray
@@ -80,6 +107,7 @@ class LeafPaths:
     zero: np.ndarray
     coef: np.ndarray
     expected: float
+    outcomes: Outcomes | None = None
 
 
 def shapley_weights(d: int, width: int) -> np.ndarray:
@@ -148,19 +176,49 @@ def leaf_paths(nodes: Sequence[dict], leaf_value, cover) -> LeafPaths:
             slot_feat[li, s], slot_valid[li, s] = feature, True
             zero[li, s] *= ratio
         coef[li] = shapley_weights(len(slots), width)
-    return LeafPaths(value, feat, thr, left, valid, slot, cats, slot_feat, slot_valid, zero, coef, expected)
+    tree = LeafPaths(value, feat, thr, left, valid, slot, cats, slot_feat, slot_valid, zero, coef, expected)
+    tree.outcomes = all_outcomes(tree)
+    return tree
+
+
+def all_outcomes(tree: LeafPaths) -> Outcomes | None:
+    """The table of a tree with few splits, all by a threshold; None for others."""
+    splits, at = np.unique(np.column_stack([tree.feat[tree.valid], tree.thr[tree.valid]]), axis=0, return_inverse=True)
+    if tree.cats or not 0 < len(splits) <= TABLE_SPLITS:
+        return None
+    outcomes = np.arange(1 << len(splits))
+    go_left = np.zeros((len(outcomes), *tree.feat.shape), dtype=bool)
+    go_left[:, tree.valid] = outcomes[:, None] >> at.ravel() & 1
+    follows = follows_path(go_left, tree)
+    feat = splits[:, 0].astype(np.int64)
+    used = np.unique(feat)
+    shapley = path_contributions(follows, tree, int(used[-1]) + 1)
+    return Outcomes(feat, splits[:, 1], used, np.ascontiguousarray(shapley.T[used]), follows.all(axis=2).astype(float) @ tree.value)
+
+
+def goes_left(x: np.ndarray, tree: LeafPaths) -> np.ndarray:
+    """Whether each row goes left at each split of each path; NaN goes right as in MLlib."""
+    with np.errstate(invalid="ignore"):
+        go_left = x[:, tree.feat] <= tree.thr
+    for li, p, categories in tree.cats:
+        go_left[:, li, p] = np.isin(x[:, tree.feat[li, p]], categories)
+    return go_left
+
+
+def follows_path(go_left: np.ndarray, tree: LeafPaths) -> np.ndarray:
+    return np.where(tree.left, go_left, ~go_left) | ~tree.valid
 
 
 def tree_contributions(x: np.ndarray, tree: LeafPaths, n_features: int) -> np.ndarray:
-    """Shapley values (rows, features) of one tree for the rows of ``x``; NaN goes right as in MLlib."""
-    n = x.shape[0]
+    """Shapley values (rows, features) of one tree for the rows of ``x``."""
+    return path_contributions(follows_path(goes_left(x, tree), tree), tree, n_features)
+
+
+def path_contributions(follows: np.ndarray, tree: LeafPaths, n_features: int) -> np.ndarray:
+    """Shapley values (rows, features) of one tree for rows that follow its paths as ``follows`` (rows, leaves, splits) tells."""
+    n = follows.shape[0]
     n_leaves, depth = tree.feat.shape
     width = tree.zero.shape[1]
-    with np.errstate(invalid="ignore"):
-        go_left = x[:, tree.feat] <= tree.thr
-    for li, p, categories in tree.cats:
-        go_left[:, li, p] = np.isin(x[:, tree.feat[li, p]], categories)
-    follows = np.where(tree.left, go_left, ~go_left) | ~tree.valid
     one = np.ones((n, n_leaves, width), dtype=bool)
     rows_l = np.arange(n_leaves)
     for p in range(depth):
@@ -196,25 +254,24 @@ def tree_contributions(x: np.ndarray, tree: LeafPaths, n_features: int) -> np.nd
 
 def ensemble_contributions(x: np.ndarray, trees: Sequence[LeafPaths], weights: Sequence[float],
                            n_features: int) -> np.ndarray:
-    """Weighted sum of per-tree Shapley values, in row steps sized to the largest tree."""
-    out = np.zeros((x.shape[0], n_features))
+    """Weighted sum of per-tree Shapley values: looked up for trees with few splits, else in row steps sized to the tree."""
+    out, columns = np.zeros((x.shape[0], n_features)), np.ascontiguousarray(x.T)
+    looked_up = np.zeros((n_features, x.shape[0]))
     for tree, w in zip(trees, weights):
+        if tree.outcomes:
+            looked_up[tree.outcomes.used] += (w * tree.outcomes.shapley)[:, tree.outcomes.of(columns)]
+            continue
         cells = tree.feat.shape[0] * (tree.zero.shape[1] + 1) * max(tree.zero.shape[1], 1)
         step = max(1, STEP_CELLS // max(cells, 1))
         for start in range(0, x.shape[0], step):
             part = x[start:start + step]
             out[start:start + step] += w * tree_contributions(part, tree, n_features)
-    return out
+    return out + looked_up.T
 
 
 def tree_predict(x: np.ndarray, tree: LeafPaths) -> np.ndarray:
-    """Leaf value reached by each row (for checks)."""
-    with np.errstate(invalid="ignore"):
-        go_left = x[:, tree.feat] <= tree.thr
-    for li, p, categories in tree.cats:
-        go_left[:, li, p] = np.isin(x[:, tree.feat[li, p]], categories)
-    follows = np.where(tree.left, go_left, ~go_left) | ~tree.valid
-    reached = follows.all(axis=2)
+    """Leaf value reached by each row."""
+    reached = follows_path(goes_left(x, tree), tree).all(axis=2)
     return reached.astype(float) @ tree.value
 
 
@@ -248,9 +305,9 @@ class Explainer:
         return ensemble_contributions(x, self.trees, self.weights, x.shape[1])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        out = np.zeros(x.shape[0])
+        out, columns = np.zeros(x.shape[0]), np.ascontiguousarray(x.T)
         for tree, w in zip(self.trees, self.weights):
-            out += w * tree_predict(x, tree)
+            out += w * (tree.outcomes.value[tree.outcomes.of(columns)] if tree.outcomes else tree_predict(x, tree))
         return out
 
 

@@ -79,6 +79,19 @@ def test_matches_brute_force_shapley(seed):
     assert np.allclose(got.sum(axis=1) + base, attribution.tree_predict(x, tree))
 
 
+def test_values_looked_up_by_outcome_equal_those_of_each_row():
+    rng = np.random.default_rng(3)
+    trees = [attribution.leaf_paths(random_tree(rng, 5, depth), lambda n: n["prediction"], lambda n: n["cover"]) for depth in [3] * 20 + [6] * 3]
+    weights = rng.uniform(size=len(trees)).tolist()
+    assert sum(t.outcomes is not None for t in trees) >= 15 and any(t.outcomes is None for t in trees)
+    x = rng.normal(size=(50, 5))
+    x[::7, 2] = np.nan
+    x[1, trees[0].feat[0, 0]] = trees[0].thr[0, 0]  # a value on the threshold goes left
+    got = attribution.Explainer(trees, weights, 0.0, "log_odds")
+    assert np.allclose(got.contributions(x), sum(w * attribution.tree_contributions(x, t, 5) for w, t in zip(weights, trees)), atol=1e-12)
+    assert np.allclose(got.predict(x), sum(w * attribution.tree_predict(x, t) for w, t in zip(weights, trees)), atol=1e-12)
+
+
 def test_single_leaf_tree_has_no_attribution():
     nodes = [{"id": 0, "prediction": 0.3, "cover": 5.0, "leftChild": -1, "rightChild": -1,
               "split": {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}}]
